@@ -183,14 +183,14 @@ def lookup_enrich(df: DataFrame, lookups: Sequence, members: DataFrame,
     if counts is None:
         counts = member_counts(members)
     dims = lookup_dims(members, lookups)
-    out = df
-    for i, spec in enumerate(lookups):
-        k = f"_k{i}"
+    keys = [f"_k{i}" for i in range(len(lookups))]
+    out = df.select("*", *[blank_name_key(s.source).alias(k) for s, k in zip(lookups, keys)])
+    for k, spec in zip(keys, lookups):
         dim = dims[spec.table].select(F.col("_nk").alias(k), F.col("_id").alias(f"_id_{spec.id_column}"))
         if counts.get(spec.table, 0) <= broadcast_limit:
             dim = F.broadcast(dim)
-        out = out.withColumn(k, blank_name_key(spec.source)).join(dim, k, "left").drop(k)
-    return out
+        out = out.join(dim, k, "left")
+    return out.drop(*keys)
 
 
 def resolve_source_system(bridge: DataFrame, systems: DataFrame, subsystems: DataFrame,

@@ -173,8 +173,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], payl
         t = _prep(target, keys[0], "_tp").alias("t")
         s = F.broadcast(_prep(source, keys[0], "_sp").alias("s"))
         kept = t.join(s, _cond(keys), "left")
-        action = F.when(F.col("s._sp").isNotNull() & is_change, F.lit(UPDATE))
-        updated = _rows(kept, action)
+        kept = kept.withColumn("_act", F.when(F.col("s._sp").isNotNull() & is_change, F.lit(UPDATE)))
+        updated = _rows(kept, F.col("_act"))
         key_cols = [MATCH_KEY] + list(keys[1:])
         matched = (
             _prep(target, keys[0], "_tp").select(*key_cols).alias("t")
@@ -189,11 +189,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], payl
     else:
         j = match_on_key(target, source, keys)
         both = F.col("t._tp").isNotNull() & F.col("s._sp").isNotNull()
-        action = (
-            F.when(F.col("t._tp").isNull(), F.lit(INSERT))
-            .when(both & is_change, F.lit(UPDATE))
-        )
-        merged = _rows(j, action)
+        j = j.withColumn("_act", F.when(F.col("t._tp").isNull(), F.lit(INSERT)).when(both & is_change, F.lit(UPDATE)))
+        merged = _rows(j, F.col("_act"))
     return merged.select(*[c for c in t_cols if c in merged.columns], ACTION)
 
 

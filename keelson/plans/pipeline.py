@@ -29,7 +29,7 @@ from keelson.plans.incremental import (
     Batch, EventBuffer, LoadFailed, RunContext, StopRequested, TaskLog, batch_stats,
     pending_map, stats_for,
 )
-from keelson.sources.tables import TableStore, batch_scan, read_table
+from keelson.sources.tables import TableStore, batch_scan, cut_lineage, read_table
 
 CONTROL = "etl_control"
 LOG = "etl_execution_log"
@@ -154,7 +154,7 @@ def members_after_lookup_loads(members: DataFrame, names: DataFrame, tables: lis
     """Members as the lookup loads of ``tables`` would leave them, without writing."""
     new = LK.new_members(names.where(F.col(LK.LOOKUP).isin(*tables)) if tables else names.limit(0), members)
     numbered = LK.assign_ids(new, members)
-    return LK.merge_insert_only(members, numbered, run.time_col, run.login_col)
+    return cut_lineage(LK.merge_insert_only(members, numbered, run.time_col, run.login_col))
 
 
 # ------------------------------------------------------------------- lookups
@@ -165,9 +165,10 @@ class LookupResult:
     inserted: int
 
 
-def _control_row(spark: SparkSession, target: str, run: RunContext, batch: Batch) -> DataFrame:
+def _control_row(spark: SparkSession, target: str | list[str], run: RunContext, batch: Batch) -> DataFrame:
+    targets = [target] if isinstance(target, str) else list(target)
     return spark.createDataFrame(
-        [(target, run.source_table, batch.file_date, batch.rows, batch.loaded_at)],
+        [(t, run.source_table, batch.file_date, batch.rows, batch.loaded_at) for t in targets],
         "TARGET_TBL_NAME string, SRC_TBL_NAME string, SRC_FILE_DATE date, SRC_TBL_REC_CNT long, "
         "SRC_TBL_LOAD_DATETM timestamp_ntz",
     )
@@ -210,33 +211,76 @@ def load_lookup(wh: Warehouse, spec: JA.LookupSpec, run: RunContext, batch: Batc
     return LookupResult(spec.table, batch.file_date, n_new)
 
 
+def merge_control_rows(wh: Warehouse, targets: list[str], run: RunContext, batch: Batch) -> None:
+    """Publish the control table with one batch row merged in per target."""
+    if not targets:
+        return
+    merged = M.merge_accumulate(wh.control(), _control_row(wh.spark, targets, run, batch), run.time_col, run.login_col)
+    wh.store.write(CONTROL, merged.coalesce(1))
+
+
 def load_all_lookups(wh: Warehouse, run: RunContext, batch: Batch, events: EventBuffer,
                      pending: dict | None = None, main_log: TaskLog | None = None,
                      only_pending: bool = True) -> list[LookupResult]:
     """Run the seven lookup loads for one date, in order, each only if pending.
 
-    The names of all seven lookups come from one pass over the batch, cached for
-    the seven loads.  A failure stops the remaining loads; finished ones stay
-    committed.
+    One pass over the batch finds the names of all seven lookups and one more
+    job finds which are new; only lookups that gained members are rewritten.
+    The control rows of the lookups that ran are merged in one write after
+    their data.  A failure stops the remaining loads; the finished ones keep
+    their members and still get their control rows.
     """
     if pending is None:
         pending = pending_map(wh.stats(), wh.control(), [s.table for s in JA.LOOKUPS], run.source_table)
-    names = batch_names(batch_scan(wh.staging(), JA.BATCH_COL, batch.file_date)).persist()
-    results = []
+    due = [s for s in JA.LOOKUPS
+           if not only_pending or any(b.file_date == batch.file_date for b in pending.get(s.table, []))]
+    if not due:
+        return []
+    names = batch_names(batch_scan(wh.staging(), JA.BATCH_COL, batch.file_date))
+    members = {s.table: wh.lookup(s.table) for s in due}
+    stacked = None
+    for s in due:
+        m = members[s.table].select(*LK.MEMBER_COLUMNS)
+        stacked = m if stacked is None else stacked.unionByName(m)
+    new = LK.new_members(names.where(F.col(LK.LOOKUP).isin(*[s.table for s in due])), stacked).persist()
+    results, finished = [], []
     try:
-        for spec in JA.LOOKUPS:
-            due = any(b.file_date == batch.file_date for b in pending.get(spec.table, []))
-            if only_pending and not due:
-                continue
-            if main_log is not None:
-                with main_log.step(f"RUN {spec.task_name}", f"Lookup load {spec.table}") as c:
-                    r = load_lookup(wh, spec, run, batch, events, names)
-                    c.update(affected=r.inserted, inserted=r.inserted)
-            else:
-                r = load_lookup(wh, spec, run, batch, events, names)
-            results.append(r)
+        counts = {r[LK.LOOKUP]: int(r["count"]) for r in new.groupBy(LK.LOOKUP).count().collect()}
+        for spec in due:
+            n_new = counts.get(spec.table, 0)
+            outer = main_log.step(f"RUN {spec.task_name}", f"Lookup load {spec.table}") if main_log else None
+            c_outer = outer.__enter__() if outer else None
+            log = TaskLog(events, spec.task_name, batch.file_date)
+            log.event("START", "EXEC pending_batch", "")
+            try:
+                with log.step("SELECT DISTINCT names", "Staging load") as c:
+                    c["affected"] = n_new
+                with log.step("MERGE", "Merge") as c:
+                    if n_new:
+                        mine = new.where(F.col(LK.LOOKUP) == spec.table)
+                        numbered = LK.assign_ids(mine, members[spec.table], n_new)
+                        merged = LK.merge_insert_only(members[spec.table], numbered, run.time_col, run.login_col,
+                                                      spec.table)
+                        wh.store.write(lookup_table_name(spec.table), merged.coalesce(1))
+                    c.update(affected=n_new, inserted=n_new)
+            except LoadFailed as exc:
+                log.event("FAILED", "CATCH", f"Load failed: {exc}")
+                if outer:
+                    outer.__exit__(type(exc), exc, exc.__traceback__)
+                raise
+            finished.append((spec, log, n_new))
+            results.append(LookupResult(spec.table, batch.file_date, n_new))
+            if outer:
+                c_outer.update(affected=n_new, inserted=n_new)
+                outer.__exit__(None, None, None)
     finally:
-        names.unpersist()
+        new.unpersist()
+        for _, log, _ in finished:
+            log.event("START", "MERGE CONTROL", "Control")
+        merge_control_rows(wh, [spec.table for spec, _, _ in finished], run, batch)
+        for _, log, n_new in finished:
+            log.event("END", "MERGE CONTROL", "Control", 1)
+            log.event("END", "FINISH", "", n_new, n_new, 0)
     return results
 
 
@@ -396,7 +440,7 @@ def rebuild_job_app(wh: Warehouse, run: RunContext, ids: tuple | None = None) ->
     base = LK.max_ids(members)
     numbered = new.withColumn("_rank", F.row_number().over(w)).join(F.broadcast(base), LK.LOOKUP, "left") \
         .withColumn(LK.TYP_ID, (F.coalesce("_max_id", F.lit(0)) + F.col("_rank")).cast("int"))
-    lookups_after = LK.merge_insert_only(members, numbered, run.time_col, run.login_col)
+    lookups_after = cut_lineage(LK.merge_insert_only(members, numbered, run.time_col, run.login_col))
     # Typed rows per key and batch, then the last change run per key.
     enriched = LK.lookup_enrich(applied, JA.LOOKUPS, lookups_after)
     typed = conform(enriched, JA.COLUMN_SPECS, {"src_sys_id": ids[0], "sub_src_sys_id": ids[1]},

@@ -71,6 +71,30 @@ def work_folder(spark: SparkSession, name: str = "keelson") -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the SparkContext."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        folder = work_folder(spark, "checkpoints")
+        return spark.sparkContext.getCheckpointDir() or folder
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    Used for small derived tables (lookup members) that a plan reads many
+    times, so the work that derives them runs once and a lost executor
+    re-reads the checkpoint instead of recomputing it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Versioned tables under ``root`` with initial contents from ``initial``.
 
