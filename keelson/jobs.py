@@ -399,3 +399,55 @@ def full_rebuild_job_app(spark, tables_dir):
     rebuilt, _ = P.rebuild_job_app(wh, run_context())
     wh.store.write(P.JOB_APP, rebuilt)
     return wh.job_app()
+
+
+# ---------------------------------------------------------------- streams
+def _stream(spark, tables_dir):
+    from keelson.streaming.extract_stream import extract_stream
+
+    return extract_stream(spark, tables_dir, "job_app_extract.parquet")
+
+
+def stream_batch_profile(spark, tables_dir):
+    """Per-date staging profile maintained while the extract is read as a stream."""
+    from keelson.streaming.extract_stream import profile_stream
+
+    return profile_stream(_stream(spark, tables_dir), work_folder(spark))
+
+
+def stream_late_redelivery_alerts(spark, tables_dir):
+    """Loaded dates receiving late rows, found while the extract streams in."""
+    from keelson.streaming.extract_stream import late_rows_stream
+
+    return late_rows_stream(_stream(spark, tables_dir), _t(spark, tables_dir, "etl_control"), work_folder(spark))
+
+
+def stream_lookup_members(spark, tables_dir):
+    """The seven lookups maintained from the extract read as a stream."""
+    from keelson.streaming.extract_stream import lookup_stream
+
+    wh = _warehouse(spark, tables_dir)
+    return lookup_stream(_stream(spark, tables_dir), wh, run_context(), wh.store.root)
+
+
+def stream_extract_to_job_app(spark, tables_dir):
+    """JOB_APP kept current from the extract read as a stream, date by date."""
+    from keelson.streaming.extract_stream import job_app_stream, streamed_staging
+
+    root = work_folder(spark)
+    wh = P.Warehouse(spark, tables_dir, root, staging=streamed_staging(spark, root))
+    try:
+        job_app_stream(_stream(spark, tables_dir), wh, run_context(), root)
+    except Exception as exc:
+        if "LoadFailed" not in f"{type(exc).__name__}: {exc}" and not isinstance(exc, P.LoadFailed):
+            raise
+    return wh.job_app()
+
+
+# ----------------------------------------------------------------- ingest
+def ingest_staging_extract(spark, tables_dir):
+    """Check the delivered extract against the staging schema and publish it by date."""
+    from keelson.sources.staging import ingest
+
+    wh = _warehouse(spark, tables_dir)
+    return ingest(_staging(spark, tables_dir), wh.store, "job_app_extract")

@@ -44,7 +44,8 @@ def lookup_table_name(table: str) -> str:
 class Warehouse:
     """The load's tables: delivered inputs plus versions written by loads."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str, staging: DataFrame | None = None,
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str,
+                 staging: Callable[[], DataFrame] | None = None,
                  job_app: Callable[[], DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -71,7 +72,7 @@ class Warehouse:
 
     def staging(self) -> DataFrame:
         if self._staging is not None:
-            return self._staging
+            return self._staging()
         return read_table(self.spark, self.tables_dir, STAGING)
 
     def registry(self) -> tuple[DataFrame, DataFrame, DataFrame]:
