@@ -275,7 +275,7 @@ def upsert_batch_into_job_app(spark, tables_dir):
     run = run_context()
     merged = M.merge_upsert(_t(spark, tables_dir, "job_app"), _prepared(spark, tables_dir, simulate_lookups=False),
                             JA.KEY_COLUMNS, JA.PAYLOAD_SPECS, run.time_col, run.login_col)
-    return merged.drop(M.ACTION)
+    return M.table_rows(merged)
 
 
 # ------------------------------------------------------------ application table

@@ -18,6 +18,7 @@ from keelson.operators.conform import DATE, TEXT
 INSERT, UPDATE = "INSERT", "UPDATE"
 ACTION = "MergeAction"
 MATCH_KEY = "_mk"
+BATCH_KEY = "_batch_"
 
 # Largest batch (in rows) merged with a broadcast of the batch; larger batches
 # use a shuffled full outer join.
@@ -166,7 +167,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], payl
             out.append(F.when(action.isNotNull(), F.col(f"s.{p.target}")).otherwise(F.col(f"t.{p.target}")).alias(p.target))
         for n, v in audit.items():
             out.append(F.when(action.isNotNull(), v).otherwise(F.col(f"t.{n}")).alias(n))
-        return j.select(*out, action.alias(ACTION))
+        batch_keys = [F.when(action.isNotNull(), F.col(f"s.{k}")).alias(f"{BATCH_KEY}{k}") for k in keys]
+        return j.select(*out, action.alias(ACTION), *batch_keys)
 
     is_change = changed(payload, strict=strict, fold_case=fold_case)
     if source_rows is not None and source_rows <= broadcast_limit:
@@ -184,19 +186,26 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], payl
         )
         fresh = _prep(source, keys[0], "_sp").join(matched, key_cols, "left_anti")
         inserted = fresh.select(*[F.col(c) for c in cols], *[v.alias(n) for n, v in audit.items()],
-                                F.lit(INSERT).alias(ACTION))
+                                F.lit(INSERT).alias(ACTION), *[F.col(k).alias(f"{BATCH_KEY}{k}") for k in keys])
         merged = updated.unionByName(inserted)
     else:
         j = match_on_key(target, source, keys)
         both = F.col("t._tp").isNotNull() & F.col("s._sp").isNotNull()
         j = j.withColumn("_act", F.when(F.col("t._tp").isNull(), F.lit(INSERT)).when(both & is_change, F.lit(UPDATE)))
         merged = _rows(j, F.col("_act"))
-    return merged.select(*[c for c in t_cols if c in merged.columns], ACTION)
+    return merged.select(*[c for c in t_cols if c in merged.columns], ACTION,
+                         *[f"{BATCH_KEY}{k}" for k in keys])
+
+
+def table_rows(merged: DataFrame) -> DataFrame:
+    """The merged table without the merge's bookkeeping columns."""
+    return merged.drop(ACTION, *[c for c in merged.columns if c.startswith(BATCH_KEY)])
 
 
 def change_feed(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``MergeAction`` and key of every inserted or updated row."""
-    return merged.where(F.col(ACTION).isNotNull()).select(ACTION, *keys)
+    """``MergeAction`` and the batch's key of every inserted or updated row."""
+    return merged.where(F.col(ACTION).isNotNull()).select(
+        ACTION, *[F.col(f"{BATCH_KEY}{k}").alias(k) for k in keys])
 
 
 def merge_counts(feed: DataFrame) -> DataFrame:

@@ -353,7 +353,7 @@ def load_job_applications(wh: Warehouse, run: RunContext, batch_date: dt.date |
             obs = Observation("merge")
             merged = M.merge_upsert(wh.job_app(), prepared, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS,
                                     run.time_col, run.login_col, source_rows=result.prepared)
-            wh.store.write(JOB_APP, merged.observe(obs, *M.count_metrics()).drop(M.ACTION))
+            wh.store.write(JOB_APP, M.table_rows(merged.observe(obs, *M.count_metrics())))
             m = obs.get
             result.inserted, result.updated = int(m["inserted"]), int(m["updated"])
             c.update(affected=result.inserted + result.updated, inserted=result.inserted, updated=result.updated)

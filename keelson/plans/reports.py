@@ -240,22 +240,30 @@ def _main_control(control: DataFrame, source: bool = False) -> DataFrame:
 
 
 def control_vs_staging(control: DataFrame, staging: DataFrame) -> DataFrame:
-    """Recorded rows per loaded date against the rows staging holds now."""
+    """Recorded rows per loaded date against the rows staging holds now.
+
+    Staging is reduced to per-date counts and per-(date, recorded time) late
+    counts with the small control table broadcast; the join back is NULL-safe
+    so a control row without a recorded time still gets its staged count.
+    """
     c = _main_control(control).select("SRC_FILE_DATE", "SRC_TBL_REC_CNT", "SRC_TBL_LOAD_DATETM")
+    times = c.select("SRC_FILE_DATE", "SRC_TBL_LOAD_DATETM").distinct()
     rows = staging.select(F.col(JA.BATCH_COL).alias("SRC_FILE_DATE"), JA.LOADED_COL)
     per = (
-        rows.join(F.broadcast(c.select("SRC_FILE_DATE", "SRC_TBL_LOAD_DATETM")), "SRC_FILE_DATE")
+        rows.join(F.broadcast(times), "SRC_FILE_DATE")
         .groupBy("SRC_FILE_DATE", "SRC_TBL_LOAD_DATETM")
         .agg(F.count(F.lit(1)).alias("STAGED"),
              F.count_if(F.col(JA.LOADED_COL) > F.col("SRC_TBL_LOAD_DATETM")).alias("STAGED_AFTER_LOAD"))
     )
-    j = c.join(per, ["SRC_FILE_DATE", "SRC_TBL_LOAD_DATETM"], "left")
+    cond = (c["SRC_FILE_DATE"] == per["SRC_FILE_DATE"]) & c["SRC_TBL_LOAD_DATETM"].eqNullSafe(per["SRC_TBL_LOAD_DATETM"])
+    j = c.join(per, cond, "left")
+    staged = F.coalesce(per["STAGED"], F.lit(0))
     return j.select(
-        "SRC_FILE_DATE",
-        F.col("SRC_TBL_REC_CNT").cast("long").alias("RECORDED"),
-        F.coalesce("STAGED", F.lit(0)).cast("long").alias("STAGED"),
-        F.coalesce("STAGED_AFTER_LOAD", F.lit(0)).cast("long").alias("STAGED_AFTER_LOAD"),
-        (F.col("SRC_TBL_REC_CNT") - F.coalesce("STAGED", F.lit(0))).cast("long").alias("DIFF"),
+        c["SRC_FILE_DATE"],
+        c["SRC_TBL_REC_CNT"].cast("long").alias("RECORDED"),
+        staged.cast("long").alias("STAGED"),
+        F.coalesce(per["STAGED_AFTER_LOAD"], F.lit(0)).cast("long").alias("STAGED_AFTER_LOAD"),
+        (c["SRC_TBL_REC_CNT"] - staged).cast("long").alias("DIFF"),
     )
 
 

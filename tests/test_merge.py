@@ -68,7 +68,7 @@ def test_strict_detection_counts_case_and_nulls(spark):
 
 
 def test_upsert_is_idempotent(spark):
-    once = M.merge_upsert(target(spark), source(spark), KEYS, PAYLOAD, run_time(), F.lit("me")).drop(M.ACTION)
+    once = M.table_rows(M.merge_upsert(target(spark), source(spark), KEYS, PAYLOAD, run_time(), F.lit("me")))
     twice = M.merge_upsert(once, source(spark), KEYS, PAYLOAD, run_time(), F.lit("me"))
     assert twice.where(F.col(M.ACTION) == "UPDATE").count() == 0
     assert twice.where(F.col(M.ACTION) == "INSERT").count() == 1  # only the NULL key is inserted again
