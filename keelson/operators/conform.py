@@ -183,3 +183,34 @@ def strict_violations(df: DataFrame, specs: Iterable[ColumnSpec], keep: Iterable
         check = value_from_clean(s, F.col("_c")).isNull()
         bad = F.when(F.col("RULE") == name, check) if bad is None else bad.when(F.col("RULE") == name, check)
     return unpivoted.where(F.col("_c").isNotNull() & bad).drop("_c")
+
+
+# DataFrame-level forms of the column rules, for callers that clean columns in place.
+def trim_blank_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``cols`` trimmed of spaces, blanks as NULL."""
+    return df.withColumns({c: C.clean(c) for c in cols})
+
+
+def bounded_string(df: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Cleaned ``cols`` cut to their lengths."""
+    return df.withColumns({c: C.bounded(c, n) for c, n in lengths.items()})
+
+
+def fixed_char_columns(df: DataFrame, cols: Iterable[str], length: int) -> DataFrame:
+    """Cleaned ``cols`` cut or padded to exactly ``length``."""
+    return df.withColumns({c: C.fixed_char(c, length) for c in cols})
+
+
+def null_defaults(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """NULLs of ``cols`` replaced by the sentinel of their kind ('text', 'date', 'number')."""
+    return df.withColumns({c: C.null_default(c, k) for c, k in kinds.items()})
+
+
+def fold_keys(df: DataFrame, cols: Iterable[str], suffix: str = "_KEY") -> DataFrame:
+    """Case-insensitive comparison keys ``<col><suffix>`` for ``cols``."""
+    return df.withColumns({f"{c}{suffix}": C.fold(c) for c in cols})
+
+
+def non_blank_filter(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose cleaned ``col`` is not NULL."""
+    return df.where(C.clean(col).isNotNull())

@@ -140,6 +140,11 @@ def audit_values(run_time: Column, login: Column) -> dict[str, Column]:
     }
 
 
+def audit_stamp(df: DataFrame, run_time: Column, login: Column) -> DataFrame:
+    """``df`` with all four audit columns set to the run's time and login."""
+    return df.withColumns(audit_values(run_time, login))
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], payload: Sequence,
                  run_time: Column, login: Column, source_rows: int | None = None,
                  broadcast_limit: int = BROADCAST_BATCH_LIMIT, strict: bool = False,

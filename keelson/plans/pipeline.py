@@ -29,7 +29,7 @@ from keelson.plans.incremental import (
     Batch, EventBuffer, LoadFailed, RunContext, StopRequested, TaskLog, batch_stats,
     pending_map, stats_for,
 )
-from keelson.sources.tables import TableStore, batch_scan, cut_lineage, read_table
+from keelson.sources.tables import TableStore, batch_scan, cut_lineage, read_table, stage_batch
 
 CONTROL = "etl_control"
 LOG = "etl_execution_log"
@@ -345,9 +345,7 @@ def load_job_applications(wh: Warehouse, run: RunContext, batch_date: dt.date |
         with log.step("SELECT ... INTO prepared", "Staging load") as c:
             members = wh.lookups()
             prepared = prepare_batch(batch_scan(wh.staging(), JA.BATCH_COL, batch.file_date), members, ids)
-            prepared.write.parquet(scratch)
-            prepared = wh.spark.read.parquet(scratch)
-            result.prepared = prepared.count()
+            prepared, result.prepared = stage_batch(prepared, scratch)
             c["affected"] = result.prepared
         with log.step("MERGE", "Merge") as c:
             obs = Observation("merge")

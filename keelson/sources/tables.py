@@ -191,6 +191,17 @@ class TableStore:
             self._fs.delete(path)
 
 
+def stage_batch(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` once to ``path`` and return it read back with its row count.
+
+    Every column is computed exactly once, so strict conversions fail here,
+    before anything is published, and later steps read a short lineage.
+    """
+    df.write.parquet(path)
+    staged = df.sparkSession.read.parquet(path)
+    return staged, staged.count()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A delivered table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -79,3 +79,16 @@ def test_strict_violations_lists_each_bad_value(spark):
     specs = [ColumnSpec("D", "d", "date"), ColumnSpec("N", "n", "strict_int", "int", "int")]
     got = sorted(tuple(r) for r in strict_violations(df, specs, ["id"]).collect())
     assert got == [("1", "d", "2019-02-30", "date"), ("1", "n", "x", "int")]
+
+
+def test_dataframe_level_rules(spark):
+    from keelson.operators.conform import (bounded_string, fixed_char_columns, fold_keys, non_blank_filter,
+                                           null_defaults, trim_blank_null)
+
+    df = spark.createDataFrame([(" ab ", "EURO", None), ("  ", "GB", "x"), (None, None, "y ")], "a string, c string, n string")
+    assert [r.a for r in trim_blank_null(df, ["a"]).collect()] == ["ab", None, None]
+    assert [r.a for r in bounded_string(df, {"a": 1}).collect()] == ["a", None, None]
+    assert [r.c for r in fixed_char_columns(df, ["c"], 3).collect()] == ["EUR", "GB ", None]
+    assert [r.n for r in null_defaults(df, {"n": "text"}).collect()] == ["", "x", "y "]
+    assert [r.n_KEY for r in fold_keys(df, ["n"]).collect()] == [None, "X", "Y"]
+    assert non_blank_filter(df, "a").count() == 1
