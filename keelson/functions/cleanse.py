@@ -186,6 +186,15 @@ def null_default(c: str | Column, kind: str) -> Column:
     return F.coalesce(col(c), F.lit(NULL_NUMBER))
 
 
+def row_fingerprint(cols: list[str]) -> Column:
+    """SHA-256 of the values of ``cols``; equal rows (NULLs included) share it.
+
+    Grouping by the fingerprint instead of every column shuffles 32 bytes per
+    row rather than the row itself.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+
+
 def enforce(strict: Strict, message: Column) -> Column:
     """The converted value, or a task failure carrying ``message`` on bad text."""
     return F.when(strict.bad, F.raise_error(message)).otherwise(strict.value)

@@ -337,6 +337,7 @@ def load_job_applications(wh: Warehouse, run: RunContext, batch_date: dt.date |
 
     try:
         log.event("START", "EXEC pending_batch", "")
+        log.event("END", "EXEC pending_batch", "", batch.rows)
         with log.step("SELECT registry", "Source system") as c:
             ids = system_ids(wh)
             c["affected"] = 1

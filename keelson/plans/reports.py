@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.cleanse import clean, fold
+from keelson.functions.cleanse import clean, fold, row_fingerprint
 from keelson.operators import lookups as LK
 from keelson.operators import merge as M
 from keelson.operators.conform import ColumnSpec, conform, strict_violations, with_violation
@@ -47,11 +47,17 @@ def conform_extract(staging: DataFrame, members: DataFrame, ids: tuple, batch_da
 def batch_profile(staging: DataFrame) -> DataFrame:
     """Per extract date: rows, distinct keys, NULL keys, exact repeats, load span.
 
-    Distinct rows are found by a partial aggregation over all columns; the
+    Distinct rows are found by a partial aggregation on a fingerprint of all
+    39 columns, so the shuffle carries a hash per row instead of the row; the
     per-date figures are then aggregated from those distinct rows.
     """
-    distinct_rows = staging.groupBy(*JA.STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
-    per_date = distinct_rows.withColumn("_key", app_key()).groupBy(JA.BATCH_COL).agg(
+    distinct_rows = (
+        staging.select(JA.BATCH_COL, row_fingerprint(JA.STAGING_COLUMNS).alias("_fp"), app_key().alias("_key"),
+                       JA.LOADED_COL)
+        .groupBy(JA.BATCH_COL, "_fp")
+        .agg(F.count(F.lit(1)).alias("_m"), F.first("_key").alias("_key"), F.first(JA.LOADED_COL).alias(JA.LOADED_COL))
+    )
+    per_date = distinct_rows.groupBy(JA.BATCH_COL).agg(
         F.sum("_m").alias("ROW_COUNT"),
         F.count_distinct("_key").alias("KEY_COUNT"),
         F.sum(F.when(F.col("_key").isNull(), F.col("_m")).otherwise(0)).alias("NULL_KEY_ROWS"),

@@ -2,9 +2,9 @@
 
 A delivery must carry exactly the declared columns (names compare ignoring
 case).  Text values are kept as delivered; the two load columns must be valid
-dates and timestamps.  The delivery is published as one new version of the
+dates and timestamps.  Each delivery is published as one more committed part of the
 staging table, partitioned by extract date, so readers see all of it or none
-of it, and equality filters on the date prune to one folder.
+of it, and equality filters on the date prune to one folder per delivery.
 """
 
 from __future__ import annotations
@@ -52,12 +52,14 @@ def typed_delivery(delivered: DataFrame) -> DataFrame:
 
 
 def ingest(delivered: DataFrame, store: TableStore, table: str) -> DataFrame:
-    """Publish a checked delivery as a new staging version and return it as stored.
+    """Append a checked delivery to the staging table and return the table as stored.
 
     The column check runs before any write; value checks fail the write job, in
-    which case no version is committed.
+    which case no part is committed.  Each delivery is one committed part,
+    partitioned by extract date; the table is every committed part, so the
+    same delivery ingested twice holds each row twice.
     """
     typed = typed_delivery(delivered)
-    path = store.write(table, typed, partition_by=[JA.BATCH_COL])
-    stored = delivered.sparkSession.read.schema(JA.STAGING_SCHEMA).parquet(path)
+    store.write(table, typed, partition_by=[JA.BATCH_COL])
+    stored = store.read_appends(table, JA.STAGING_SCHEMA)
     return stored.select(*JA.STAGING_COLUMNS)

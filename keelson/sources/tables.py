@@ -150,17 +150,24 @@ class TableStore:
         base = self.initial[name]() if name in self.initial else None
         if not parts:
             return base
-        appended = self.spark.read.schema(base.schema).parquet(*parts) if base is not None else self.spark.read.parquet(*parts)
+        appended = self._read_parts(name, parts, base.schema if base is not None else None)
         return appended if base is None else base.unionByName(appended)
 
-    def read_appends(self, name: str) -> DataFrame | None:
+    def read_appends(self, name: str, schema=None) -> DataFrame | None:
         """Only the rows appended through this store, or None."""
         parts = self._committed(name)
         if not parts:
             return None
         base = self.initial.get(name)
-        reader = self.spark.read if base is None else self.spark.read.schema(base().schema)
-        return reader.parquet(*parts)
+        if schema is None and base is not None:
+            schema = base().schema
+        return self._read_parts(name, parts, schema)
+
+    def _read_parts(self, name: str, parts: list[str], schema=None) -> DataFrame:
+        """One scan over committed parts; the version folder is not a column."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.option("basePath", self._dir(name)).parquet(*parts)
+        return df.drop(VERSION_PREFIX[:-1]) if VERSION_PREFIX[:-1] in df.columns else df
 
     # -- writes -----------------------------------------------------------
     def _next(self, name: str) -> str:

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.cleanse import clean
+from keelson.functions.cleanse import clean, row_fingerprint
 from keelson.operators import lookups as LK
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
@@ -60,8 +60,8 @@ def _parts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profile
 def fingerprint() -> F.Column:
-    """SHA-256 of a row's 39 staging values; equal rows share it, NULLs included."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in JA.STAGING_COLUMNS]), {"ignoreNullFields": "false"}), 256)
+    """Fingerprint of a row's 39 staging values."""
+    return row_fingerprint(JA.STAGING_COLUMNS)
 
 
 def profile_stream(stream: DataFrame, root: str) -> DataFrame:
