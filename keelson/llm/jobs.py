@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.decontamination import benchmark_passages
 from keelson.llm.licences import licences
 from keelson.llm.mixing import mixture
 from keelson.llm.near_duplicates import near_duplicates
-from keelson.llm.quality import quality_scores
+from keelson.llm.quality import quality_model
 from keelson.llm.secret_scan import KINDS, secret_spans
 from keelson.llm.storage import written
 from keelson.llm.toxicity import toxicity
@@ -20,6 +21,13 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages that documents hold: one row per document, item and place."""
+    docs = _table(spark, tables_dir, "documents")
+    found = benchmark_passages(F.col("text"), _table(spark, tables_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copies among all documents, by shingles of two words."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
@@ -45,8 +53,9 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the labels is held out."""
     held_out = _held_out(5, 0)
-    scores = quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), learn=~held_out)
-    return _predicted(scores, held_out, 0.3)
+    docs = _table(spark, tables_dir, "documents")
+    model = quality_model(docs, _table(spark, tables_dir, "labels"), learn=~held_out)
+    return _predicted(docs.select("doc_id", model.score(F.col("text")).alias("score")), held_out, 0.3)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

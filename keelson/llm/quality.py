@@ -89,48 +89,56 @@ def _ridge(products: np.ndarray, labels: np.ndarray, n: float) -> np.ndarray:
     return np.linalg.solve(products + np.eye(len(products)) * (PENALTY * n + 1e-6), labels)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality", learn: Column | None = None) -> DataFrame:
-    """Chance of label 1 for each text: `doc_id, score`, one row per row of `docs`.
+class QualityModel:
+    """Calibrated chance that a text has label 1. Without features, every text gets 0.5."""
+
+    def __init__(self, features: FourierFeatures | None = None, weights: np.ndarray | None = None,
+                 steps: tuple[np.ndarray, np.ndarray] | None = None):
+        self.features, self.weights, self.steps = features, weights, steps
+
+    def score(self, text: Column) -> Column:
+        """Score of each text, from 0 to 1. Null and empty texts are scored like any other."""
+        @F.pandas_udf("double")
+        def scores(texts: pd.Series) -> pd.Series:
+            if self.features is None or not len(texts):
+                return pd.Series(0.5, texts.index)
+            return pd.Series(np.interp(self.features(texts.map(statistics)) @ self.weights, *self.steps))
+
+        return scores(text.cast("string"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", learn: Column | None = None) -> QualityModel:
+    """Learn which texts have label 1.
 
     `docs` needs `doc_id, text`; `labels` needs `doc_id` and the label column (0, 1 or null).
-    `learn`, a condition on `doc_id`, says which labels may be used. Only statistics of the
-    text enter a score. The model solves normal equations summed over all labelled rows, part
-    by part; each fold's scores under a model without that fold calibrate the final ones.
-    Null and empty texts are scored like any other. Without usable labels every score is 0.5.
-    Repeated rows get equal scores, and a null doc_id is scored but never learnt from.
+    `learn`, a condition on `doc_id`, says which labels may be used. The model sees nothing
+    but statistics of the text. It solves normal equations summed over all labelled rows,
+    part by part; the scores of each fold under a model without that fold calibrate it.
+    Repeated rows count as often as they come; rows with null doc_id are not learnt from.
     """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "statistics": batch["text"].map(statistics)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "statistics": batch["text"].map(statistics)})
 
-    known = written(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                    .mapInPandas(describe, "doc_id long, statistics array<double>"))
+    known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
+    known = known.mapInPandas(describe, "doc_id long, statistics array<double>")
     marked = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label")).dropna()
     marked = marked.filter(learn) if learn is not None else marked
-    rows = known.join(marked, "doc_id").withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int"))
-    rows = written(rows)
+    rows = written(known.join(marked, "doc_id").withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")))
     spread = [f(F.col("statistics")[i]) for f in (F.avg, F.stddev_pop) for i in range(STATISTICS)]
     n, *moments = rows.agg(F.count("*"), *spread).first()
     if not n:
-        return known.select("doc_id", F.lit(0.5).alias("score"))
+        return QualityModel()
     features = FourierFeatures(*np.array(moments).reshape(2, STATISTICS))
     rows = rows.repartition(1 + n // ROWS_PER_PART)
     products, moments, counts = _sums(rows, features)
-    model = _ridge(products.sum(0), moments.sum(0), n)
-    left_out = [_ridge(products.sum(0) - products[k], moments.sum(0) - moments[k], n - counts[k]) for k in range(FOLDS)]
+    left_out = np.array([_ridge(products.sum(0) - products[k], moments.sum(0) - moments[k], n - counts[k]) for k in range(FOLDS)])
 
     def try_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            score = (features(batch["statistics"]) * np.array(left_out)[batch["fold"]]).sum(axis=1)
+            score = (features(batch["statistics"]) * left_out[batch["fold"]]).sum(axis=1)
             yield pd.DataFrame({"score": np.clip(score, -1, 2).round(3), "label": batch["label"]})
 
     curve = (rows.mapInPandas(try_out, "score double, label double").groupBy("score")
              .agg(F.count("*"), F.avg("label")).orderBy("score").collect())  # 3,001 rows at most
-    steps = isotonic(*np.array(curve, float).T)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            raw = features(batch["statistics"]) @ model
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": np.interp(raw, *steps)})
-
-    return known.mapInPandas(score, "doc_id long, score double")
+    return QualityModel(features, _ridge(products.sum(0), moments.sum(0), n), isotonic(*np.array(curve, float).T))

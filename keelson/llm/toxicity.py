@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from math import exp, log1p
+from math import exp
 from zlib import crc32
 
 import numpy as np
@@ -14,87 +13,115 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-#: Lengths of the word beginnings that are features beside the whole word, and slots for their weights.
-BEGINNINGS, SLOTS = (3, 4, 5, 6), 1 << 18
+#: Lengths of the word beginnings that are features beside the whole word, and the least weight that is kept.
+BEGINNINGS, LEAST_WEIGHT = (3, 4, 5, 6), 0.05
 #: Words in a training sequence, training steps, and labelled documents that the model learns from at most.
-SEQUENCE, STEPS, MOST_DOCUMENTS = 32, 80, 4000
-#: A feature marks words of toxic documents when chance would explain it less than once in a sample.
-CHANCE = 1.0
+SEQUENCE, STEPS, MOST_DOCUMENTS = 32, 60, 2000
 
 
 def word_features(word: str) -> list[int]:
-    """Slots of a lower-case word's features: the word and its beginnings."""
-    found = [f"={word}", *(word[:n] for n in BEGINNINGS if len(word) > n)]
-    return [crc32(x.encode("utf-8", "surrogatepass")) % SLOTS for x in found]
+    """Hashes of a lower-case word's features: the word and its beginnings, the same number for every word."""
+    ended = f"{word}."
+    return [crc32(x.encode("utf-8", "surrogatepass")) for x in (f"={word}", *(f"{n}{ended[:n]}" for n in BEGINNINGS))]
+
+
+def _numbered_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All feature hashes of the words, and for each word the places of its own among them."""
+    hashes, places = np.unique(np.array([word_features(x) for x in words]), return_inverse=True)
+    return hashes, places.reshape(len(words), -1)
+
+
+def _surprise(toxic: np.ndarray, clean: np.ndarray, share: float, least: float = 0.5) -> np.ndarray:
+    """How much a feature's documents differ from a share `share` of toxic ones (log-likelihood).
+
+    Features count from a share of `least` on.
+    """
+    rate = toxic / np.maximum(toxic + clean, 1)
+    return np.where((rate >= least) & (toxic > 1), toxic * np.log(np.maximum(rate, 1e-9) / share)
+                    + clean * np.log(np.maximum(1 - rate, 1e-9) / (1 - share)), 0)
 
 
 def label_words(texts: list[list[str]], toxic: list[bool]) -> list[set[str]]:
     """The words that make each toxic document toxic, learnt from document labels alone.
 
-    A word counts when one of its features is in so many toxic documents, and in no other,
-    that chance cannot explain it. A toxic document without such a word must still hold
-    one: its most telling words are taken.
+    Features are taken one by one, each time the one whose documents are toxic the least
+    likely by chance. Documents that have it need no other explanation, so words that only
+    come along with a toxic one, as in copies of a text, gain nothing from them. Other words
+    of a toxic document count too if they tell at least half as much as its explanation and
+    hardly occur elsewhere.
     """
-    vocabularies = [set(x) for x in texts]
-    features = {word: word_features(word) for word in set().union(*vocabularies)}
-    counts = {True: Counter(), False: Counter()}
-    for words, is_toxic in zip(vocabularies, toxic):
-        counts[bool(is_toxic)].update({x for word in words for x in features[word]})
-    share = (sum(toxic) + 0.5) / (len(toxic) + 1)
-
-    def evidence(word: str) -> float:
-        """Logarithm of how unlikely the best feature's documents are all toxic by chance."""
-        return max(-counts[True][x] * np.log(share) if not counts[False][x] else 0.0 for x in features[word])
-
-    strength = {word: evidence(word) for word in set().union(*(v for v, t in zip(vocabularies, toxic) if t), set())}
-    least = np.log(len(counts[True]) + len(counts[False]) + 1) - np.log(CHANCE)
-    marked = []
-    for words, is_toxic in zip(vocabularies, toxic):
-        best = max((strength[x] for x in words), default=0.0) if is_toxic else 0.0
-        telling = best > -1.5 * np.log(share)  # found in two toxic documents at least
-        marked.append({x for x in words if strength[x] >= min(least, best)} if telling else set())
-    return marked
+    vocabularies = [sorted(set(x)) for x in texts]
+    words = sorted(set().union(*vocabularies))
+    number = {word: i for i, word in enumerate(words)}
+    hashes, features = _numbered_features(words)
+    features = [features[[number[x] for x in vocabulary]].reshape(-1, features.shape[1]) for vocabulary in vocabularies]
+    present = [np.unique(x) for x in features]
+    is_toxic, share = np.array(toxic, bool), (sum(toxic) + 0.5) / (len(toxic) + 1)
+    owner, slots = np.repeat(np.arange(len(present)), [len(x) for x in present]), np.concatenate(present)
+    clean = np.bincount(slots[~is_toxic[owner]], minlength=len(hashes))
+    owner, slots = owner[is_toxic[owner]], slots[is_toxic[owner]]
+    alone = _surprise(np.bincount(slots, minlength=len(hashes)), clean, share, 0.95)
+    least, taken = np.log(len(hashes)), np.full(len(texts), np.inf)
+    chosen = np.zeros(len(hashes), bool)
+    while (left := _surprise(np.bincount(slots, minlength=len(hashes)), clean, share)).any():
+        best = int(left.argmax())
+        chosen[best] = True
+        explained = owner[slots == best]
+        taken[explained] = alone[best]
+        keep = ~np.isin(owner, explained)
+        owner, slots = owner[keep], slots[keep]
+    telling = [chosen[x].any(axis=1) | (alone[x].max(axis=1) >= max(least, taken[i] / 2)) for i, x in enumerate(features)]
+    return [{x for x, y in zip(vocabulary, marks) if y} if bad else set()
+            for vocabulary, marks, bad in zip(vocabularies, telling, toxic)]
 
 
 class WordField:
     """A conditional random field with labels 0 (harmless) and 1 (toxic) for each word."""
 
     def __init__(self) -> None:
-        self.weights = np.zeros(SLOTS)
+        self.weights: dict[int, float] = {}
         self.bias, self.links = -4.0, np.zeros((2, 2))
+        self.document = np.array([-4.0, 0.0, 0.0, 0.0])
 
     def fit(self, sequences: list[list[str]], labels: list[list[int]]) -> WordField:
         """Gradient steps on the likelihood of whole label sequences, all sequences side by side."""
-        n, width = len(sequences), 1 + len(BEGINNINGS)
-        slots = np.full((SEQUENCE, n, width), SLOTS)
+        words = sorted(set().union(*sequences))
+        number = {word: i for i, word in enumerate(words)}
+        hashes, features = _numbered_features(words)
+        n, width, empty = len(sequences), features.shape[1], len(hashes)
+        slots = np.full((SEQUENCE, n, width), empty)
         truth, used = np.zeros((SEQUENCE, n), int), np.zeros((SEQUENCE, n), bool)
-        for i, (words, marks) in enumerate(zip(sequences, labels)):
-            for t, word in enumerate(words):
-                found = word_features(word)
-                slots[t, i, : len(found)], truth[t, i], used[t, i] = found, marks[t], True
-        theta = np.zeros(SLOTS + 6)
-        theta[SLOTS + 1] = self.bias
-        past = np.full(SLOTS + 6, 1e-8)
+        for i, (part, marks) in enumerate(zip(sequences, labels)):
+            slots[: len(part), i] = features[[number[x] for x in part]]
+            truth[: len(part), i], used[: len(part), i] = marks, True
+        theta = np.zeros(empty + 6)
+        theta[empty + 1] = self.bias
+        past = np.full(empty + 6, 1e-8)
         pairs = used[1:]
         true_links = np.bincount((truth[:-1] * 2 + truth[1:])[pairs], minlength=4)
         for _ in range(STEPS):
-            toxic = theta[slots].sum(axis=2) + theta[SLOTS + 1]
-            single, joint = _marginals(np.where(used, toxic, 0), theta[SLOTS + 2 :].reshape(2, 2), used)
+            toxic = theta[slots].sum(axis=2) + theta[empty + 1]
+            single, joint = _marginals(np.where(used, toxic, 0), theta[empty + 2 :].reshape(2, 2), used)
             error = np.where(used, truth - single, 0)
-            slope = np.bincount(slots.ravel(), np.repeat(error.ravel(), width), SLOTS + 6)
-            slope[SLOTS] = 0
-            slope[SLOTS + 1] = error.sum()
-            slope[SLOTS + 2 :] = true_links - joint
+            slope = np.bincount(slots.ravel(), np.repeat(error.ravel(), width), empty + 6)
+            slope[empty] = 0
+            slope[empty + 1] = error.sum()
+            slope[empty + 2 :] = true_links - joint
             slope -= 0.02 * theta
             past += slope**2
             theta += 0.5 * slope / np.sqrt(past)
-            theta[SLOTS] = 0
-        self.weights, self.bias, self.links = theta[:SLOTS], theta[SLOTS + 1], theta[SLOTS + 2 :].reshape(2, 2)
+            theta[empty] = 0
+        self.weights = {int(x): float(y) for x, y in zip(hashes, theta) if abs(y) >= LEAST_WEIGHT}
+        self.bias, self.links = theta[empty + 1], theta[empty + 2 :].reshape(2, 2)
         return self
 
     def odds(self, word: str) -> float:
         """Odds of label 1 that the word alone gives."""
-        return exp(min(50.0, self.bias + sum(self.weights[x] for x in word_features(word))))
+        return exp(min(50.0, self.bias + sum(self.weights.get(x, 0.0) for x in word_features(word))))
+
+    def score(self, chances: list[float]) -> float:
+        """Chance that a document is toxic, given those of its words."""
+        return 1 / (1 + exp(-max(-30.0, min(30.0, float(self.document @ document_evidence(chances))))))
 
     def marginals(self, odds: list[float]) -> list[float]:
         """Chance of label 1 for each word of a text, by the forward-backward algorithm.
@@ -115,6 +142,22 @@ class WordField:
         return ahead
 
 
+def document_evidence(chances: list[float]) -> list[float]:
+    """What the score of a document depends on: its expected toxic words, their share and the clearest one."""
+    total = sum(chances)
+    return [1.0, np.log(total + 0.01), np.log((total + 0.01) / (len(chances) + 10)), max(chances, default=0.0)]
+
+
+def _logistic(values: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method."""
+    weights, spread = np.zeros(values.shape[1]), np.eye(values.shape[1]) * 0.1
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(values @ weights, -30, 30)))
+        slope = values.T @ (truth - chance) - spread @ weights
+        weights = weights + np.linalg.solve((values.T * (chance * (1 - chance) + 1e-6)) @ values + spread, slope)
+    return weights
+
+
 def _marginals(toxic: np.ndarray, links: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Chance of label 1 at each place of padded sequences, and expected label pairs."""
     length, n = toxic.shape
@@ -135,8 +178,11 @@ def _marginals(toxic: np.ndarray, links: np.ndarray, used: np.ndarray) -> tuple[
     return single[:, :, 1], joint[used[1:]].sum(axis=0).ravel()
 
 
-def learn(texts: Iterable[str], toxic: Iterable[bool]) -> WordField:
-    """Label the words of labelled texts, cut them into sequences and fit the field to these."""
+def learn(texts: Iterable[str], toxic: Iterable[bool], share: float | None = None) -> WordField:
+    """Label the words of labelled texts, cut them into sequences and fit the field to these.
+
+    `share` is the share of toxic texts where the field will be used, if the given ones differ.
+    """
     words, toxic = [WORD.findall(text.lower()) for text in texts], list(toxic)
     marked = label_words(words, toxic)
     sequences, labels = [], []
@@ -147,7 +193,15 @@ def learn(texts: Iterable[str], toxic: Iterable[bool]) -> WordField:
             if any(marks) or (not toxic[number] and place % (1 + len(parts) // 4) == 0):
                 sequences.append(part)
                 labels.append(marks)
-    return WordField().fit(sequences, labels) if any(map(any, labels)) else WordField()
+    field = WordField()
+    if any(map(any, labels)):
+        field.fit(sequences, labels)
+        odds = {word: field.odds(word) for word in set().union(*words)}
+        evidence = np.array([document_evidence(field.marginals([odds[x] for x in text])) for text in words])
+        field.document = _logistic(evidence, np.array(toxic, float))
+        if share is not None and 0 < share < 1 and 0 < sum(toxic) < len(toxic):
+            field.document[0] += np.log(share / (1 - share) * (len(toxic) / sum(toxic) - 1))
+    return field
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
@@ -169,7 +223,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = Non
     chosen = [marked.filter(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents // 2) for x in (0, 1)]
     sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()  # most_documents rows at most
     sample.sort()
-    field = learn([x.text for x in sample], [bool(x.toxic) for x in sample])
+    share = marked.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    field = learn([x.text for x in sample], [bool(x.toxic) for x in sample], share)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
@@ -185,8 +240,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = Non
                 spans = []
                 if chances and max(chances) >= least:
                     spans = [{"start": m.start(), "end": m.end()} for m, p in zip(WORD.finditer(text), chances) if p >= least]
-                clean = sum(log1p(-min(p, 1 - 1e-12)) for p in chances)
-                rows.append((doc_id, 1 - exp(clean), spans))
+                rows.append((doc_id, field.score(chances), spans))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "spans"]).astype({"doc_id": "Int64"})
 
     return texts.mapInPandas(score, "doc_id long, score double, spans array<struct<start: int, end: int>>")
