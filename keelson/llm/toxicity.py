@@ -234,8 +234,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = Non
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 words = WORD.findall(text)
-                for word in set(words) - known.keys():
-                    known[word] = field.odds(word.lower())
+                for word in set(words):
+                    if word not in known:
+                        known[word] = field.odds(word.lower())
                 chances = field.marginals([known[x] for x in words])
                 spans = []
                 if chances and max(chances) >= least:
