@@ -59,14 +59,19 @@ def edits_allowed(size: int) -> int:
     return max(0, min(int(EDITS * size), size // Q - 1))
 
 
-def aligned(passage: np.ndarray, text: np.ndarray, first: int, width: int, limit: int) -> tuple[int, int] | None:
+def aligned(passage: np.ndarray, text: np.ndarray, first: int | None, width: int, limit: int) -> tuple[int, int] | None:
     """Fewest edits that turn the passage into a stretch of the text, and where that stretch ends.
 
-    Only starts from `first` on within `width` diagonals are tried; None beyond `limit`.
-    Each row of the edit table follows from the one before it as a whole.
+    The stretch starts at `first` or up to `width` characters later, or, if `first` is None,
+    with the text. None beyond `limit`. Each row of the edit table follows from the one
+    before it as a whole.
     """
+    if first is None:
+        first, width = -limit, 2 * limit + 1
+        row = np.where(np.arange(width) < limit, limit + 1, np.arange(width) - limit)
+    else:
+        row = np.zeros(width, np.int64)
     places = np.arange(width)
-    row = np.zeros(width, np.int64)
     padded = np.full(len(passage) + width, 0x110000, np.int64)
     low, high = max(first, 0), min(first + len(padded), len(text))
     padded[low - first : max(high - first, low - first)] = text[low : max(high, low)]
@@ -127,7 +132,7 @@ class Passages:
             hit = aligned(passage, codes, first, BAND + limit + 1, limit)
             if hit:
                 edits, end = hit
-                back = aligned(passage[::-1], codes[:end][::-1], 0, limit + 1, edits)
+                back = aligned(passage[::-1], codes[max(end - len(passage) - limit, 0):end][::-1], None, 0, edits)
                 start = end - back[1] if back else end - len(passage)
                 key = self.items[number], start // PASSAGE_CHARS
                 found[key] = min(found.get(key, (limit + 1, 0, 0, 0)), (edits, self.items[number], start, end))

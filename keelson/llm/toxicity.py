@@ -184,6 +184,8 @@ def learn(texts: Iterable[str], toxic: Iterable[bool], share: float | None = Non
     `share` is the share of toxic texts where the field will be used, if the given ones differ.
     """
     words, toxic = [WORD.findall(text.lower()) for text in texts], list(toxic)
+    if not any(words):
+        return WordField()
     marked = label_words(words, toxic)
     sequences, labels = [], []
     for number, (text, bad) in enumerate(zip(words, marked)):
