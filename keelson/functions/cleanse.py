@@ -23,16 +23,16 @@ NULL_NUMBER = 0
 # month/day/year with one- or two-digit month and day, and compact yyyyMMdd.
 ISO_DATE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 )
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Strict amounts: optional sign, at most 15 integer digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]{1,15}(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]{1,15}(\.[0-9]+)?\z"
 # Lenient money after the currency sign and commas are removed.
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # One currency sign at the start or right after a leading minus.
 CURRENCY_SIGN_PATTERN = r"^(-?)[$€£¥]"
 # Largest magnitude of the money type the allowances were specified in.
@@ -43,8 +43,8 @@ YES_WORDS = ("YES", "TRUE")
 NO_WORDS = ("NO", "FALSE")
 
 # Digits in trailing parentheses, as in "Some Name (123456)".
-EMPLOYEE_ID_IN_PARENS = r"\(([0-9]+)\)$"
-EMPLOYEE_ID_DIGITS = r"^[0-9]+$"
+EMPLOYEE_ID_IN_PARENS = r"\(([0-9]+)\)\z"
+EMPLOYEE_ID_DIGITS = r"^[0-9]+\z"
 
 AMOUNT_TYPE = "decimal(19,4)"
 
@@ -186,6 +186,12 @@ def null_default(c: str | Column, kind: str) -> Column:
     return F.coalesce(col(c), F.lit(NULL_NUMBER))
 
 
+def folded(c: str | Column, kind: str) -> Column:
+    """The value that change detection compares: NULL as its sentinel, text without case and trailing spaces."""
+    value = null_default(c, kind)
+    return fold(value) if kind == "text" else value
+
+
 def row_fingerprint(cols: list[str]) -> Column:
     """SHA-256 of the values of ``cols``; equal rows (NULLs included) share it.
 

@@ -25,7 +25,7 @@ from keelson.operators import merge as M
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
 from keelson.plans import reports as R
-from keelson.plans.incremental import EventBuffer, RunContext, batch_stats, pending_map, stats_for
+from keelson.plans.incremental import RunContext, batch_stats, pending_map, stats_for
 from keelson.plans.incremental import pending_batch as pending_batch_frame
 from keelson.sources.tables import read_table, work_folder
 
@@ -39,6 +39,11 @@ def run_context() -> RunContext:
     return RunContext(RUN_TIME, LOGIN, JA.SOURCE_TABLE)
 
 
+def service_run() -> RunContext:
+    """Context of the loads that run unattended every month."""
+    return RunContext(dt.datetime(2025, 1, 31, 2, 0, 0), "svc_loader", JA.SOURCE_TABLE)
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -84,7 +89,7 @@ def currency_codes(spark, tables_dir):
 
 
 def parse_extract_dates(spark, tables_dir):
-    return R.cleansed(_staging(spark, tables_dir), JA.DATE_SPECS, next_batch_date(spark, tables_dir))
+    return R.next_cleansed(_staging(spark, tables_dir), JA.DATE_SPECS, next_batch_date(spark, tables_dir))
 
 
 def yes_no_flags(spark, tables_dir):
@@ -92,11 +97,11 @@ def yes_no_flags(spark, tables_dir):
 
 
 def strict_integers(spark, tables_dir):
-    return R.cleansed(_staging(spark, tables_dir), JA.INT_SPECS, next_batch_date(spark, tables_dir))
+    return R.next_cleansed(_staging(spark, tables_dir), JA.INT_SPECS, next_batch_date(spark, tables_dir))
 
 
 def strict_decimals(spark, tables_dir):
-    return R.cleansed(_staging(spark, tables_dir), JA.DECIMAL_SPECS, next_batch_date(spark, tables_dir))
+    return R.next_cleansed(_staging(spark, tables_dir), JA.DECIMAL_SPECS, next_batch_date(spark, tables_dir))
 
 
 def lenient_allowances(spark, tables_dir):
@@ -149,6 +154,18 @@ def batch_to_batch_diff(spark, tables_dir):
     return R.batch_to_batch_diff(_staging(spark, tables_dir))
 
 
+def build_application_history(spark, tables_dir):
+    """The history of all applications, written as a table of its own."""
+    store = _warehouse(spark, tables_dir).store
+    store.write("job_app_history", R.application_history(_staging(spark, tables_dir)))
+    return store.read("job_app_history")
+
+
+def audit_job_app_against_extract(spark, tables_dir):
+    return R.agreement_with_extract(*[_t(spark, tables_dir, n) for n in ("job_app_extract", "job_app", "etl_control")],
+                                    _members(spark, tables_dir), _ids(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- control
 def pending_batch(spark, tables_dir):
     stats = batch_stats(_staging(spark, tables_dir), JA.BATCH_COL, JA.LOADED_COL)
@@ -180,9 +197,9 @@ def merge_accumulate_control(spark, tables_dir):
     d = next_batch_date(spark, tables_dir)
     info = (
         staging.where(F.col(JA.BATCH_COL) == F.lit(d))
-        .agg(F.count(F.lit(1)).alias("SRC_TBL_REC_CNT"), F.max(JA.LOADED_COL).alias("SRC_TBL_LOAD_DATETM"))
+        .groupBy(JA.BATCH_COL).agg(F.count(F.lit(1)).alias("SRC_TBL_REC_CNT"), F.max(JA.LOADED_COL).alias("SRC_TBL_LOAD_DATETM"))
         .select(F.lit(JA.TARGET_TABLE).alias("TARGET_TBL_NAME"), F.lit(JA.SOURCE_TABLE).alias("SRC_TBL_NAME"),
-                F.lit(d).alias("SRC_FILE_DATE"), "SRC_TBL_REC_CNT", "SRC_TBL_LOAD_DATETM")
+                F.col(JA.BATCH_COL).alias("SRC_FILE_DATE"), "SRC_TBL_REC_CNT", "SRC_TBL_LOAD_DATETM")
     )
     return M.merge_accumulate(_t(spark, tables_dir, "etl_control"), info, run.time_col, run.login_col)
 
@@ -232,25 +249,22 @@ def lookup_orphan_ids(spark, tables_dir):
 
 
 # ------------------------------------------------------- batch against table
-def _prepared(spark, tables_dir, simulate_lookups: bool = True) -> DataFrame:
+def _prepared(spark, tables_dir) -> DataFrame:
     """The next batch prepared as the load would prepare it, nothing written."""
     staging = _staging(spark, tables_dir)
     d = next_batch_date(spark, tables_dir)
     batch = staging.where(F.col(JA.BATCH_COL) == F.lit(d))
     members = _members(spark, tables_dir)
-    if simulate_lookups:
-        stats = batch_stats(staging, JA.BATCH_COL, JA.LOADED_COL)
-        tables = [s.table for s in JA.LOOKUPS]
-        pend = pending_map(stats, _t(spark, tables_dir, "etl_control"), tables, JA.SOURCE_TABLE)
-        due = [t for t in tables if any(b.file_date == d for b in pend[t])]
-        members = P.members_after_lookup_loads(members, P.batch_names(batch), due, run_context())
+    stats = batch_stats(staging, JA.BATCH_COL, JA.LOADED_COL)
+    tables = [s.table for s in JA.LOOKUPS]
+    pend = pending_map(stats, _t(spark, tables_dir, "etl_control"), tables, JA.SOURCE_TABLE)
+    due = [t for t in tables if any(b.file_date == d for b in pend[t])]
+    members = P.members_after_lookup_loads(members, P.batch_names(batch), due, run_context())
     return P.prepare_batch(batch, members, _ids(spark, tables_dir))
 
 
 def job_app_change_feed(spark, tables_dir):
-    merged = M.merge_upsert(_t(spark, tables_dir, "job_app"), _prepared(spark, tables_dir), JA.KEY_COLUMNS,
-                            JA.PAYLOAD_SPECS, run_context().time_col, run_context().login_col)
-    return M.change_feed(merged, JA.KEY_COLUMNS)
+    return M.feed_batch(_t(spark, tables_dir, "job_app"), _prepared(spark, tables_dir), JA.KEY_COLUMNS, JA.PAYLOAD_SPECS)
 
 
 def merge_counts(spark, tables_dir):
@@ -273,7 +287,7 @@ def match_on_key(spark, tables_dir):
 
 def upsert_batch_into_job_app(spark, tables_dir):
     run = run_context()
-    merged = M.merge_upsert(_t(spark, tables_dir, "job_app"), _prepared(spark, tables_dir, simulate_lookups=False),
+    merged = M.merge_upsert(_t(spark, tables_dir, "job_app"), _prepared(spark, tables_dir),
                             JA.KEY_COLUMNS, JA.PAYLOAD_SPECS, run.time_col, run.login_col)
     return M.table_rows(merged)
 
@@ -343,12 +357,8 @@ def load_all_lookups(spark, tables_dir):
     run = run_context()
     d = next_batch_date(spark, tables_dir)
     if d is not None:
-        events = EventBuffer()
-        try:
-            P.load_all_lookups(wh, run, stats_for(wh.stats(), d), events)
-        finally:
-            if events.rows:
-                wh.store.append(P.LOG, events.frame(spark))
+        due = P.due_lookups(wh, run, [stats_for(wh.stats(), d)])
+        P.logged(wh, lambda events: P.load_lookups(wh, run, due, events))
     return _lookup_rows(wh, [s.table for s in JA.LOOKUPS])
 
 
@@ -395,9 +405,23 @@ def restart_after_failure(spark, tables_dir):
 
 
 def full_rebuild_job_app(spark, tables_dir):
+    """JOB_APP and its lookups rebuilt from all extracts; returns the new JOB_APP."""
+    wh = _warehouse(spark, tables_dir)
+    P.rebuild_job_app(wh, run_context())
+    return wh.job_app()
+
+
+def load_past_bad_rows(spark, tables_dir):
+    """All pending batches loaded, except applications with bad rows, which go to a quarantine table."""
     wh = _warehouse(spark, tables_dir)
-    rebuilt, _ = P.rebuild_job_app(wh, run_context())
-    wh.store.write(P.JOB_APP, rebuilt)
+    P.catch_up(wh, service_run(), quarantine=True)
+    return wh.job_app()
+
+
+def catch_up_keeping_create_audit(spark, tables_dir):
+    """All pending batches loaded; updated applications keep the time and login of their first load."""
+    wh = _warehouse(spark, tables_dir)
+    P.catch_up(wh, service_run(), keep_created=True)
     return wh.job_app()
 
 
@@ -436,11 +460,7 @@ def stream_extract_to_job_app(spark, tables_dir):
 
     root = work_folder(spark)
     wh = P.Warehouse(spark, tables_dir, root, staging=streamed_staging(spark, root))
-    try:
-        job_app_stream(_stream(spark, tables_dir), wh, run_context(), root)
-    except Exception as exc:
-        if "LoadFailed" not in f"{type(exc).__name__}: {exc}" and not isinstance(exc, P.LoadFailed):
-            raise
+    job_app_stream(_stream(spark, tables_dir), wh, run_context(), root)
     return wh.job_app()
 
 
@@ -451,3 +471,24 @@ def ingest_staging_extract(spark, tables_dir):
 
     wh = _warehouse(spark, tables_dir)
     return ingest(_staging(spark, tables_dir), wh.store, "job_app_extract")
+
+
+def ingest_and_load_delivery(spark, tables_dir):
+    """Ingest a delivery, load every pending date from the staging table and report what happened to each date."""
+    from keelson.sources.staging import ingest
+
+    wh = _warehouse(spark, tables_dir)
+    ingest(_staging(spark, tables_dir), wh.store, P.STAGING)
+    stats = wh.stats()
+    pending = pending_map(stats, wh.control(), [JA.TARGET_TABLE], JA.SOURCE_TABLE)[JA.TARGET_TABLE]
+    done = {r.file_date: r for r in P.catch_up(wh, run_context())}
+    rows = []
+    for b in pending:
+        r = done.get(b.file_date)
+        outcome = "not reached" if r is None else "failed" if r.error else "loaded"
+        rows.append((b.file_date, outcome, *((r.inserted, r.updated) if outcome == "loaded" else (None, None))))
+    outcomes = spark.createDataFrame(rows, "d date, OUTCOME string, RecordsInserted long, RecordsUpdated long")
+    return stats.join(outcomes, stats["SRC_FILE_DATE"] == outcomes["d"], "left").select(
+        F.col("SRC_FILE_DATE").alias(JA.BATCH_COL), F.col("SRC_TBL_REC_CNT").alias("STAGED_ROWS"),
+        F.col("SRC_TBL_LOAD_DATETM").alias("LATEST_LOADED_AT"), F.coalesce("OUTCOME", F.lit("not pending")).alias("OUTCOME"),
+        "RecordsInserted", "RecordsUpdated")

@@ -8,7 +8,7 @@ member but any other character does.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +24,12 @@ MEMBER_COLUMNS = [
     "ETL_CREATE_DATETM", "ETL_CREATE_EMP_LOGIN_NAME", "ETL_UPDATE_DATETM", "ETL_UPDATE_EMP_LOGIN_NAME",
 ]
 
-# Largest lookup (in members) joined by broadcast; larger ones are shuffled.
-BROADCAST_MEMBER_LIMIT = 2_000_000
-# Largest number of new members numbered with one window per lookup; above it
-# the numbering runs over a globally sorted, checkpointed frame.
-WINDOW_NUMBERING_LIMIT = 5_000_000
+# Characters of a name by which new members are dealt into parts that are numbered side by side.
+PART_CHARS = 3
+# Tasks over which the rows without a name spread when a lookup is not broadcast.
+BLANK_PARTS = 64
+# Column of new members: the batch date from which a member is known; NULL for older ones.
+KNOWN_FROM = "_known_from"
 
 
 def stack_names(batch: DataFrame, lookups: Sequence, keep: Iterable[str] = ()) -> DataFrame:
@@ -84,37 +85,24 @@ def max_ids(members: DataFrame) -> DataFrame:
     )
 
 
-def assign_ids(new: DataFrame, members: DataFrame, count: int | None = None,
-               window_limit: int = WINDOW_NUMBERING_LIMIT) -> DataFrame:
-    """Give each new member an ID above its lookup's largest ID, in key order.
+def assign_ids(new: DataFrame, members: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    """Give each new member an ID above its lookup's largest ID (and above 0), in order of ``first`` and name.
 
-    IDs are ``max + rank`` with ranks by ``NAME_KEY`` within a lookup, so they
-    are unused, positive, dense and deterministic.  Up to ``window_limit`` new
-    members are ranked with a window per lookup; beyond that the frame is sorted
-    globally, checkpointed so that its partitions are fixed, and each row's rank
-    is its position in its partition plus the sizes of the lookup's rows in
-    earlier partitions, which needs no single-task window.
+    IDs are unused, positive, dense and deterministic.  Names are numbered within
+    parts that share their first characters; a part starts where the parts before
+    it end, so no lookup is numbered by a single task.
     """
-    base = max_ids(members)
-    if count is None:
-        count = new.count()
-    if count <= window_limit:
-        w = Window.partitionBy(LOOKUP).orderBy(NAME_KEY)
-        ranked = new.withColumn("_rank", F.row_number().over(w).cast("long"))
-    else:
-        ordered = new.orderBy(LOOKUP, NAME_KEY).checkpoint(eager=True)
-        pos = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-        sizes = pos.groupBy(LOOKUP, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        before = Window.partitionBy(LOOKUP).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        ranked = (
-            pos.join(F.broadcast(offsets.select(LOOKUP, "_pid", "_first", "_offset")), [LOOKUP, "_pid"])
-            .withColumn("_rank", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
-        )
+    part = [LOOKUP, *first, "_part"]
+    new = new.withColumn("_part", F.substring(NAME_KEY, 1, PART_CHARS))
+    sizes = new.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(LOOKUP).orderBy(*first, "_part")
+    starts = sizes.select(*part, (F.sum("_n").over(before) - F.col("_n")).alias("_start"))
     return (
-        ranked.join(F.broadcast(base), LOOKUP, "left")
-        .withColumn(TYP_ID, (F.coalesce(F.col("_max_id"), F.lit(0)) + F.col("_rank")).cast("int"))
-        .select(LOOKUP, NAME_KEY, TYP_ID, TYP_NAME)
+        new.withColumn("_rank", F.row_number().over(Window.partitionBy(*part).orderBy(NAME_KEY)))
+        .join(starts, part)
+        .join(max_ids(members), LOOKUP, "left")
+        .withColumn(TYP_ID, (F.greatest(F.coalesce("_max_id", F.lit(0)), F.lit(0)) + F.col("_start") + F.col("_rank")).cast("int"))
+        .select(LOOKUP, NAME_KEY, TYP_ID, TYP_NAME, *first)
     )
 
 
@@ -144,21 +132,16 @@ def with_name_key(members: DataFrame) -> DataFrame:
     return members.select(LOOKUP, fold(F.col(TYP_NAME)).alias(NAME_KEY), *MEMBER_COLUMNS[1:])
 
 
-def member_counts(members: DataFrame) -> dict[str, int]:
-    """Members per folded lookup name (a handful of rows reach the driver)."""
-    rows = members.groupBy(fold(F.col(LOOKUP)).alias("t")).count().collect()
-    return {r["t"]: int(r["count"]) for r in rows}
-
-
 def lookup_dims(members: DataFrame, lookups: Sequence) -> dict[str, DataFrame]:
     """Per lookup: folded name → ID, failing if two members share a folded name."""
+    since = F.min(KNOWN_FROM) if KNOWN_FROM in members.columns else F.lit(None).cast("date")
     keyed = keyed_members(members).where(F.col(NAME_KEY).isNotNull())
     dims = {}
     for spec in lookups:
         grouped = (
             keyed.where(F.col("_lt") == spec.table)
             .groupBy(NAME_KEY)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(TYP_ID).alias("_min"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(TYP_ID).alias("_min"), since.alias("_since"))
         )
         dims[spec.table] = grouped.select(
             F.col(NAME_KEY).alias("_nk"),
@@ -167,30 +150,33 @@ def lookup_dims(members: DataFrame, lookups: Sequence) -> dict[str, DataFrame]:
                 F.raise_error(F.concat(F.lit(f"Lookup {spec.table} holds several members named '"),
                                        F.col(NAME_KEY), F.lit("'"))),
             ).otherwise(F.col("_min")).cast("int").alias("_id"),
+            "_since",
         )
     return dims
 
 
-def lookup_enrich(df: DataFrame, lookups: Sequence, members: DataFrame,
-                  counts: Mapping[str, int] | None = None,
-                  broadcast_limit: int = BROADCAST_MEMBER_LIMIT) -> DataFrame:
+def lookup_enrich(df: DataFrame, lookups: Sequence, members: DataFrame, date: str | None = None) -> DataFrame:
     """Add ``_id_<ID column>`` for each lookup by a left join on the folded name.
 
     A blank or missing name is looked up as ''.  A miss gives a NULL ID and the
-    row is kept.  Lookups whose member count is within ``broadcast_limit`` are
-    broadcast, so the extract side is never shuffled for them.
+    row is kept.  Where ``members`` says from which batch a member is known, rows
+    with an earlier ``date`` do not find it.  Spark broadcasts a lookup if its
+    measured size allows.  Blank names, often most of a column, would meet in one
+    task otherwise, so their rows join spread copies of the blank member.
     """
-    if counts is None:
-        counts = member_counts(members)
-    dims = lookup_dims(members, lookups)
-    keys = [f"_k{i}" for i in range(len(lookups))]
-    out = df.select("*", *[blank_name_key(s.source).alias(k) for s, k in zip(lookups, keys)])
-    for k, spec in zip(keys, lookups):
-        dim = dims[spec.table].select(F.col("_nk").alias(k), F.col("_id").alias(f"_id_{spec.id_column}"))
-        if counts.get(spec.table, 0) <= broadcast_limit:
-            dim = F.broadcast(dim)
-        out = out.join(dim, k, "left")
-    return out.drop(*keys)
+    out = df
+    for i, spec in enumerate(lookups):
+        key, spread = f"_k{i}", f"_s{i}"
+        name = blank_name_key(spec.source)
+        dim = lookup_dims(members, [spec])[spec.table]
+        dim = dim.withColumn(spread, F.explode(F.when(F.col("_nk") == "", F.sequence(F.lit(0), F.lit(BLANK_PARTS - 1)))
+                                               .otherwise(F.array(F.lit(0)))))
+        out = out.withColumns({key: name, spread: F.when(name == "", F.pmod(F.xxhash64(*df.columns[:2]), F.lit(BLANK_PARTS)))
+                               .otherwise(0).cast("int")})
+        out = out.join(dim.withColumnRenamed("_nk", key), [key, spread], "left")
+        known = F.col("_since").isNull() | (F.col("_since") <= F.col(date)) if date else F.lit(True)
+        out = out.withColumn(f"_id_{spec.id_column}", F.when(known, F.col("_id"))).drop(key, spread, "_id", "_since")
+    return out
 
 
 def resolve_source_system(bridge: DataFrame, systems: DataFrame, subsystems: DataFrame,

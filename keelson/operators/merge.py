@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.cleanse import NULL_DATE, fold
+from keelson.functions.cleanse import NULL_DATE, fold, folded, row_fingerprint
 from keelson.operators.conform import DATE, TEXT
 
 INSERT, UPDATE = "INSERT", "UPDATE"
@@ -20,43 +20,41 @@ ACTION = "MergeAction"
 MATCH_KEY = "_mk"
 BATCH_KEY = "_batch_"
 
-# Largest batch (in rows) merged with a broadcast of the batch; larger batches
-# use a shuffled full outer join.
-BROADCAST_BATCH_LIMIT = 2_000_000
-
 EPOCH_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{c}`)"
 
 
 def latest_per_key(batch: DataFrame, key: Column, order_col: str, row_cols: Sequence[str],
-                   flags: Mapping[str, Column] | None = None, key_name: str = "_key") -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+                   flags: Mapping[str, Column] | None = None, key_name: str = "_key",
+                   by: Sequence[str] = ()) -> DataFrame:
+    """One row per key (and values of ``by``): the row with the greatest ``order_col``.
 
     Exact repeats count once.  ``_conflict`` is true when different rows share
-    the key's greatest ``order_col``; it compares the greatest and the least row
-    at that time, which needs only ``max`` and ``min`` of structs.  Both combine
-    map-side, so a key holding a large share of the batch never gathers its rows
-    in one task.  ``flags`` are per-row values aggregated with ``max``.
-    NULL keys form one group like any other key, named ``key_name``.
+    the key's greatest ``order_col``: then the greatest and the least fingerprint
+    at that time differ.  ``max`` and ``min`` combine map-side, so a key holding a
+    large share of the batch never gathers its rows in one task.  ``flags`` are
+    per-row values aggregated with ``max``.  NULL keys form one group like any
+    other key, named ``key_name``.
     """
     flags = dict(flags or {})
-    row = F.struct(*[F.col(c) for c in row_cols])
-    micros = F.expr(EPOCH_MICROS.format(c=order_col))
-    agg = (
+    carried = [c for c in row_cols if c not in by]
+    micros, print_ = F.expr(EPOCH_MICROS.format(c=order_col)), row_fingerprint([c for c in carried if c != order_col])
+    return (
         batch.withColumn(key_name, key)
-        .groupBy(key_name)
+        .groupBy(*by, key_name)
         .agg(
-            F.max(F.struct(F.col(order_col).alias("t"), row.alias("r"))).alias("_hi"),
-            F.min(F.struct((-micros).alias("t"), row.alias("r"))).alias("_lo"),
+            F.max(F.struct(F.col(order_col).alias("t"), print_.alias("p"),
+                           F.struct(*[F.col(c) for c in carried]).alias("r"))).alias("_hi"),
+            F.min(F.struct((-micros).alias("t"), print_.alias("p"))).alias("_lo"),
             F.count(F.lit(1)).alias("_rows"),
             *[F.max(c).alias(n) for n, c in flags.items()],
         )
-    )
-    return agg.select(
-        key_name,
-        *[F.col("_hi.r").getField(c).alias(c) for c in row_cols],
-        (~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).alias("_conflict"),
-        "_rows",
-        *flags.keys(),
+        .select(
+            key_name,
+            *[F.col(c) if c in by else F.col("_hi.r").getField(c).alias(c) for c in row_cols],
+            (F.col("_hi.p") != F.col("_lo.p")).alias("_conflict"),
+            "_rows",
+            *flags.keys(),
+        )
     )
 
 
@@ -145,61 +143,71 @@ def audit_stamp(df: DataFrame, run_time: Column, login: Column) -> DataFrame:
     return df.withColumns(audit_values(run_time, login))
 
 
+def payload_print(payload: Sequence, prefix: str = "") -> Column:
+    """Hash of the values that change detection compares; equal for rows that count as unchanged."""
+    values = [folded(F.col(f"{prefix}{p.target}"), p.kind) for p in payload]
+    return F.struct(F.xxhash64(*values), F.hash(*values))
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], payload: Sequence,
-                 run_time: Column, login: Column, source_rows: int | None = None,
-                 broadcast_limit: int = BROADCAST_BATCH_LIMIT, strict: bool = False,
-                 fold_case: bool = True) -> DataFrame:
+                 run_time: Column, login: Column, keep_created: bool = False, strict: bool = False,
+                 fold_case: bool = True, change: Column | None = None, **marks: Column) -> DataFrame:
     """The target after upserting the batch, with ``MergeAction`` per row.
 
     New keys are inserted; a matched row is overwritten in every payload column
     (NULLs included) only when it changed; key columns are never rewritten;
-    nothing is deleted.  Inserted and updated rows get the run's audit values.
+    nothing is deleted.  Inserted and updated rows get the run's audit values;
+    with ``keep_created`` an update leaves the two create values.  ``change``
+    replaces the comparison of target (``t``) and source (``s``).  Further source
+    columns, and ``marks`` over both sides, come along with the name prefix ``_batch_``.
+    """
+    created = ("ETL_CREATE_DATETM", "ETL_CREATE_EMP_LOGIN_NAME") if keep_created else ()
+    if change is None:
+        change = changed(payload, strict=strict, fold_case=fold_case)
+    new = F.col("t._tp").isNull()
+    j = match_on_key(target, source, keys).withColumn(
+        "_act", F.when(new, F.lit(INSERT)).when(F.col("s._sp").isNotNull() & change, F.lit(UPDATE)))
+    action = F.col("_act")
+    values = {k: F.when(new, F.col(f"s.{k}")).otherwise(F.col(f"t.{k}")) for k in keys}
+    values |= {p.target: F.when(action.isNotNull(), F.col(f"s.{p.target}")).otherwise(F.col(f"t.{p.target}")) for p in payload}
+    values |= {n: F.when(new if n in created else action.isNotNull(), v).otherwise(F.col(f"t.{n}"))
+               for n, v in audit_values(run_time, login).items()}
+    further = [c for c in source.columns if c not in values or c in keys]
+    return j.select(*[values[c].alias(c) for c in target.columns if c in values], action.alias(ACTION),
+                    *[F.col(f"s.{c}").alias(f"{BATCH_KEY}{c}") for c in further],
+                    *[c.alias(f"{BATCH_KEY}{n}") for n, c in marks.items()])
+
+
+def feed_batch(target: DataFrame, source: DataFrame, keys: Sequence[str], payload: Sequence) -> DataFrame:
+    """``MergeAction`` and key of every batch row that a merge would insert or update.
+
+    Only matched target rows are looked at, so the target is never rebuilt.
+    """
+    j = match_on_key(source, target, keys, "left")
+    action = F.when(F.col("s._sp").isNull(), F.lit(INSERT)).when(changed(payload), F.lit(UPDATE))
+    return j.select(action.alias(ACTION), *[F.col(f"t.{k}").alias(k) for k in keys]).where(F.col(ACTION).isNotNull())
+
 
-    A batch of at most ``broadcast_limit`` rows is broadcast: the target is
-    streamed through a map-side left join and its key columns through a
-    map-side semi-join, so the large side is never shuffled.  Larger batches
-    use one shuffled full outer join.
+def replayed(rows: DataFrame, key: str, date: str, keys: Sequence[str], payload: Sequence) -> DataFrame:
+    """Rows of several dates per key as the one row that merging date after date would leave.
+
+    A row replaces the stored one only if it changed, and rows that count as
+    unchanged are alike for every comparison, so a row matters only if it differs
+    from the key's row before it.  Adds ``_first`` (the payload hash of the key's
+    first row, to be compared with the target), ``_first_date``, ``_again`` (whether
+    a later row changed the stored one) and ``_dates`` of those later changes.  The
+    key columns are those of the first row.  A key has one row per date at most.
     """
-    audit = audit_values(run_time, login)
-    cols = list(keys) + [p.target for p in payload]
-    t_cols = target.columns
-
-    def _rows(j: DataFrame, action: Column) -> DataFrame:
-        out = []
-        for k in keys:
-            out.append(F.when(F.col("t._tp").isNotNull(), F.col(f"t.{k}")).otherwise(F.col(f"s.{k}")).alias(k))
-        for p in payload:
-            out.append(F.when(action.isNotNull(), F.col(f"s.{p.target}")).otherwise(F.col(f"t.{p.target}")).alias(p.target))
-        for n, v in audit.items():
-            out.append(F.when(action.isNotNull(), v).otherwise(F.col(f"t.{n}")).alias(n))
-        batch_keys = [F.when(action.isNotNull(), F.col(f"s.{k}")).alias(f"{BATCH_KEY}{k}") for k in keys]
-        return j.select(*out, action.alias(ACTION), *batch_keys)
-
-    is_change = changed(payload, strict=strict, fold_case=fold_case)
-    if source_rows is not None and source_rows <= broadcast_limit:
-        t = _prep(target, keys[0], "_tp").alias("t")
-        s = F.broadcast(_prep(source, keys[0], "_sp").alias("s"))
-        kept = t.join(s, _cond(keys), "left")
-        kept = kept.withColumn("_act", F.when(F.col("s._sp").isNotNull() & is_change, F.lit(UPDATE)))
-        updated = _rows(kept, F.col("_act"))
-        key_cols = [MATCH_KEY] + list(keys[1:])
-        matched = (
-            _prep(target, keys[0], "_tp").select(*key_cols).alias("t")
-            .join(F.broadcast(_prep(source, keys[0], "_sp").select(*key_cols).alias("s")), _cond(keys), "inner")
-            .select(*[F.col(f"s.{c}").alias(c) for c in key_cols])
-            .distinct()
-        )
-        fresh = _prep(source, keys[0], "_sp").join(matched, key_cols, "left_anti")
-        inserted = fresh.select(*[F.col(c) for c in cols], *[v.alias(n) for n, v in audit.items()],
-                                F.lit(INSERT).alias(ACTION), *[F.col(k).alias(f"{BATCH_KEY}{k}") for k in keys])
-        merged = updated.unionByName(inserted)
-    else:
-        j = match_on_key(target, source, keys)
-        both = F.col("t._tp").isNotNull() & F.col("s._sp").isNotNull()
-        j = j.withColumn("_act", F.when(F.col("t._tp").isNull(), F.lit(INSERT)).when(both & is_change, F.lit(UPDATE)))
-        merged = _rows(j, F.col("_act"))
-    return merged.select(*[c for c in t_cols if c in merged.columns], ACTION,
-                         *[f"{BATCH_KEY}{k}" for k in keys])
+    order = Window.partitionBy(key).orderBy(date)
+    rows = rows.withColumn("_print", payload_print(payload))
+    rows = rows.withColumn("_before", F.lag("_print").over(order)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("_print")))
+    row = F.struct(date, *[F.col(c) for c in [*keys, *[p.target for p in payload]]], "_print")
+    kept = rows.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"),
+                                 F.collect_list(F.when(F.col("_before").isNotNull(), F.col(date))).alias("_dates"))
+    return kept.select(*[F.col(f"_lo.{k}") for k in keys], *[F.col(f"_hi.{p.target}") for p in payload],
+                       F.col("_lo._print").alias("_first"), F.col(f"_lo.{date}").alias("_first_date"),
+                       (F.size("_dates") > 0).alias("_again"), "_dates")
 
 
 def table_rows(merged: DataFrame) -> DataFrame:
@@ -207,12 +215,6 @@ def table_rows(merged: DataFrame) -> DataFrame:
     return merged.drop(ACTION, *[c for c in merged.columns if c.startswith(BATCH_KEY)])
 
 
-def change_feed(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``MergeAction`` and the batch's key of every inserted or updated row."""
-    return merged.where(F.col(ACTION).isNotNull()).select(
-        ACTION, *[F.col(f"{BATCH_KEY}{k}").alias(k) for k in keys])
-
-
 def merge_counts(feed: DataFrame) -> DataFrame:
     """Inserted, updated and affected row counts of a change feed."""
     return feed.agg(
@@ -225,15 +227,6 @@ def merge_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def count_metrics() -> list[Column]:
-    """Metrics for ``DataFrame.observe`` that count a merge while it is written."""
-    return [
-        F.count_if(F.col(ACTION) == INSERT).alias("inserted"),
-        F.count_if(F.col(ACTION) == UPDATE).alias("updated"),
-        F.count(F.lit(1)).alias("rows"),
-    ]
-
-
 CONTROL_KEY = ["TARGET_TBL_NAME", "SRC_TBL_NAME", "SRC_FILE_DATE"]
 CONTROL_COLUMNS = CONTROL_KEY + [
     "TARGET_TBL_LOAD_DATETM", "SRC_TBL_LOAD_DATETM", "SRC_TBL_REC_CNT", "REPROCESS_FLAG",

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,7 +141,11 @@ def stats_for(stats: DataFrame, file_date: dt.date) -> Batch:
 
 
 class LoadFailed(RuntimeError):
-    """A load step failed; the step's error text is the message."""
+    """A load failed; ``task`` has logged it."""
+
+    def __init__(self, message: str, task: str | None = None):
+        super().__init__(message)
+        self.task = task
 
 
 @dataclass
@@ -174,26 +177,10 @@ class TaskLog:
         self.buffer.rows.append((self.task, self.file_date, name, statement, message, self.buffer.clock(),
                                  int(affected), int(inserted), int(updated)))
 
-    @contextmanager
-    def step(self, statement: str, message: str) -> Iterator[dict]:
-        """Log START, run the block, then END with the counts it set.
-
-        On an exception an ERROR event with the full error text is logged and the
-        exception is re-raised as ``LoadFailed``.
-        """
-        counts = {"affected": 0, "inserted": 0, "updated": 0}
-        self.event("START", statement, message)
-        try:
-            yield counts
-        except StopRequested:
-            raise
-        except LoadFailed:
-            raise
-        except Exception as exc:
-            text = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
-            self.event("ERROR", statement, text)
-            raise LoadFailed(f"{self.task} step '{message}' failed: {exc}") from exc
-        self.event("END", statement, message, counts["affected"], counts["inserted"], counts["updated"])
+    def error(self, statement: str, error: Exception | str) -> None:
+        """Log an error with its full text."""
+        text = error if isinstance(error, str) else "".join(traceback.format_exception(error))
+        self.event("ERROR", statement, text)
 
 
 class StopRequested(RuntimeError):

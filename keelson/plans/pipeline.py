@@ -1,26 +1,30 @@
 """The job-application load as a sequence of Spark jobs.
 
-One run of ``load_job_applications``::
+One run applies one or more extract dates, oldest first::
 
-    pending batch -> seven lookup loads -> prepare (dedupe, type, resolve)
-    -> upsert into JOB_APP (new version) -> control row -> log
+    pending dates -> latest row per date and key -> lookup loads -> type, resolve
+    -> merge into JOB_APP (new version) -> control rows -> log
 
-Each lookup load commits on its own.  The merged application table is published
-as a new version before its control row, so a stop at any point is repaired by
-running the load again: the merge is idempotent and the control count is added
-only once, by the run that finally writes it.
+All dates go through one merge that leaves what merging them one by one would
+leave.  The first date that breaks a rule fails: its lookups are loaded, but neither
+it nor any later date reaches JOB_APP.  Lookups are published before JOB_APP, and
+JOB_APP before its control rows, so a stop at any point is repaired by running the
+load again: the merge is idempotent and the control count is added only once, by the
+run that finally writes it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from keelson.functions.cleanse import bounded, clean
+from keelson.functions.cleanse import bounded, fold
 from keelson.operators import lookups as LK
 from keelson.operators import merge as M
 from keelson.operators.conform import conform, with_violation
@@ -29,12 +33,14 @@ from keelson.plans.incremental import (
     Batch, EventBuffer, LoadFailed, RunContext, StopRequested, TaskLog, batch_stats,
     pending_map, stats_for,
 )
-from keelson.sources.tables import TableStore, batch_scan, cut_lineage, read_table, stage_batch
+from keelson.sources.tables import TableStore, cut_lineage, read_table
 
 CONTROL = "etl_control"
 LOG = "etl_execution_log"
 JOB_APP = "job_app"
 STAGING = "job_app_extract"
+QUARANTINE = "job_app_quarantine"
+QUARANTINE_SCHEMA = StructType([*JA.STAGING_SCHEMA.fields, StructField("REASON", StringType())])
 
 
 def lookup_table_name(table: str) -> str:
@@ -68,11 +74,16 @@ class Warehouse:
         }
         for spec in JA.LOOKUPS:
             initial[lookup_table_name(spec.table)] = lookup(spec.table)
+        initial[QUARANTINE] = lambda: spark.createDataFrame([], QUARANTINE_SCHEMA)
         self.store = TableStore(spark, root, initial)
+        self.known_from: DataFrame | None = None
 
     def staging(self) -> DataFrame:
+        """The ingested staging table if there is one, else the extract as delivered."""
         if self._staging is not None:
             return self._staging()
+        if self.store.current_path(STAGING):
+            return self.store.read_appends(STAGING, JA.STAGING_SCHEMA)
         return read_table(self.spark, self.tables_dir, STAGING)
 
     def registry(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -89,6 +100,14 @@ class Warehouse:
             out = out.unionByName(f)
         return out
 
+    def dated_lookups(self) -> DataFrame:
+        """Members with the batch date from which each is known; NULL for those that were there before."""
+        members = self.lookups()
+        if self.known_from is None:
+            return members.withColumn(LK.KNOWN_FROM, F.lit(None).cast("date"))
+        keyed = members.withColumns({"_l": fold(F.col(LK.LOOKUP)), "_n": fold(F.col(LK.TYP_NAME))})
+        return keyed.join(self.known_from, ["_l", "_n"], "left").drop("_l", "_n")
+
     def job_app(self) -> DataFrame:
         return self.store.read(JOB_APP)
 
@@ -99,10 +118,17 @@ class Warehouse:
         return self.store.read_appended(LOG)
 
     def stats(self) -> DataFrame:
+        """Rows and latest load time per extract date, as ingest recorded them or else from staging."""
+        if self._staging is None and self.store.current_path(f"{STAGING}_stats"):
+            return self.store.read_appends(f"{STAGING}_stats").groupBy("SRC_FILE_DATE").agg(
+                F.sum("SRC_TBL_REC_CNT").alias("SRC_TBL_REC_CNT"), F.max("SRC_TBL_LOAD_DATETM").alias("SRC_TBL_LOAD_DATETM"))
         return batch_stats(self.staging(), JA.BATCH_COL, JA.LOADED_COL)
 
 
 # ---------------------------------------------------------------- preparation
+STRICT_PROBLEM = "Value breaks a strict rule: "
+
+
 def app_key(c: str = JA.RAW_KEY):
     """Batch key: cleaned application ID cut to its stored length, upper-cased."""
     return F.upper(bounded(c, JA.ID_LENGTHS["JOB_APP_ID"]))
@@ -114,36 +140,40 @@ def system_ids(wh: Warehouse, name: str = JA.SOURCE_SYSTEM, sub_name: str = JA.S
     return row["JOB_APP_SRC_SYS_ID"], row["JOB_APP_SUB_SRC_SYS_ID"]
 
 
-def prepare_batch(batch: DataFrame, members: DataFrame, ids: tuple, counts: dict | None = None,
-                  guard: bool = True) -> DataFrame:
-    """One typed row per key of the batch, ready to merge.
+def merge_key():
+    """Batch key as the merge compares it: ``app_key`` without trailing spaces."""
+    return fold(app_key())
+
+
+def latest_rows(staging: DataFrame, dates: Sequence[dt.date] | None = None, key: Column | None = None) -> DataFrame:
+    """One raw row per extract date and key, with what speaks against it in ``_problem``.
 
-    Rows with a NULL key are set aside; per key the row with the latest
-    ``LoadedAt`` wins and exact repeats count once.  The query fails if
-    different rows share a key's latest load time or if any row of the batch
-    (winner or not) holds a value that breaks a strict rule.
+    Per date and key the row with the latest ``LoadedAt`` wins and exact repeats
+    count once.  A problem is a strict violation in any of the key's rows, or
+    different rows at the latest load time.  Rows with a NULL key form one group per
+    date, which only a strict violation makes a problem.  ``key`` is ``merge_key`` by default.
     """
-    flagged = with_violation(batch, JA.STRICT_SPECS)
-    latest = M.latest_per_key(flagged, app_key(), JA.LOADED_COL, JA.STAGING_COLUMNS, {"_bad": F.col("_bad")})
-    enriched = LK.lookup_enrich(latest, JA.LOOKUPS, members, counts)
-    typed = conform(
-        enriched, JA.COLUMN_SPECS,
-        constants={"src_sys_id": ids[0], "sub_src_sys_id": ids[1]},
-        keep=["_key", "_conflict", "_bad", "_rows"],
-    )
-    if guard:
-        ok = (
-            F.when(F.col("_conflict"), F.raise_error(F.concat(
-                F.lit("Key '"), F.coalesce(F.col("_key"), F.lit("")),
-                F.lit("' has different rows at its latest load time"))))
-            .when(F.col("_bad").isNotNull(), F.raise_error(F.concat(
-                F.lit("Value breaks a strict rule: "), F.col("_bad"))))
-            .otherwise(F.lit(True))
-        )
-        typed = typed.where(F.when(ok, F.col("_key").isNotNull()))
-    else:
-        typed = typed.where(F.col("_key").isNotNull())
-    return typed.select(*JA.TYPED_COLUMNS)
+    if dates is not None:
+        staging = staging.where(F.col(JA.BATCH_COL).isin(*dates))
+    latest = M.latest_per_key(with_violation(staging, JA.STRICT_SPECS), merge_key() if key is None else key, JA.LOADED_COL, JA.STAGING_COLUMNS,
+                              {"_bad": F.col("_bad")}, by=[JA.BATCH_COL])
+    conflict = F.concat(F.lit("Key '"), F.col("_key"), F.lit("' has different rows at its latest load time"))
+    problem = F.coalesce(F.concat(F.lit(STRICT_PROBLEM), F.col("_bad")),
+                         F.when(F.col("_conflict"), conflict))
+    return latest.select("_key", *JA.STAGING_COLUMNS, problem.alias("_problem"))
+
+
+def typed_rows(latest: DataFrame, members: DataFrame, ids: tuple, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the 39 typed columns of rows whose key is not NULL."""
+    enriched = LK.lookup_enrich(latest.where(F.col("_key").isNotNull()), JA.LOOKUPS, members, JA.BATCH_COL)
+    return conform(enriched, JA.COLUMN_SPECS, {"src_sys_id": ids[0], "sub_src_sys_id": ids[1]}, keep=keep)
+
+
+def prepare_batch(batch: DataFrame, members: DataFrame, ids: tuple) -> DataFrame:
+    """One typed row per key of a batch, ready to merge; the query fails if any row has a problem."""
+    latest = latest_rows(batch)
+    ok = F.when(F.col("_problem").isNotNull(), F.raise_error(F.col("_problem"))).otherwise(F.lit(True))
+    return typed_rows(latest.where(ok), members, ids).select(*JA.TYPED_COLUMNS)
 
 
 def batch_names(batch: DataFrame) -> DataFrame:
@@ -158,231 +188,276 @@ def members_after_lookup_loads(members: DataFrame, names: DataFrame, tables: lis
     return cut_lineage(LK.merge_insert_only(members, numbered, run.time_col, run.login_col))
 
 
-# ------------------------------------------------------------------- lookups
-@dataclass
-class LookupResult:
-    table: str
-    file_date: dt.date | None
-    inserted: int
+# ------------------------------------------------------------------- logging
+class RunLog:
+    """Events of one task for the dates that a run applies together."""
 
+    def __init__(self, events: EventBuffer, task: str, dates: Sequence[dt.date]):
+        self.logs = {d: TaskLog(events, task, d) for d in dates}
 
-def _control_row(spark: SparkSession, target: str | list[str], run: RunContext, batch: Batch) -> DataFrame:
-    targets = [target] if isinstance(target, str) else list(target)
-    return spark.createDataFrame(
-        [(t, run.source_table, batch.file_date, batch.rows, batch.loaded_at) for t in targets],
-        "TARGET_TBL_NAME string, SRC_TBL_NAME string, SRC_FILE_DATE date, SRC_TBL_REC_CNT long, "
-        "SRC_TBL_LOAD_DATETM timestamp_ntz",
-    )
+    @contextmanager
+    def step(self, statement: str, message: str, dates: Sequence[dt.date] | None = None) -> Iterator[dict]:
+        """START for each date, the block, then END with the counts that the block set per date.
 
-
-def merge_control(wh: Warehouse, target: str, run: RunContext, batch: Batch) -> None:
-    """Publish the control table with the batch's row merged in."""
-    merged = M.merge_accumulate(wh.control(), _control_row(wh.spark, target, run, batch), run.time_col, run.login_col)
-    wh.store.write(CONTROL, merged.coalesce(1))
+        Any error is logged for the first date as ERROR, with its full text, and FAILED.
+        """
+        logs = [self.logs[d] for d in (self.logs if dates is None else dates)]
+        counts: dict[dt.date, tuple] = {}
+        for log in logs:
+            log.event("START", statement, message)
+        try:
+            yield counts
+        except StopRequested:
+            raise
+        except Exception as error:
+            self.fail(logs[0].file_date if logs else None, statement, error)
+        for log in logs:
+            log.event("END", statement, message, *counts.get(log.file_date, ()))
+
+    def fail(self, date: dt.date | None, statement: str, error: Exception | str) -> None:
+        """Log ERROR and FAILED, unless this task has done so for the same error, and stop the load."""
+        log = self.logs[date if date is not None else next(iter(self.logs))] if self.logs else None
+        if log is None or isinstance(error, LoadFailed) and error.task == log.task:
+            raise error
+        log.error(statement, error)
+        log.event("FAILED", "LOAD", f"Load failed: {error}")
+        raise LoadFailed(f"{log.task} for {log.file_date}: {error}", log.task) from (error if isinstance(error, Exception) else None)
 
 
-def load_lookup(wh: Warehouse, spec: JA.LookupSpec, run: RunContext, batch: Batch, events: EventBuffer,
-                names: DataFrame | None = None) -> LookupResult:
-    """Add the batch's unseen names to one lookup and merge its control row."""
-    log = TaskLog(events, spec.task_name, batch.file_date)
-    log.event("START", "EXEC pending_batch", "")
-    try:
-        with log.step("SELECT DISTINCT names", "Staging load") as c:
-            if names is None:
-                names = batch_names(batch_scan(wh.staging(), JA.BATCH_COL, batch.file_date))
-            mine = names.where(F.col(LK.LOOKUP) == spec.table)
-            members = wh.lookup(spec.table)
-            new = LK.new_members(mine, members).persist()
-            n_new = new.count()
-            c["affected"] = n_new
-        with log.step("MERGE", "Merge") as c:
-            if n_new:
-                numbered = LK.assign_ids(new, members, n_new)
-                merged = LK.merge_insert_only(members, numbered, run.time_col, run.login_col, spec.table)
-                wh.store.write(lookup_table_name(spec.table), merged.coalesce(1))
-            new.unpersist()
-            c.update(affected=n_new, inserted=n_new)
-        with log.step("MERGE CONTROL", "Control") as c:
-            merge_control(wh, spec.table, run, batch)
-            c["affected"] = 1
-    except LoadFailed as exc:
-        log.event("FAILED", "CATCH", f"Load failed: {exc}")
-        raise
-    log.event("END", "FINISH", "", n_new, n_new, 0)
-    return LookupResult(spec.table, batch.file_date, n_new)
-
-
-def merge_control_rows(wh: Warehouse, targets: list[str], run: RunContext, batch: Batch) -> None:
-    """Publish the control table with one batch row merged in per target."""
-    if not targets:
+# ------------------------------------------------------------------- lookups
+def merge_control(wh: Warehouse, rows: Sequence[tuple[str, Batch]], run: RunContext) -> None:
+    """Publish the control table with a row per target and batch merged in."""
+    if not rows:
         return
-    merged = M.merge_accumulate(wh.control(), _control_row(wh.spark, targets, run, batch), run.time_col, run.login_col)
-    wh.store.write(CONTROL, merged.coalesce(1))
+    found = wh.spark.createDataFrame(
+        [(target, run.source_table, b.file_date, b.rows, b.loaded_at) for target, b in rows],
+        "TARGET_TBL_NAME string, SRC_TBL_NAME string, SRC_FILE_DATE date, SRC_TBL_REC_CNT long, "
+        "SRC_TBL_LOAD_DATETM timestamp_ntz",
+    )
+    merged = M.merge_accumulate(wh.control(), found, run.time_col, run.login_col)
+    wh.store.write(CONTROL, merged.coalesce(1))  # one row per target and date
 
 
-def load_all_lookups(wh: Warehouse, run: RunContext, batch: Batch, events: EventBuffer,
-                     pending: dict | None = None, main_log: TaskLog | None = None,
-                     only_pending: bool = True) -> list[LookupResult]:
-    """Run the seven lookup loads for one date, in order, each only if pending.
+def load_lookups(wh: Warehouse, run: RunContext, due: dict[str, list[Batch]], events: EventBuffer,
+                 main: RunLog | None = None) -> dict[str, int]:
+    """Add unseen names to each lookup from the dates due for it; returns names added per lookup.
 
-    One pass over the batch finds the names of all seven lookups and one more
-    job finds which are new; only lookups that gained members are rewritten.
-    The control rows of the lookups that ran are merged in one write after
-    their data.  A failure stops the remaining loads; the finished ones keep
-    their members and still get their control rows.
+    One pass over the dates finds the names that are new, each with the first date
+    that brings it.  Each lookup is published on its own, in the order of ``due``, and
+    gets its control rows once all are done.  A failure stops the remaining lookups;
+    finished ones stay, with their control rows.
     """
-    if pending is None:
-        pending = pending_map(wh.stats(), wh.control(), [s.table for s in JA.LOOKUPS], run.source_table)
-    due = [s for s in JA.LOOKUPS
-           if not only_pending or any(b.file_date == batch.file_date for b in pending.get(s.table, []))]
-    if not due:
-        return []
-    names = batch_names(batch_scan(wh.staging(), JA.BATCH_COL, batch.file_date))
-    members = {s.table: wh.lookup(s.table) for s in due}
-    stacked = None
-    for s in due:
-        m = members[s.table].select(*LK.MEMBER_COLUMNS)
-        stacked = m if stacked is None else stacked.unionByName(m)
-    new = LK.new_members(names.where(F.col(LK.LOOKUP).isin(*[s.table for s in due])), stacked).persist()
-    results, finished = [], []
+    added, finished = {}, []
+    batches = {b.file_date: b for found in due.values() for b in found}
+    if batches:
+        staging = wh.staging().where(F.col(JA.BATCH_COL).isin(*batches))
+        wanted = F.lit(False)
+        for table, found in due.items():
+            wanted = wanted | ((F.col(LK.LOOKUP) == table) & F.col(JA.BATCH_COL).isin(*[b.file_date for b in found]))
+        names = LK.stack_names(staging, JA.LOOKUPS, keep=[JA.BATCH_COL]).where(wanted)
+        first = names.groupBy(LK.LOOKUP, LK.NAME_KEY).agg(F.min(F.struct(JA.BATCH_COL, "NAME")).alias("_f"))
+        first = first.select(LK.LOOKUP, LK.NAME_KEY, F.col("_f.NAME").alias(LK.TYP_NAME),
+                             F.col(f"_f.{JA.BATCH_COL}").alias(LK.KNOWN_FROM))
+    numbered, counts = None, {}
     try:
-        counts = {r[LK.LOOKUP]: int(r["count"]) for r in new.groupBy(LK.LOOKUP).count().collect()}
-        for spec in due:
-            n_new = counts.get(spec.table, 0)
-            outer = main_log.step(f"RUN {spec.task_name}", f"Lookup load {spec.table}") if main_log else None
-            c_outer = outer.__enter__() if outer else None
-            log = TaskLog(events, spec.task_name, batch.file_date)
-            log.event("START", "EXEC pending_batch", "")
-            try:
-                with log.step("SELECT DISTINCT names", "Staging load") as c:
-                    c["affected"] = n_new
-                with log.step("MERGE", "Merge") as c:
-                    if n_new:
-                        mine = new.where(F.col(LK.LOOKUP) == spec.table)
-                        numbered = LK.assign_ids(mine, members[spec.table], n_new)
-                        merged = LK.merge_insert_only(members[spec.table], numbered, run.time_col, run.login_col,
-                                                      spec.table)
-                        wh.store.write(lookup_table_name(spec.table), merged.coalesce(1))
-                    c.update(affected=n_new, inserted=n_new)
-            except LoadFailed as exc:
-                log.event("FAILED", "CATCH", f"Load failed: {exc}")
-                if outer:
-                    outer.__exit__(type(exc), exc, exc.__traceback__)
-                raise
-            finished.append((spec, log, n_new))
-            results.append(LookupResult(spec.table, batch.file_date, n_new))
-            if outer:
-                c_outer.update(affected=n_new, inserted=n_new)
-                outer.__exit__(None, None, None)
+        for table, found in due.items():
+            log = RunLog(events, JA.LOOKUP_BY_TABLE[table].task_name, [b.file_date for b in found])
+            outer = main.step(f"RUN {JA.LOOKUP_BY_TABLE[table].task_name}", f"Lookup load {table}") if main else _quiet()
+            with outer as outer_counts, log.step("LOAD", "Lookup load") as own:
+                if found and numbered is None:
+                    members = wh.lookups()
+                    new = LK.new_members(first, members).join(first.drop(LK.TYP_NAME), [LK.LOOKUP, LK.NAME_KEY])
+                    numbered = cut_lineage(LK.assign_ids(new, members, [LK.KNOWN_FROM]))
+                    for r in numbered.groupBy(LK.LOOKUP, LK.KNOWN_FROM).count().collect():
+                        counts[r[0], r[1]] = int(r[2])
+                per_date = {b.file_date: counts.get((table, b.file_date), 0) for b in found}
+                added[table] = sum(per_date.values())
+                if added[table]:
+                    mine = numbered.where(F.col(LK.LOOKUP) == table)
+                    wh.store.write(lookup_table_name(table), LK.merge_insert_only(
+                        wh.lookup(table), mine, run.time_col, run.login_col, table))
+                for counted in (own, outer_counts):
+                    counted.update({d: (n, n, 0) for d, n in per_date.items()})
+            finished += [(table, b) for b in found]
     finally:
-        new.unpersist()
-        for _, log, _ in finished:
-            log.event("START", "MERGE CONTROL", "Control")
-        merge_control_rows(wh, [spec.table for spec, _, _ in finished], run, batch)
-        for _, log, n_new in finished:
-            log.event("END", "MERGE CONTROL", "Control", 1)
-            log.event("END", "FINISH", "", n_new, n_new, 0)
-    return results
-
-
-def load_next_lookup(wh: Warehouse, spec: JA.LookupSpec, run: RunContext) -> LookupResult | None:
-    """A lookup load on its own: the oldest date pending for this lookup."""
+        merge_control(wh, finished, run)
+    wh.known_from = None if numbered is None else numbered.select(
+        F.col(LK.LOOKUP).alias("_l"), F.col(LK.NAME_KEY).alias("_n"), LK.KNOWN_FROM)
+    return added
+
+
+@contextmanager
+def _quiet() -> Iterator[dict]:
+    yield {}
+
+
+def due_lookups(wh: Warehouse, run: RunContext, batches: Sequence[Batch], only_pending: bool = True) -> dict[str, list[Batch]]:
+    """Per lookup, in load order, the batches that are to be loaded into it."""
+    tables = [s.table for s in JA.LOOKUPS]
+    if not only_pending:
+        return {t: list(batches) for t in tables}
+    pending = pending_map(wh.stats(), wh.control(), tables, run.source_table)
+    dates = {t: {b.file_date for b in pending[t]} for t in tables}
+    return {t: [b for b in batches if b.file_date in dates[t]] for t in tables}
+
+
+def load_next_lookup(wh: Warehouse, spec: JA.LookupSpec, run: RunContext) -> int | None:
+    """A lookup load on its own: the oldest date pending for this lookup. Returns the names added."""
     pending = pending_map(wh.stats(), wh.control(), [spec.table], run.source_table)[spec.table]
     if not pending:
         return None
+    return logged(wh, lambda events: load_lookups(wh, run, {spec.table: pending[:1]}, events))[spec.table]
+
+
+def logged(wh: Warehouse, load: Callable[[EventBuffer], object]):
+    """Run a load and append its events to the execution log, whatever happens."""
     events = EventBuffer()
     try:
-        return load_lookup(wh, spec, run, pending[0], events)
+        return load(events)
     finally:
-        wh.store.append(LOG, events.frame(wh.spark))
+        if events.rows:
+            wh.store.append(LOG, events.frame(wh.spark))
 
 
 # ---------------------------------------------------------------- main load
 @dataclass
 class LoadResult:
+    """What a load did with one extract date; ``error`` is set if the date failed."""
+
     file_date: dt.date | None
-    prepared: int = 0
     inserted: int = 0
     updated: int = 0
-    lookups: list | None = None
-    events: EventBuffer | None = None
+    error: str | None = None
 
 
-def load_job_applications(wh: Warehouse, run: RunContext, batch_date: dt.date | None = None,
-                          stop_at: str | None = None) -> LoadResult:
-    """Load one batch into JOB_APP.
+def load_batches(wh: Warehouse, run: RunContext, batches: Sequence[Batch], only_pending: bool = True,
+                 keep_created: bool = False, quarantine: bool = False, from_empty: bool = False,
+                 stop_at: str | None = None) -> list[LoadResult]:
+    """Apply extract dates to JOB_APP in the given order, up to the first that fails.
 
-    Without ``batch_date`` the oldest date pending for JOB_APP is loaded (and
-    nothing happens if there is none); with it, that date is reloaded whatever
-    the control table says.  ``stop_at`` names a point at which to stop as if
-    the process died ('lookups', 'merge', 'control'), for restart tests.
+    ``only_pending``: lookups take only the dates pending for them.  ``keep_created``:
+    updates leave the create time and login.  ``quarantine``: keys with a problem go to a
+    table of their own instead of failing their date.  ``from_empty``: JOB_APP starts
+    without rows.  ``stop_at`` names a point at which
+    to stop as if the process died ('lookups', 'merge', 'control').
     """
-    stats = wh.stats()
-    targets = JA.TARGETS
-    pending = pending_map(stats, wh.control(), targets, run.source_table)
-    if batch_date is None:
-        if not pending[JA.TARGET_TABLE]:
-            return LoadResult(None)
-        batch = pending[JA.TARGET_TABLE][0]
-    else:
-        batch = stats_for(stats, batch_date)
-    events = EventBuffer()
-    log = TaskLog(events, JA.MAIN_TASK, batch.file_date)
-    result = LoadResult(batch.file_date, events=events)
-    scratch = wh.store.scratch(f"prepared-{batch.file_date}")
+    if not batches:
+        return []
 
     def maybe_stop(point: str) -> None:
         if stop_at == point:
             raise StopRequested(point)
 
-    try:
-        log.event("START", "EXEC pending_batch", "")
-        log.event("END", "EXEC pending_batch", "", batch.rows)
-        with log.step("SELECT registry", "Source system") as c:
-            ids = system_ids(wh)
-            c["affected"] = 1
-        result.lookups = load_all_lookups(wh, run, batch, events, pending, log)
-        maybe_stop("lookups")
-        with log.step("SELECT ... INTO prepared", "Staging load") as c:
-            members = wh.lookups()
-            prepared = prepare_batch(batch_scan(wh.staging(), JA.BATCH_COL, batch.file_date), members, ids)
-            prepared, result.prepared = stage_batch(prepared, scratch)
-            c["affected"] = result.prepared
-        with log.step("MERGE", "Merge") as c:
-            obs = Observation("merge")
-            merged = M.merge_upsert(wh.job_app(), prepared, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS,
-                                    run.time_col, run.login_col, source_rows=result.prepared)
-            wh.store.write(JOB_APP, M.table_rows(merged.observe(obs, *M.count_metrics())))
-            m = obs.get
-            result.inserted, result.updated = int(m["inserted"]), int(m["updated"])
-            c.update(affected=result.inserted + result.updated, inserted=result.inserted, updated=result.updated)
-        maybe_stop("control")
-        with log.step("MERGE CONTROL", "Control") as c:
-            merge_control(wh, JA.TARGET_TABLE, run, batch)
-            c["affected"] = 1
-        log.event("END", "FINISH", "", result.inserted + result.updated, result.inserted, result.updated)
-    except LoadFailed as exc:
-        log.event("FAILED", "CATCH", f"Load failed: {exc}")
-        raise
-    finally:
-        wh.store.drop_scratch(scratch)
-        if events.rows:
-            wh.store.append(LOG, events.frame(wh.spark))
+    dates = [b.file_date for b in batches]
+    results: dict[dt.date, LoadResult] = {}
+
+    def load(events: EventBuffer) -> None:
+        log = RunLog(events, JA.MAIN_TASK, dates)
+        with log.step("EXEC pending_batch", "Batch check") as counts:
+            counts.update({b.file_date: (b.rows,) for b in batches})
+            latest = cut_lineage(latest_rows(wh.staging(), dates))
+            problems = latest.where(F.col("_problem").isNotNull())
+            found = [] if quarantine else problems.groupBy(JA.BATCH_COL).agg(F.min("_problem")).collect()
+        problem = {r[0]: r[1] for r in found}
+        failed = next((d for d in dates if d in problem), None)
+        good = list(batches if failed is None else batches[: dates.index(failed)])
+        good_dates = [b.file_date for b in good]
+        log.logs = {d: log.logs[d] for d in [*good_dates, failed] if d is not None}
+        events.rows = [r for r in events.rows if r[1] in log.logs]
+        for own in log.logs.values():
+            own.event("START", "LOAD", "Whole load")
+        try:
+            load_lookups(wh, run, due_lookups(wh, run, [b for b in batches if b.file_date in log.logs], only_pending), events, log)
+            maybe_stop("lookups")
+            if good:
+                with log.step("SELECT ... INTO prepared", "Staging preparation", good_dates) as counts:
+                    if quarantine:
+                        set_aside(wh, problems, good_dates)
+                        latest = latest.where(F.col("_problem").isNull())
+                    rows = latest.where(F.col(JA.BATCH_COL).isin(*good_dates))
+                    typed = cut_lineage(typed_rows(rows, wh.dated_lookups(), system_ids(wh), ["_key", JA.BATCH_COL]))
+                    counts.update({r[0]: (r[1],) for r in typed.groupBy(JA.BATCH_COL).count().collect()})
+                maybe_stop("merge")
+                with log.step("MERGE", "Merge", good_dates) as counts:
+                    target = wh.job_app().limit(0) if from_empty else wh.job_app()
+                    results.update(merge_into_job_app(wh, run, target, typed, good_dates, keep_created))
+                    counts.update({d: (r.inserted + r.updated, r.inserted, r.updated) for d, r in results.items()})
+                maybe_stop("control")
+                with log.step("MERGE CONTROL", "Control", good_dates) as counts:
+                    merge_control(wh, [(JA.TARGET_TABLE, b) for b in good], run)
+                    counts.update({d: (1,) for d in good_dates})
+        except StopRequested:
+            raise
+        except Exception as error:
+            log.fail(None, "LOAD", error)
+        for d, r in results.items():
+            log.logs[d].event("END", "LOAD", "Whole load", r.inserted + r.updated, r.inserted, r.updated)
+        if failed is not None:
+            results[failed] = LoadResult(failed, error=problem[failed])
+            log.logs[failed].event("START", "SELECT ... INTO prepared", "Staging preparation")
+            log.logs[failed].error("SELECT ... INTO prepared", problem[failed])
+            log.logs[failed].event("FAILED", "LOAD", f"Load failed: {problem[failed]}")
+
+    logged(wh, load)
+    return list(results.values())
+
+
+def merge_into_job_app(wh: Warehouse, run: RunContext, target: DataFrame, typed: DataFrame, dates: Sequence[dt.date],
+                       keep_created: bool = False) -> dict[dt.date, LoadResult]:
+    """Merge typed rows of all dates into JOB_APP at once; returns what each date inserted and updated."""
+    source = M.replayed(typed, "_key", JA.BATCH_COL, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS)
+    differs = M.payload_print(JA.PAYLOAD_SPECS, "t.") != F.col("s._first")
+    merged = M.merge_upsert(target, source, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS, run.time_col, run.login_col, keep_created,
+                            change=F.col("s._again") | differs, differs=differs, known=F.col("t._tp").isNotNull())
+    first, later = F.col("_batch__first_date"), F.col("_batch__dates")
+    known, changed = F.col("_batch_known"), F.col("_batch_differs")
+    seen = Observation("merge")
+    merged = merged.observe(seen, F.count(F.lit(1)).alias("rows"), *[count for d in dates for count in (
+        F.count_if(~known & (first == d)).alias(f"inserted {d}"),
+        F.count_if((known & changed & (first == d)) | F.array_contains(later, d)).alias(f"updated {d}"))])
+    wh.store.write(JOB_APP, M.table_rows(merged))
+    return {d: LoadResult(d, int(seen.get[f"inserted {d}"]), int(seen.get[f"updated {d}"])) for d in dates}
+
+
+def set_aside(wh: Warehouse, problems: DataFrame, dates: Sequence[dt.date]) -> None:
+    """Publish the quarantine table with all raw rows of the keys that have a problem on the given dates.
+
+    Rows that an earlier run set aside for these dates are replaced, so none is there twice.
+    """
+    bad = problems.where(F.col("_key").isNotNull()).select(JA.BATCH_COL, "_key", F.col("_problem").alias("REASON"))
+    rows = wh.staging().where(F.col(JA.BATCH_COL).isin(*dates)).withColumn("_key", merge_key())
+    kept = wh.store.read(QUARANTINE).where(~F.col(JA.BATCH_COL).isin(*dates))
+    wh.store.write(QUARANTINE, kept.unionByName(rows.join(bad, [JA.BATCH_COL, "_key"]).select(*QUARANTINE_SCHEMA.names)))
+
+
+def load_job_applications(wh: Warehouse, run: RunContext, batch_date: dt.date | None = None,
+                          stop_at: str | None = None) -> LoadResult:
+    """Load one batch into JOB_APP; raises ``LoadFailed`` if it breaks a rule.
+
+    Without ``batch_date`` the oldest date pending for JOB_APP is loaded (and
+    nothing happens if there is none); with it, that date is reloaded, lookups
+    included, whatever the control table says.
+    """
+    if batch_date is None:
+        batches = pending_map(wh.stats(), wh.control(), [JA.TARGET_TABLE], run.source_table)[JA.TARGET_TABLE][:1]
+    else:
+        batches = [stats_for(wh.stats(), batch_date)]
+    if not batches:
+        return LoadResult(None)
+    result = load_batches(wh, run, batches, only_pending=batch_date is None, stop_at=stop_at)[0]
+    if result.error:
+        raise LoadFailed(result.error, JA.MAIN_TASK)
     return result
 
 
-def catch_up(wh: Warehouse, run: RunContext, max_passes: int = 1000) -> list[LoadResult]:
-    """Load pending JOB_APP batches oldest first until none is left or one fails."""
-    done = []
-    for _ in range(max_passes):
-        try:
-            r = load_job_applications(wh, run)
-        except LoadFailed:
-            break
-        if r.file_date is None:
-            break
-        done.append(r)
-    return done
+def catch_up(wh: Warehouse, run: RunContext, before: dt.datetime | None = None, **options) -> list[LoadResult]:
+    """Load every pending JOB_APP batch, oldest first, until none is left or one fails.
+
+    With ``before``, dates that hold rows loaded then or later wait.  ``options`` are
+    those of ``load_batches``.
+    """
+    pending = pending_map(wh.stats(), wh.control(), [JA.TARGET_TABLE], run.source_table)[JA.TARGET_TABLE]
+    return load_batches(wh, run, [b for b in pending if before is None or b.loaded_at < before], **options)
 
 
 def restart_after_stop(wh: Warehouse, run: RunContext, stop_at: str) -> LoadResult:
@@ -394,71 +469,8 @@ def restart_after_stop(wh: Warehouse, run: RunContext, stop_at: str) -> LoadResu
     return load_job_applications(wh, run)
 
 
-# ------------------------------------------------------------ rebuild in one pass
-def rebuild_job_app(wh: Warehouse, run: RunContext, ids: tuple | None = None) -> tuple[DataFrame, DataFrame]:
-    """JOB_APP and its lookups as replaying every batch from empty would leave them.
-
-    Instead of one merge per batch, the replay is computed in one pass: batches
-    are valid up to the first one that would fail; lookups gain each new name at
-    the first batch that carries it, numbered in (batch, name) order, exactly as
-    batch-by-batch loads number them; per key, the stored row is the start of
-    the last run of rows that compare equal under the change rules, which is
-    what successive change-detecting merges keep.  Each key holds at most one
-    row per batch, so the per-key window is bounded by the number of batches.
-    Returns ``(job_app, lookups)``.
-    """
-    from pyspark.sql import Window
-
-    spark = wh.spark
-    staging = wh.staging()
-    if ids is None:
-        ids = system_ids(wh)
-    # First failing batch: a strict violation or a key with conflicting rows.
-    keyed = staging.withColumn("_key", app_key())
-    bad_dates = with_violation(staging, JA.STRICT_SPECS).where(F.col("_bad").isNotNull()).select(JA.BATCH_COL)
-    latest = M.latest_per_key(
-        keyed.withColumn("_dk", F.concat_ws("|", F.col(JA.BATCH_COL).cast("string"), F.col("_key"))),
-        F.col("_dk"), JA.LOADED_COL, JA.STAGING_COLUMNS + ["_key"], key_name="_dk",
-    )
-    conflict_dates = latest.where(F.col("_conflict") & F.col("_key").isNotNull()).select(JA.BATCH_COL)
-    first_bad = bad_dates.unionByName(conflict_dates).agg(F.min(JA.BATCH_COL).alias("d")).collect()[0]["d"]
-    applied = latest.where(F.col("_key").isNotNull())
-    if first_bad is not None:
-        applied = applied.where(F.col(JA.BATCH_COL) < F.lit(first_bad))
-        # The failing batch still runs its lookup loads before its merge fails.
-        staging_ok = staging.where(F.col(JA.BATCH_COL) <= F.lit(first_bad))
-    else:
-        staging_ok = staging
-    # Lookups: new names numbered by first batch, then name.
-    members = wh.lookups()
-    names = LK.stack_names(staging_ok, JA.LOOKUPS, keep=[JA.BATCH_COL]).groupBy(LK.LOOKUP, LK.NAME_KEY, JA.BATCH_COL) \
-        .agg(F.min("NAME").alias(LK.TYP_NAME))
-    first = names.groupBy(LK.LOOKUP, LK.NAME_KEY).agg(F.min(F.struct(JA.BATCH_COL, LK.TYP_NAME)).alias("_f")) \
-        .select(LK.LOOKUP, LK.NAME_KEY, F.col(f"_f.{JA.BATCH_COL}").alias("_d"), F.col(f"_f.{LK.TYP_NAME}").alias(LK.TYP_NAME))
-    new = LK.new_members(first, members).join(first.select(LK.LOOKUP, LK.NAME_KEY, "_d"), [LK.LOOKUP, LK.NAME_KEY])
-    w = Window.partitionBy(LK.LOOKUP).orderBy("_d", LK.NAME_KEY)
-    base = LK.max_ids(members)
-    numbered = new.withColumn("_rank", F.row_number().over(w)).join(F.broadcast(base), LK.LOOKUP, "left") \
-        .withColumn(LK.TYP_ID, (F.coalesce("_max_id", F.lit(0)) + F.col("_rank")).cast("int"))
-    lookups_after = cut_lineage(LK.merge_insert_only(members, numbered, run.time_col, run.login_col))
-    # Typed rows per key and batch, then the last change run per key.
-    enriched = LK.lookup_enrich(applied, JA.LOOKUPS, lookups_after)
-    typed = conform(enriched, JA.COLUMN_SPECS, {"src_sys_id": ids[0], "sub_src_sys_id": ids[1]},
-                    keep=["_key", JA.BATCH_COL])
-    order = Window.partitionBy("_key").orderBy(JA.BATCH_COL)
-    prev = typed.select("_key", JA.BATCH_COL, *[F.lag(c).over(order).alias(f"_p_{c}") for c in JA.PAYLOAD_COLUMNS],
-                        *[F.col(c) for c in JA.TYPED_COLUMNS])
-    is_start = F.lit(False)
-    for spec in JA.PAYLOAD_SPECS:
-        is_start = is_start | M.differs(F.col(f"_p_{spec.target}"), F.col(spec.target), spec.kind)
-    first_row = F.row_number().over(order) == 1
-    starts = prev.withColumn("_start", first_row | is_start).withColumn("_first_id", F.first("JOB_APP_ID").over(order))
-    pick = starts.where("_start").groupBy("_key").agg(
-        F.max(F.struct(F.col(JA.BATCH_COL), F.struct(*[F.col(c) for c in JA.TYPED_COLUMNS]).alias("r"),
-                       F.col("_first_id"))).alias("_m"))
-    out = pick.select(
-        F.col("_m._first_id").alias("JOB_APP_ID"),
-        *[F.col(f"_m.r.{c}").alias(c) for c in JA.TYPED_COLUMNS if c != "JOB_APP_ID"],
-        *[v.alias(n) for n, v in M.audit_values(run.time_col, run.login_col).items()],
-    ).select(*JA.TARGET_COLUMNS)
-    return out, lookups_after
+def rebuild_job_app(wh: Warehouse, run: RunContext) -> list[LoadResult]:
+    """Publish JOB_APP, and its lookups, as replaying every batch from an empty table leaves them."""
+    rows = wh.stats().orderBy("SRC_FILE_DATE").collect()
+    batches = [Batch(r["SRC_FILE_DATE"], int(r["SRC_TBL_REC_CNT"]), r["SRC_TBL_LOAD_DATETM"]) for r in rows]
+    return load_batches(wh, run, batches, only_pending=False, from_empty=True)

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.cleanse import clean, fold, row_fingerprint
 from keelson.operators import lookups as LK
 from keelson.operators import merge as M
-from keelson.operators.conform import ColumnSpec, conform, strict_violations, with_violation
+from keelson.operators.conform import ColumnSpec, conform, strict_violations
 from keelson.plans import job_applications as JA
 from keelson.plans.incremental import pending_dates
-from keelson.plans.pipeline import app_key
+from keelson.plans.pipeline import STRICT_PROBLEM, app_key, latest_rows, merge_key
 from keelson.sources.tables import batch_scan
 
 ROW_ID = [JA.BATCH_COL, JA.LOADED_COL, JA.RAW_KEY]
@@ -31,6 +31,11 @@ def cleansed(staging: DataFrame, specs, batch_date: dt.date | None = None) -> Da
     return conform(df, specs, keep=ROW_ID)
 
 
+def next_cleansed(staging: DataFrame, specs, batch_date: dt.date | None) -> DataFrame:
+    """``cleansed`` for the next batch; no rows if none is pending."""
+    return cleansed(staging, specs, batch_date) if batch_date else cleansed(staging.limit(0), specs)
+
+
 def validation_report(staging: DataFrame) -> DataFrame:
     """Every non-blank staging value that breaks its strict rule."""
     return strict_violations(staging, JA.STRICT_SPECS, ROW_ID)
@@ -48,14 +53,14 @@ def batch_profile(staging: DataFrame) -> DataFrame:
     """Per extract date: rows, distinct keys, NULL keys, exact repeats, load span.
 
     Distinct rows are found by a partial aggregation on a fingerprint of all
-    39 columns, so the shuffle carries a hash per row instead of the row; the
+    39 columns and the exact load time, so the shuffle carries a hash per row; the
     per-date figures are then aggregated from those distinct rows.
     """
     distinct_rows = (
         staging.select(JA.BATCH_COL, row_fingerprint(JA.STAGING_COLUMNS).alias("_fp"), app_key().alias("_key"),
                        JA.LOADED_COL)
-        .groupBy(JA.BATCH_COL, "_fp")
-        .agg(F.count(F.lit(1)).alias("_m"), F.first("_key").alias("_key"), F.first(JA.LOADED_COL).alias(JA.LOADED_COL))
+        .groupBy(JA.BATCH_COL, "_fp", JA.LOADED_COL)
+        .agg(F.count(F.lit(1)).alias("_m"), F.first("_key").alias("_key"))
     )
     per_date = distinct_rows.groupBy(JA.BATCH_COL).agg(
         F.sum("_m").alias("ROW_COUNT"),
@@ -157,69 +162,111 @@ def top_sub_sources(staging: DataFrame, k: int = 10) -> DataFrame:
         .select(JA.BATCH_COL, F.col("RANK").cast("int"), "NAME_KEY", F.col("ROW_COUNT").cast("long"))
 
 
+def comparable_rows(staging: DataFrame, key: Column | None = None) -> DataFrame:
+    """Per extract date and key: the typed payload with names instead of lookup IDs, and ``_problem``.
+
+    Rows are reduced as the load reduces them; NULL keys are kept as one group per date.
+    """
+    lookups = [s for s in JA.PAYLOAD_SPECS if s.rule == "lookup"]
+    names = {f"_n_{s.target}": fold(clean(s.source)) for s in lookups}
+    typed = conform(latest_rows(staging, key=key).withColumns(names), [s for s in JA.PAYLOAD_SPECS if s.rule != "lookup"],
+                    keep=["_key", JA.BATCH_COL, "_problem", *names], enforce=False)
+    return typed.withColumnsRenamed({f"_n_{s.target}": s.target for s in lookups})
+
+
+NAMED_PAYLOAD = [ColumnSpec(s.target, s.source, "bounded", 510) if s.rule == "lookup" else s for s in JA.PAYLOAD_SPECS]
+
+
 def batch_to_batch_diff(staging: DataFrame) -> DataFrame:
     """Keys new, changed, unchanged or dropped between consecutive extract dates.
 
-    Each date is reduced as the load reduces it, typed without failing (a date
-    with a strict violation or a key conflict is reported as 'invalid'), and
-    joined to the previous date on the key.  Lookup names compare as folded text.
+    One window per key over its dates, of which there is one row each, shows the date
+    before and after; nothing is joined but the short list of dates.  A date with a value
+    that breaks a strict rule has the status 'invalid' instead.
     """
-    keyed = staging.withColumn("_key", app_key())
-    dk = F.concat_ws("|", F.col(JA.BATCH_COL).cast("string"), F.col("_key"))
-    latest = M.latest_per_key(keyed.withColumn("_dk", dk), F.col("_dk"), JA.LOADED_COL,
-                              JA.STAGING_COLUMNS + ["_key"], key_name="_dk")
-    invalid_by_strict = with_violation(staging, JA.STRICT_SPECS).where(F.col("_bad").isNotNull()) \
-        .select(JA.BATCH_COL).distinct()
-    invalid_by_conflict = latest.where(F.col("_conflict") & F.col("_key").isNotNull()).select(JA.BATCH_COL).distinct()
-    invalid = invalid_by_strict.unionByName(invalid_by_conflict).distinct().withColumn("_invalid", F.lit(True))
-    specs = [s for s in JA.PAYLOAD_SPECS if s.rule != "lookup"]
-    lookups = [s for s in JA.PAYLOAD_SPECS if s.rule == "lookup"]
-    rows = latest.where(F.col("_key").isNotNull())
-    names = rows.select("_key", JA.BATCH_COL, *JA.STAGING_TEXT_COLUMNS,
-                        *[F.upper(F.coalesce(clean(s.source), F.lit(""))).alias(f"_n_{s.target}") for s in lookups])
-    typed = conform(names, specs, keep=["_key", JA.BATCH_COL] + [f"_n_{s.target}" for s in lookups], enforce=False)
-    typed = typed.select("_key", JA.BATCH_COL, *[s.target for s in specs],
-                         *[F.col(f"_n_{s.target}").alias(s.target) for s in lookups])
-    dates = staging.select(JA.BATCH_COL).distinct()
-    w = Window.orderBy(JA.BATCH_COL)
-    pairs = dates.withColumn("_prev", F.lag(JA.BATCH_COL).over(w)).where(F.col("_prev").isNotNull())
-    cur = typed.alias("s")
-    prev = typed.alias("t")
-    cmp_specs = specs + [ColumnSpec(s.target, s.source, "bounded", 510) for s in lookups]
-    paired_cur = cur.join(F.broadcast(pairs).alias("p"), F.col("s." + JA.BATCH_COL) == F.col("p." + JA.BATCH_COL))
-    j = paired_cur.join(
-        prev,
-        (F.col("t._key") == F.col("s._key")) & (F.col("t." + JA.BATCH_COL) == F.col("p._prev")),
-        "left",
-    )
-    chg = M.changed(cmp_specs)
-    status_cur = F.when(F.col("t._key").isNull(), "new").when(chg, "changed").otherwise("unchanged")
-    classified = j.select(F.col("p." + JA.BATCH_COL).alias(JA.BATCH_COL), status_cur.alias("STATUS"))
-    nxt = pairs.select(F.col("_prev").alias("_pd"), F.col(JA.BATCH_COL).alias("_d"))
-    dropped = (
-        prev.join(F.broadcast(nxt), F.col("t." + JA.BATCH_COL) == F.col("_pd"))
-        .join(cur, (F.col("s._key") == F.col("t._key")) & (F.col("s." + JA.BATCH_COL) == F.col("_d")), "left_anti")
-        .select(F.col("_d").alias(JA.BATCH_COL), F.lit("dropped").alias("STATUS"))
-    )
-    counts = classified.unionByName(dropped).groupBy(JA.BATCH_COL, "STATUS").agg(F.count(F.lit(1)).cast("long").alias("KEYS"))
-    later = pairs.select(JA.BATCH_COL).join(invalid, JA.BATCH_COL, "left")
-    valid_counts = counts.join(later.where(F.col("_invalid").isNull()).select(JA.BATCH_COL), JA.BATCH_COL)
-    invalid_rows = later.where(F.col("_invalid")).select(JA.BATCH_COL, F.lit("invalid").alias("STATUS"),
-                                                          F.lit(None).cast("long").alias("KEYS"))
-    return valid_counts.unionByName(invalid_rows)
+    rows = comparable_rows(staging, app_key()).withColumn("_print", M.payload_print(NAMED_PAYLOAD))
+    rows = rows.select("_key", JA.BATCH_COL, "_print", F.col("_problem").startswith(STRICT_PROBLEM).alias("_bad"))
+    dates = rows.groupBy(JA.BATCH_COL).agg(F.max(F.coalesce("_bad", F.lit(False))).alias("_invalid"))
+    in_order = Window.orderBy(JA.BATCH_COL)
+    dates = dates.select(JA.BATCH_COL, "_invalid", F.lag(JA.BATCH_COL).over(in_order).alias("_prev"),
+                         F.lead(JA.BATCH_COL).over(in_order).alias("_next"))
+    of_key = Window.partitionBy("_key").orderBy(JA.BATCH_COL)
+    seen = rows.where(F.col("_key").isNotNull()).select(
+        JA.BATCH_COL, "_print", F.lag(JA.BATCH_COL).over(of_key).alias("_before"), F.lag("_print").over(of_key).alias("_old"),
+        F.lead(JA.BATCH_COL).over(of_key).alias("_after")).join(dates.drop("_invalid"), JA.BATCH_COL)
+    known = F.coalesce(F.col("_before") == F.col("_prev"), F.lit(False))
+    status = F.when(~known, "new").when(F.col("_old") != F.col("_print"), "changed").otherwise("unchanged")
+    gone = F.col("_next").isNotNull() & ~F.coalesce(F.col("_after") == F.col("_next"), F.lit(False))
+    found = F.array(F.struct(F.when(F.col("_prev").isNotNull(), F.col(JA.BATCH_COL)).alias("d"), status.alias("STATUS")),
+                    F.struct(F.when(gone, F.col("_next")).alias("d"), F.lit("dropped").alias("STATUS")))
+    counts = seen.select(F.inline(found)).where("d is not null").groupBy("d", "STATUS").agg(F.count(F.lit(1)).alias("KEYS"))
+    valid = counts.join(dates.where(~F.col("_invalid")), F.col("d") == F.col(JA.BATCH_COL)).select(JA.BATCH_COL, "STATUS", "KEYS")
+    invalid = dates.where(F.col("_invalid") & F.col("_prev").isNotNull())
+    return valid.unionByName(invalid.select(JA.BATCH_COL, F.lit("invalid").alias("STATUS"), F.lit(None).cast("long").alias("KEYS")))
+
+
+def application_history(staging: DataFrame) -> DataFrame:
+    """Every version of every application: its payload and the extract dates between which it was valid.
+
+    A row that differs from the version before it, by the rule of change detection, closes
+    that version and opens the next.  A date on which a key has a problem is skipped for
+    that key; applications missing from later extracts stay open.
+    """
+    rows = comparable_rows(staging).where(F.col("_key").isNotNull() & F.col("_problem").isNull())
+    rows = rows.withColumn("_print", M.payload_print(NAMED_PAYLOAD))
+    of_key = Window.partitionBy("_key").orderBy(JA.BATCH_COL)
+    before = F.lag("_print").over(of_key)
+    opened = rows.withColumn("_opens", before.isNull() | (before != F.col("_print"))).where("_opens")
+    named = {s.id_column: f"{s.table}_NAME" for s in JA.LOOKUPS}
+    return opened.select(F.col("_key").alias("APP_KEY"), F.col(JA.BATCH_COL).alias("VALID_FROM"),
+                         F.lead(JA.BATCH_COL).over(of_key).alias("VALID_TO"),
+                         *[F.col(c).alias(named.get(c, c)) for c in JA.PAYLOAD_COLUMNS])
+
+
+def agreement_with_extract(staging: DataFrame, job_app: DataFrame, control: DataFrame, members: DataFrame, ids: tuple) -> DataFrame:
+    """Per payload column: loaded applications found in the application table, and those whose value differs.
+
+    What an application should hold is its latest row among those that were in staging when
+    their date was last loaded.  The row for the key column counts applications that are missing.
+    """
+    loaded = control.where((fold(F.col("TARGET_TBL_NAME")) == JA.TARGET_TABLE) & (fold(F.col("SRC_TBL_NAME")) == JA.SOURCE_TABLE.upper()))
+    loaded = loaded.groupBy(F.col("SRC_FILE_DATE").alias(JA.BATCH_COL)).agg(F.max("SRC_TBL_LOAD_DATETM").alias("_until"))
+    rows = staging.join(loaded, JA.BATCH_COL).where(F.col(JA.LOADED_COL) <= F.col("_until")).withColumn("_key", merge_key())
+    order = F.struct(JA.BATCH_COL, JA.LOADED_COL)
+    print_ = row_fingerprint(JA.STAGING_TEXT_COLUMNS)
+    newest = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.max(F.struct(order.alias("o"), print_.alias("p"), F.struct(*JA.STAGING_COLUMNS).alias("r"))).alias("_hi"))
+    ties = rows.join(newest.select("_key", "_hi.o", "_hi.p"), "_key").where((order == F.col("o")) & (print_ != F.col("p")))
+    expected = newest.join(ties.select("_key"), "_key", "left_anti").select("_key", "_hi.r.*")
+    strict = [s for s in JA.PAYLOAD_SPECS if s.strict]
+    given = expected.withColumns({f"_g_{s.target}": clean(s.source).isNotNull() for s in strict})
+    typed = conform(LK.lookup_enrich(given, JA.LOOKUPS, members), JA.COLUMN_SPECS,
+                    {"src_sys_id": ids[0], "sub_src_sys_id": ids[1]}, keep=[f"_g_{s.target}" for s in strict], enforce=False)
+    pairs = M.match_on_key(job_app, typed, JA.KEY_COLUMNS, "right")
+
+    def wrong(s: ColumnSpec) -> Column:
+        broken = F.col(f"s._g_{s.target}") & F.col(f"s.{s.target}").isNull() if s.strict else F.lit(False)
+        return M.differs(F.col(f"t.{s.target}"), F.col(f"s.{s.target}"), s.kind) | broken
+
+    per_key = pairs.groupBy(*[F.col(f"s.{c}") for c in (M.MATCH_KEY, *JA.KEY_COLUMNS[1:])]).agg(
+        F.max(F.col("t._tp").isNotNull()).alias("_found"), *[F.max(wrong(s)).alias(s.target) for s in JA.PAYLOAD_SPECS])
+    totals = per_key.agg(F.count(F.lit(1)).alias("_all"), F.count_if("_found").alias("_n"),
+                         *[F.count_if(F.col("_found") & F.col(c)).alias(c) for c in JA.PAYLOAD_COLUMNS])
+    lines = [F.struct(F.lit(c).alias("COLUMN_NAME"), F.col("_n").alias("KEYS"), F.col(c).alias("DIFFERENT")) for c in JA.PAYLOAD_COLUMNS]
+    missing = F.struct(F.lit("JOB_APP_ID").alias("COLUMN_NAME"), F.col("_all").alias("KEYS"), (F.col("_all") - F.col("_n")).alias("DIFFERENT"))
+    return totals.select(F.inline(F.array(missing, *lines)))
 
 
 # ------------------------------------------------------------------ control
 def pending_by_target(staging: DataFrame, stats: DataFrame, control: DataFrame) -> DataFrame:
     """Every pending (target, date) with its reason and late-row count."""
     pend = pending_dates(stats, control, JA.TARGETS, JA.SOURCE_TABLE)
-    flat = pend.select("TARGET_TBL_NAME", "SRC_FILE_DATE", "REASON", "RECORDED_LOAD")
-    rows = staging.select(F.col(JA.BATCH_COL).alias("SRC_FILE_DATE"), JA.LOADED_COL)
+    rows = staging.groupBy(F.col(JA.BATCH_COL).alias("SRC_FILE_DATE"), JA.LOADED_COL).agg(F.count(F.lit(1)).alias("_n"))
+    counted = (F.col("REASON") == "new") | F.col("RECORDED_LOAD").isNull() | (F.col(JA.LOADED_COL) > F.col("RECORDED_LOAD"))
     late = (
-        rows.join(F.broadcast(flat), "SRC_FILE_DATE")
+        rows.join(pend.select("TARGET_TBL_NAME", "SRC_FILE_DATE", "REASON", "RECORDED_LOAD"), "SRC_FILE_DATE")
         .groupBy("TARGET_TBL_NAME", "SRC_FILE_DATE")
-        .agg(F.count_if((F.col("REASON") == "new") | F.col("RECORDED_LOAD").isNull()
-                        | (F.col(JA.LOADED_COL) > F.col("RECORDED_LOAD"))).cast("long").alias("LATE_ROWS"))
+        .agg(F.sum(F.when(counted, F.col("_n")).otherwise(0)).cast("long").alias("LATE_ROWS"))
     )
     return pend.join(late, ["TARGET_TBL_NAME", "SRC_FILE_DATE"], "left").select(
         "TARGET_TBL_NAME", "SRC_FILE_DATE", "REASON", F.col("SRC_TBL_REC_CNT").cast("long"),
@@ -362,7 +409,7 @@ def unresolved_names(staging: DataFrame, members: DataFrame) -> DataFrame:
     names = staging.select(JA.BATCH_COL, F.inline(packed)).groupBy(LK.LOOKUP, "NAME_KEY").agg(
         F.count(F.lit(1)).cast("long").alias("ROW_COUNT"), F.count_distinct(JA.BATCH_COL).cast("long").alias("DATES"))
     existing = LK.keyed_members(members).where(F.col("NAME_KEY").isNotNull()).select(F.col("_lt").alias(LK.LOOKUP), "NAME_KEY")
-    return names.join(F.broadcast(existing.distinct()), [LK.LOOKUP, "NAME_KEY"], "left_anti")
+    return names.join(existing.distinct(), [LK.LOOKUP, "NAME_KEY"], "left_anti")
 
 
 def orphan_ids(job_app: DataFrame, members: DataFrame) -> DataFrame:
@@ -372,7 +419,7 @@ def orphan_ids(job_app: DataFrame, members: DataFrame) -> DataFrame:
     ids = job_app.select(F.inline(packed)).where(F.col(LK.TYP_ID).isNotNull()) \
         .groupBy("ID_COLUMN", LK.LOOKUP, LK.TYP_ID).agg(F.count(F.lit(1)).cast("long").alias("ROW_COUNT"))
     existing = LK.keyed_members(members).select(F.col("_lt").alias(LK.LOOKUP), LK.TYP_ID).distinct()
-    return ids.join(F.broadcast(existing), [LK.LOOKUP, LK.TYP_ID], "left_anti") \
+    return ids.join(existing, [LK.LOOKUP, LK.TYP_ID], "left_anti") \
         .select("ID_COLUMN", LK.LOOKUP, LK.TYP_ID, "ROW_COUNT")
 
 
@@ -389,7 +436,7 @@ def offer_status_summary(job_app: DataFrame, members: DataFrame) -> DataFrame:
         F.sum("JOB_OFFR_BASE_AMT_LOCAL").cast("decimal(38,4)").alias("BASE_PAY_TOTAL"),
     )
     names = _member_names(members, "JOB_OFFR_STAT_TYP", "OFFER_STATUS")
-    return per.join(F.broadcast(names), per["JOB_OFFR_STAT_TYP_ID"] == names[LK.TYP_ID], "left").select(
+    return per.join(names, per["JOB_OFFR_STAT_TYP_ID"] == names[LK.TYP_ID], "left").select(
         "JOB_OFFR_STAT_TYP_ID", "OFFER_STATUS", "APPLICATIONS", "BASE_PAY_TOTAL")
 
 
@@ -424,8 +471,8 @@ def source_channel_conversion(job_app: DataFrame, members: DataFrame) -> DataFra
     per = job_app.groupBy("JOB_APP_SRC_REF_TYP_ID", "JOB_APP_SRC_REFRL_TYP_ID").agg(
         F.count(F.lit(1)).alias("A"), F.count_if(F.col("JOB_OFFR_SENT_DATE").isNotNull()).alias("O"),
         F.count_if(F.col("JOB_OFFR_ACCPT_DATE").isNotNull()).alias("C"))
-    j = per.join(F.broadcast(src), per["JOB_APP_SRC_REF_TYP_ID"] == src[LK.TYP_ID], "left").drop(LK.TYP_ID) \
-        .join(F.broadcast(ref), per["JOB_APP_SRC_REFRL_TYP_ID"] == ref[LK.TYP_ID], "left").drop(LK.TYP_ID)
+    j = per.join(src, per["JOB_APP_SRC_REF_TYP_ID"] == src[LK.TYP_ID], "left").drop(LK.TYP_ID) \
+        .join(ref, per["JOB_APP_SRC_REFRL_TYP_ID"] == ref[LK.TYP_ID], "left").drop(LK.TYP_ID)
     out = j.groupBy("SOURCE_TYPE", "REFERRAL_TYPE").agg(
         F.sum("A").cast("long").alias("APPLICATIONS"), F.sum("O").cast("long").alias("OFFERS"),
         F.sum("C").cast("long").alias("ACCEPTED"))
@@ -461,7 +508,7 @@ def stale_open_applications(job_app: DataFrame, members: DataFrame, ref_date: dt
         .select(F.col(LK.TYP_ID).alias("_sid")).distinct()
     idle = F.datediff(F.lit(ref_date), F.col("JOB_APP_UPDATE_DATE"))
     return (
-        job_app.join(F.broadcast(open_ids), job_app["JOB_OFFR_STAT_TYP_ID"] == open_ids["_sid"], "left_semi")
+        job_app.join(open_ids, job_app["JOB_OFFR_STAT_TYP_ID"] == open_ids["_sid"], "left_semi")
         .where(F.col("JOB_APP_UPDATE_DATE").isNotNull() & (idle > days))
         .select(*JA.KEY_COLUMNS, "JOB_REQN_ID", "JOB_APP_UPDATE_DATE", idle.cast("int").alias("DAYS_IDLE"))
     )
@@ -476,7 +523,7 @@ def time_to_offer_quantiles(job_app: DataFrame, members: DataFrame, accuracy: in
     src = _member_names(members, "JOB_APP_SRC_REF_TYP", "SOURCE_TYPE")
     rows = job_app.where(F.col("JOB_APP_CREATE_DATE").isNotNull() & F.col("JOB_OFFR_SENT_DATE").isNotNull()) \
         .select("JOB_APP_SRC_REF_TYP_ID", F.datediff("JOB_OFFR_SENT_DATE", "JOB_APP_CREATE_DATE").alias("DAYS"))
-    j = rows.join(F.broadcast(src), rows["JOB_APP_SRC_REF_TYP_ID"] == src[LK.TYP_ID], "left")
+    j = rows.join(src, rows["JOB_APP_SRC_REF_TYP_ID"] == src[LK.TYP_ID], "left")
     q = F.percentile_approx("DAYS", [0.25, 0.5, 0.75], accuracy)
     return j.groupBy("SOURCE_TYPE").agg(F.count(F.lit(1)).cast("long").alias("OFFERS"), q.alias("_q")).select(
         "SOURCE_TYPE", "OFFERS", F.col("_q")[0].cast("int").alias("P25"), F.col("_q")[1].cast("int").alias("P50"),

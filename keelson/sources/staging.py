@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keelson.plans import job_applications as JA
+from keelson.plans.incremental import batch_stats
 from keelson.sources.tables import TableStore
 
 
@@ -57,9 +58,13 @@ def ingest(delivered: DataFrame, store: TableStore, table: str) -> DataFrame:
     The column check runs before any write; value checks fail the write job, in
     which case no part is committed.  Each delivery is one committed part,
     partitioned by extract date; the table is every committed part, so the
-    same delivery ingested twice holds each row twice.
+    same delivery ingested twice holds each row twice.  Rows are dealt out by date, large
+    dates over several tasks, so that a delivery has few files.  Row count and latest load
+    time per date are recorded beside the table, so that loads need not scan it for them.
     """
-    typed = typed_delivery(delivered)
-    store.write(table, typed, partition_by=[JA.BATCH_COL])
+    typed = typed_delivery(delivered).hint("rebalance", JA.BATCH_COL)
+    part = store.write(table, typed, partition_by=[JA.BATCH_COL])
+    written = delivered.sparkSession.read.schema(JA.STAGING_SCHEMA).parquet(part)
+    store.append(f"{table}_stats", batch_stats(written, JA.BATCH_COL, JA.LOADED_COL))
     stored = store.read_appends(table, JA.STAGING_SCHEMA)
     return stored.select(*JA.STAGING_COLUMNS)

@@ -16,6 +16,7 @@ so a restarted stream resumes where it stopped and never counts a row twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
 from keelson.plans.incremental import RunContext
 from keelson.plans.pipeline import app_key
+from keelson.sources.tables import cut_lineage
+
 
 def extract_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_trigger: int = 1) -> DataFrame:
     """Delivered extract files in ``folder`` (matching ``file_glob``) read as a stream."""
@@ -127,15 +130,12 @@ def lookup_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext, root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         names = P.batch_names(batch).persist()
         try:
-            for spec in JA.LOOKUPS:
-                members = wh.lookup(spec.table)
-                new = LK.new_members(names.where(F.col(LK.LOOKUP) == spec.table), members).persist()
-                n = new.count()
-                if n:
-                    numbered = LK.assign_ids(new, members, n)
-                    merged = LK.merge_insert_only(members, numbered, run.time_col, run.login_col, spec.table)
-                    wh.store.write(P.lookup_table_name(spec.table), merged.coalesce(1))
-                new.unpersist()
+            members = wh.lookups()
+            numbered = cut_lineage(LK.assign_ids(LK.new_members(names, members), members))
+            for table in [r[0] for r in numbered.select(LK.LOOKUP).distinct().collect()]:
+                merged = LK.merge_insert_only(wh.lookup(table), numbered.where(F.col(LK.LOOKUP) == table),
+                                              run.time_col, run.login_col, table)
+                wh.store.write(P.lookup_table_name(table), merged)
         finally:
             names.unpersist()
 
@@ -148,26 +148,30 @@ def lookup_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext, root: str
 
 
 # ---------------------------------------------------------------- job_app
-def job_app_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext, root: str) -> list:
-    """Run the stream to the end, loading each date as soon as it is pending.
+def job_app_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext, root: str, ended: bool = True) -> list[P.LoadResult]:
+    """Run everything available through the stream, loading each date once its rows are complete.
 
     Each micro-batch is first stored as part of the warehouse's staging table
-    (keyed by micro-batch ID), then pending dates are loaded oldest first with
-    the full load.  A date that fails its load stops the stream with the error
-    (``LoadFailed`` wrapped by the streaming query).
-    Returns the loads performed.
+    (keyed by micro-batch ID).  Rows arrive in order of load time, so a date may
+    still grow while it holds the newest load time seen; it waits until a later one
+    arrives or, with ``ended``, nothing more will come.  A date that fails its load stops all later ones; its
+    result carries the error.  Returns what was done per date.
     """
-    done = []
+    done: list[P.LoadResult] = []
+
+    def load(before: dt.datetime | None = None) -> None:
+        if not any(r.error for r in done):
+            done.extend(P.catch_up(wh, run, before))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_part(root, "staging", batch_id))
-        while True:
-            r = P.load_job_applications(wh, run)
-            if r.file_date is None:
-                break
-            done.append(r)
+        newest = wh.staging().agg(F.max(JA.LOADED_COL)).first()[0]
+        if newest is not None:
+            load(newest)
 
     _run(stream, f"{root}/_checkpoints/job_app", handle)
+    if ended:
+        load()
     return done
 
 

@@ -92,3 +92,11 @@ def test_dataframe_level_rules(spark):
     assert [r.n for r in null_defaults(df, {"n": "text"}).collect()] == ["", "x", "y "]
     assert [r.n_KEY for r in fold_keys(df, ["n"]).collect()] == [None, "X", "Y"]
     assert non_blank_filter(df, "a").count() == 1
+
+
+def test_a_line_end_after_a_value_is_not_part_of_it(spark):
+    assert one(spark, ["7\n"], lambda c: C.strict_integer(c, "int").bad) == [True]
+    assert one(spark, ["2019-04-10\n"], lambda c: C.strict_date(c).bad) == [True]
+    assert one(spark, ["1.5\n"], lambda c: C.strict_decimal(c).bad) == [True]
+    assert one(spark, ["$1.5\n"], C.lenient_money) == [None]
+    assert one(spark, ["7\n", "Name (7)\n"], C.employee_id) == [None, None]

@@ -44,10 +44,8 @@ def source(spark):
     return spark.createDataFrame(rows, "ID string, SYS short, SUB short, CAND string, FLAG short, D date")
 
 
-@pytest.mark.parametrize("broadcast_rows", [None, 10])
-def test_upsert_rules(spark, broadcast_rows):
-    merged = M.merge_upsert(target(spark), source(spark), KEYS, PAYLOAD, run_time(), F.lit("me"),
-                            source_rows=broadcast_rows).collect()
+def test_upsert_rules(spark):
+    merged = M.merge_upsert(target(spark), source(spark), KEYS, PAYLOAD, run_time(), F.lit("me")).collect()
     by = {(r.ID, r.SYS, r.CAND): r for r in merged}
     assert len(merged) == 5 + 2  # target rows plus the two inserts (new key, NULL key)
     assert by[("A-1", 1, "cand-1")].MergeAction is None
@@ -59,6 +57,13 @@ def test_upsert_rules(spark, broadcast_rows):
     assert by[("A-1", 2, "other system")].MergeAction is None
 
 
+def test_update_can_keep_the_create_values(spark):
+    merged = M.merge_upsert(target(spark), source(spark), KEYS, PAYLOAD, run_time(), F.lit("me"), keep_created=True).collect()
+    by = {(r.ID, r.CAND): r for r in merged}
+    assert by["A-2", "x"].ETL_CREATE_EMP_LOGIN_NAME == "old" and by["A-2", "x"].ETL_UPDATE_EMP_LOGIN_NAME == "me"
+    assert by["A-9", "new"].ETL_CREATE_EMP_LOGIN_NAME == "me"
+
+
 def test_strict_detection_counts_case_and_nulls(spark):
     loose = {r.ID: r.CHANGED for r in M.detect_changes(target(spark), source(spark), KEYS, PAYLOAD).collect()}
     strict = {r.ID: r.CHANGED for r in M.detect_changes(target(spark), source(spark), KEYS, PAYLOAD,

@@ -65,7 +65,7 @@ def test_lookup_ids_stable_and_above_previous_max(spark, sf0001):
     maxima = Counter()
     for (t, i) in before:
         maxima[t] = max(maxima[t], i)
-    P.catch_up(wh, RUN, max_passes=1)
+    P.load_job_applications(wh, RUN)
     after = wh.lookups().collect()
     for r in after:
         key = (r.LOOKUP_TBL_NAME, r.TYP_ID)

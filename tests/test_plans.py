@@ -37,13 +37,8 @@ def test_report_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<JOB_OFFR_SAL_CURRN_CODE:string,JOB_OFFR_BASE_AMT_LOCAL:decimal(19,4)>" in p
 
 
-def test_broadcast_hint_only_within_the_size_limit(spark, sf001):
+def test_size_of_a_lookup_decides_how_it_is_joined(spark, sf001):
     staging = spark.read.parquet(f"{sf001}/job_app_extract.parquet")
     members = spark.read.parquet(f"{sf001}/lookup_member.parquet")
-
-    def hinted(limit: int) -> int:
-        df = LK.lookup_enrich(staging, JA.LOOKUPS, members, broadcast_limit=limit)
-        return df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast")
-
-    assert hinted(LK.BROADCAST_MEMBER_LIMIT) == len(JA.LOOKUPS)
-    assert hinted(0) == 0
+    df = LK.lookup_enrich(staging, JA.LOOKUPS, members)
+    assert "strategy=broadcast" not in df._jdf.queryExecution().optimizedPlan().toString()

@@ -5,57 +5,24 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
 from keelson.plans.incremental import RunContext
 from keelson.sources.tables import work_folder
 
-RUN = RunContext(dt.datetime(2025, 1, 1), "tester", JA.SOURCE_TABLE)
-DAYS = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
-
+from .made_up import DAYS, made_up_tables
 
-def made_up_tables(spark, sf0001, folder):
-    """Three batches of invented rows built from one delivered row as a template."""
-    template = spark.read.parquet(f"{sf0001}/job_app_extract.parquet").where(F.col("OfferBase").isNotNull()).limit(1)
-    t = template.collect()[0].asDict()
-    t.update(OfferOptions="5", SrcAvenueValue="1", CreatedDateTime="2024-01-02", OfferBonus=None, OfferSigningBonus=None)
-
-    def row(key, day, **changes):
-        r = dict(t, ApplicationID=key, SourceExtractedDate=day,
-                 LoadedAt=dt.datetime.combine(day, dt.time(6, 0)), **changes)
-        return tuple(r[c] for c in JA.STAGING_COLUMNS)
-
-    rows = [
-        row("APP-A", DAYS[0], OfferBase="100.00"),
-        row(" app-a ", DAYS[1], OfferBase="100.00", CandidateID=t["CandidateID"].lower()),  # case only: no change
-        row("APP-A", DAYS[2], OfferBase="150.00"),                                          # change
-        row("APP-B", DAYS[0], RARSTATUS="Open"),
-        row("APP-B", DAYS[1], RARSTATUS="Brand New Status"),                                # new lookup name
-        row("APP-B", DAYS[2], RARSTATUS="Open"),                                            # back again
-        row("APP-C", DAYS[1]),
-        row("APP-D", DAYS[0], EUWorkEligibility=None),
-        row("APP-D", DAYS[1], EUWorkEligibility="No"),                                      # NULL -> 0: no change
-        row("APP-D", DAYS[2], EUWorkEligibility="No", OfferBase="1.00"),                     # change
-        row("APP-E", DAYS[0]), row("APP-E", DAYS[0]),                                       # exact repeat
-        row("  ", DAYS[0]),                                                                 # blank key, set aside
-    ]
-    spark.createDataFrame(rows, JA.STAGING_SCHEMA).write.parquet(f"{folder}/job_app_extract.parquet")
-    for name in ("lookup_member", "src_sys", "sub_src_sys", "src_sys_sub_src_sys"):
-        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    for name in ("job_app", "etl_control", "etl_execution_log"):
-        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+RUN = RunContext(dt.datetime(2025, 1, 1), "tester", JA.SOURCE_TABLE)
 
 
 def test_rebuild_equals_sequential_loads(spark, sf0001):
     folder = work_folder(spark, "made-up-tables")
     made_up_tables(spark, sf0001, folder)
     sequential = P.Warehouse(spark, folder, work_folder(spark))
-    loads = P.catch_up(sequential, RUN)
-    assert [r.file_date for r in loads] == DAYS
+    assert [P.load_job_applications(sequential, RUN).file_date for _ in range(4)] == [*DAYS, None]
     one_pass = P.Warehouse(spark, folder, work_folder(spark))
-    rebuilt, lookups = P.rebuild_job_app(one_pass, RUN)
+    P.rebuild_job_app(one_pass, RUN)
+    rebuilt, lookups = one_pass.job_app(), one_pass.lookups()
     assert Counter(tuple(r) for r in rebuilt.collect()) == Counter(tuple(r) for r in sequential.job_app().collect())
     assert Counter(tuple(r) for r in lookups.collect()) == Counter(tuple(r) for r in sequential.lookups().collect())
     got = {r.JOB_APP_ID: r for r in rebuilt.collect()}
