@@ -72,7 +72,8 @@ def slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: int) ->
     turn, at = F.floor(F.col("slot") / F.col("blocks")), F.pmod("slot", "blocks")
     length = F.when(at < F.col("full"), block_words).otherwise(size - F.col("full") * block_words)
     cut = (F.col("slot") == F.col("n") - 1) & (F.col("left") > 0)
-    return (parts.repartition("number", "part")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number is not merged into fewer
+    return (parts.repartition(tasks, "number", "part")
             .withColumn("slot", F.explode(F.sequence(F.col("part") * SLOTS_PER_PART, last)))
             .withColumn("dealt", shuffled(F.col("before") + F.col("slot"), F.col("all"), F.lit(seed)))
             .select(F.floor(F.col("dealt") / shard_blocks).alias("shard"), F.pmod("dealt", F.lit(shard_blocks)).alias("place"),
