@@ -112,6 +112,10 @@ def employee_ids(spark, tables_dir):
     return R.cleansed(_staging(spark, tables_dir), JA.EMPLOYEE_SPECS)
 
 
+def directory_employee_id(spark, tables_dir):
+    return R.directory_employee_ids(_staging(spark, tables_dir), _t(spark, tables_dir, "employee_directory"))
+
+
 def resolve_source_system(spark, tables_dir):
     reg = [_t(spark, tables_dir, n) for n in ("src_sys_sub_src_sys", "src_sys", "sub_src_sys")]
     return LK.resolve_source_system(*reg, JA.SOURCE_SYSTEM, JA.SOURCE_SUBSYSTEM)

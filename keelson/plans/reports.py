@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.cleanse import clean, fold, row_fingerprint
+from keelson.functions.cleanse import clean, employee_id, fold, row_fingerprint
 from keelson.operators import lookups as LK
 from keelson.operators import merge as M
 from keelson.operators.conform import ColumnSpec, conform, strict_violations
@@ -36,6 +36,29 @@ def next_cleansed(staging: DataFrame, specs, batch_date: dt.date | None) -> Data
     return cleansed(staging, specs, batch_date) if batch_date else cleansed(staging.limit(0), specs)
 
 
+def directory_employee_ids(staging: DataFrame, directory: DataFrame) -> DataFrame:
+    """Manager and referrer of every staging row as employee IDs, through the directory where the text has none.
+
+    A name finds an employee if the directory lists it, as display name or alias, for that
+    one only; case, padding and repeated spaces do not count.  Namesakes and unknown names
+    give NULL.  Rows without a name get a key of their own, so that they spread over tasks.
+    """
+    def key(name: Column) -> Column:
+        return fold(clean(F.regexp_replace(name, " +", " ")))
+
+    names = F.explode(F.concat(F.array("DISPLAY_NAME"), F.coalesce("ALIASES", F.array().cast("array<string>"))))
+    known = (directory.select("EMP_ID", names.alias("_name")).select("EMP_ID", key(F.col("_name")).alias("_name"))
+             .where(F.col("_name").isNotNull()).groupBy("_name")
+             .agg(F.min("EMP_ID").alias("_low"), F.max("EMP_ID").alias("_high")).where("_low = _high"))
+    out = staging
+    for spec in JA.EMPLOYEE_SPECS:
+        given, found = employee_id(spec.source), known.select(F.col("_name").alias("_k"), F.col("_low").cast("string").alias("_id"))
+        own = F.concat(F.lit("\n"), F.xxhash64(*ROW_ID).cast("string"))
+        out = out.withColumn("_k", F.when(given.isNull(), key(F.col(spec.source)))).withColumn("_k", F.coalesce("_k", own))
+        out = out.join(found, "_k", "left").withColumn(spec.target, F.coalesce(given, "_id")).drop("_k", "_id")
+    return out.select(*ROW_ID, *[s.target for s in JA.EMPLOYEE_SPECS])
+
+
 def validation_report(staging: DataFrame) -> DataFrame:
     """Every non-blank staging value that breaks its strict rule."""
     return strict_violations(staging, JA.STRICT_SPECS, ROW_ID)

@@ -53,20 +53,12 @@ class _FS:
 def work_folder(spark: SparkSession, name: str = "keelson") -> str:
     """A fresh folder below the session's ``spark.checkpoint.dir``.
 
-    The checkpoint folder is the shared storage the cluster names for
-    intermediate data; a machine-local default is only created for local
-    sessions, never on a cluster.
+    The checkpoint folder is the shared storage the cluster names for intermediate
+    data.  Where it is not set, the session's warehouse folder takes its place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for load state")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="keelson-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 

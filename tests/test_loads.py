@@ -212,6 +212,18 @@ def test_approximate_figures_stay_within_their_error(spark, sf001):
         assert r.P25 <= r.P50 <= r.P75 and r.OFFERS > 0
 
 
+def test_names_without_an_id_are_found_in_the_directory(spark, sf0001):
+    def people(row):
+        return [row("A", DAYS[0], ReportsToManager=" ann  LEE ", ReferredBy="Bo (7)"), row("B", DAYS[0], ReportsToManager="Cy", ReferredBy="alee"),
+                row("C", DAYS[0], ReportsToManager=None, ReferredBy="nobody")]
+
+    staging = spark.read.parquet(f"{folder_with(spark, sf0001, people)}/job_app_extract.parquet")
+    directory = spark.createDataFrame([(1, "Ann Lee", ["alee"]), (2, "Cy", None), (3, "CY ", []), (4, None, [None])],
+                                      "EMP_ID long, DISPLAY_NAME string, ALIASES array<string>")
+    found = {r.ApplicationID: (r.MGR_EMP_ID, r.REFRL_EMP_ID) for r in R.directory_employee_ids(staging, directory).collect()}
+    assert found == {"A": ("1", "7"), "B": (None, "1"), "C": (None, None)}
+
+
 def test_nothing_pending_gives_no_rows(spark, sf0001):
     folder = folder_with(spark, sf0001, lambda row: [])
     assert jobs.parse_extract_dates(spark, folder).count() == 0
