@@ -454,10 +454,15 @@ def catch_up(wh: Warehouse, run: RunContext, before: dt.datetime | None = None,
     """Load every pending JOB_APP batch, oldest first, until none is left or one fails.
 
     With ``before``, dates that hold rows loaded then or later wait.  ``options`` are
-    those of ``load_batches``.
+    those of ``load_batches``.  The last result carries the error of a failure, which is
+    in the log too; all that was published before it stays.
     """
     pending = pending_map(wh.stats(), wh.control(), [JA.TARGET_TABLE], run.source_table)[JA.TARGET_TABLE]
-    return load_batches(wh, run, [b for b in pending if before is None or b.loaded_at < before], **options)
+    batches = [b for b in pending if before is None or b.loaded_at < before]
+    try:
+        return load_batches(wh, run, batches, **options)
+    except LoadFailed as error:
+        return [LoadResult(batches[0].file_date, error=str(error))]
 
 
 def restart_after_stop(wh: Warehouse, run: RunContext, stop_at: str) -> LoadResult:

@@ -135,6 +135,8 @@ def test_every_failure_is_logged(spark, sf0001, monkeypatch, broken):
     with pytest.raises(LoadFailed, match="disk full"):
         P.load_job_applications(wh, RUN)
     assert events(wh)[-2:] == ["ERROR", "FAILED"]
+    [result] = P.catch_up(wh, RUN)
+    assert result.file_date == DAYS[0] and "disk full" in result.error
 
 
 def test_failing_lookup_fails_the_main_load_too(spark, sf0001, monkeypatch):
