@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 Q, EDITS = 10, 0.06
 #: Longer items count as overlapping passages of this length, so that a part is found too.
 PASSAGE_CHARS = 400
+#: Characters between two hits of an item that still count as one occurrence.
+LARGEST_GAP = 40
 #: Diagonals per band, beside the overlap; characters of items, and of texts, looked at together.
 BAND, ITEM_CHARS, TEXT_CHARS = 32, 2_000_000, 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -59,11 +62,12 @@ def edits_allowed(size: int) -> int:
     return max(0, min(int(EDITS * size), size // Q - 1))
 
 
-def aligned(passage: np.ndarray, text: np.ndarray, first: int | None, width: int, limit: int) -> tuple[int, int] | None:
+def aligned(passage: np.ndarray, text: np.ndarray, first: int | None, width: int, limit: int,
+            whole: bool = False) -> tuple[int, int] | None:
     """Fewest edits that turn the passage into a stretch of the text, and where that stretch ends.
 
     The stretch starts at `first` or up to `width` characters later, or, if `first` is None,
-    with the text. None beyond `limit`. Each row of the edit table follows from the one
+    with the text; if `whole`, it also ends with it. None beyond `limit`. Each row of the edit table follows from the one
     before it as a whole.
     """
     if first is None:
@@ -80,34 +84,73 @@ def aligned(passage: np.ndarray, text: np.ndarray, first: int | None, width: int
         row = np.minimum.accumulate(best - places) + places
         if row.min() > limit:
             return None
-    end = int(row.argmin())
-    return int(row[end]), first + len(passage) + end
+    end = len(text) - first - len(passage) if whole else int(row.argmin())
+    return (int(row[end]), first + len(passage) + end) if row[end] <= limit else None
+
+
+def distance(passage: np.ndarray, text: np.ndarray, guess: int) -> int:
+    """Fewest edits that turn a passage into a text; quick if they are not many more than `guess`."""
+    limit = max(guess, abs(len(text) - len(passage)), 1)
+    while not (found := aligned(passage, text, None, 0, limit, whole=True)):
+        limit *= 2
+    return found[0]
+
+
+def pieces(size: int) -> list[tuple[int, int]]:
+    """Start and end of the passages of an item that are looked for on their own, longer ones first."""
+    return [(start, min(start + PASSAGE_CHARS, size)) for start in range(0, max(size - PASSAGE_CHARS // 2, 1), PASSAGE_CHARS // 2)]
+
+
+class Hit(NamedTuple):
+    """A stretch of a text that equals a stretch of an item but for some edits."""
+
+    start: int
+    end: int
+    item_start: int
+    item_end: int
+    edits: int
+
+    def joins(self, later: Hit) -> bool:
+        """Whether a hit that starts later belongs to the same occurrence of the item.
+
+        It does if it overlaps this one by more than edits can shift their ends, or if it
+        goes on, in text and item, about where this one stops.
+        """
+        slack = self.edits + later.edits
+        gap, item_gap = later.start - self.end, later.item_start - self.item_end
+        return gap < -slack or (gap <= LARGEST_GAP and -2 * slack <= item_gap <= LARGEST_GAP)
 
 
 class Passages:
-    """Passages of benchmark items with an index of their q-grams."""
+    """Benchmark items with an index of their q-grams."""
 
     def __init__(self, items: Iterable[tuple[int, str]]):
         self.items, self.codes = [], []
         for item_id, text in items:
-            codes = plain(text)
-            for start in range(0, max(len(codes) - PASSAGE_CHARS // 2, 1), PASSAGE_CHARS // 2):
-                self.items.append(item_id)
-                self.codes.append(codes[start : start + PASSAGE_CHARS])
+            self.items.append(item_id)
+            self.codes.append(plain(text))
         sizes = [max(len(x) - Q + 1, 0) for x in self.codes]
         hashes = np.concatenate([np.empty(0, np.uint64), *map(grams, self.codes)])
         order = np.argsort(hashes, kind="stable")
-        self.passage = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.item = np.repeat(np.arange(len(sizes)), sizes)[order]
         self.place = np.concatenate([np.empty(0, int), *map(np.arange, sizes)])[order]
         self.hashes, first = np.unique(hashes[order], return_index=True)
         self.first = np.append(first, len(hashes))
-        self.limits = np.array([edits_allowed(len(x)) for x in self.codes], int)
-        self.least = np.array([len(x) + 1 - Q * (k + 1) for x, k in zip(self.codes, self.limits)], int)
+        self.longest = max(map(len, self.codes), default=0)
+        self.pieces = [np.array(pieces(len(x))) for x in self.codes]
+        self.limits = [np.array([edits_allowed(b - a) for a, b in x]) for x in self.pieces]
+        self.least = [x[:, 1] - x[:, 0] + 1 - Q * (k + 1) for x, k in zip(self.pieces, self.limits)]
+        self.overlap = np.array([x.max() for x in self.limits], int)
+        self.fewest = np.array([x.min() for x in self.least], int)
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[hashes >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Passage and band of diagonals wherever enough q-grams are shared."""
+    def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, piece and first diagonal of the band wherever enough q-grams are shared.
+
+        Bands are counted for items as a whole first, and for their pieces only where an
+        item has enough for one of them.
+        """
         hashes = grams(codes)
         at = np.flatnonzero(self.table[hashes >> np.uint64(64 - _TABLE_BITS)])
         slot = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
@@ -115,28 +158,57 @@ class Passages:
         at, slot = at[known], slot[known]
         n = self.first[slot + 1] - self.first[slot]
         entry = np.repeat(self.first[slot] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        passage = self.passage[entry]
-        diagonal = np.repeat(at, n) - self.place[entry] + PASSAGE_CHARS
-        band = diagonal // BAND
-        below = diagonal % BAND <= self.limits[passage]
-        keys = np.concatenate([passage << 40 | band, (passage << 40 | (band - 1))[below]])
-        keys, counts = np.unique(keys, return_counts=True)
-        enough = counts >= self.least[keys >> 40]
-        yield from zip((keys[enough] >> 40).tolist(), ((keys[enough] & (1 << 40) - 1) * BAND - PASSAGE_CHARS).tolist())
+        item, place = self.item[entry], self.place[entry]
+        diagonal = np.repeat(at, n) - place + self.longest
+        below = diagonal % BAND <= self.overlap[item]
+        keys = item << 40 | diagonal // BAND
+        keys, place = np.concatenate([keys, keys[below] - 1]), np.concatenate([place, place[below]])
+        bands, counts = np.unique(keys, return_counts=True)
+        bands = bands[counts >= self.fewest[bands >> 40]]
+        if not len(bands):
+            return
+        chosen = bands[np.minimum(np.searchsorted(bands, keys), len(bands) - 1)] == keys
+        keys, place = keys[chosen], place[chosen]
+        order = np.lexsort((place, keys))
+        keys, place = keys[order], place[order]
+        for band, start, end in zip(bands.tolist(), np.searchsorted(keys, bands), np.searchsorted(keys, bands, "right")):
+            number, places = band >> 40, place[start:end]
+            low, high = self.pieces[number].T
+            shared = np.searchsorted(places, high - Q, "right") - np.searchsorted(places, low)
+            for piece in np.flatnonzero(shared >= self.least[number]).tolist():
+                yield number, piece, (band & (1 << 40) - 1) * BAND - self.longest
 
     def find(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Item, start, end and number of edits of each passage in a text, the best one per item and place."""
-        found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-        for number, first in self.candidates(codes):
-            passage, limit = self.codes[number], int(self.limits[number])
-            hit = aligned(passage, codes, first, BAND + limit + 1, limit)
+        """Item, start, end and number of edits of each occurrence of an item, or of a part of it, in a text."""
+        found: dict[int, list[Hit]] = {}
+        for number, piece, diagonal in sorted(self.candidates(codes)):
+            low, high = self.pieces[number][piece].tolist()
+            passage, limit, hits = self.codes[number][low:high], int(self.limits[number][piece]), found.setdefault(number, [])
+            width = BAND + limit + 1
+            if any(x.item_start <= low and high <= x.item_end and -x.edits <= x.start - x.item_start - diagonal <= width + x.edits
+                   for x in hits):
+                continue  # a part of a longer passage found there
+            hit = aligned(passage, codes, diagonal + low, width, limit)
             if hit:
                 edits, end = hit
                 back = aligned(passage[::-1], codes[max(end - len(passage) - limit, 0):end][::-1], None, 0, edits)
-                start = end - back[1] if back else end - len(passage)
-                key = self.items[number], start // PASSAGE_CHARS
-                found[key] = min(found.get(key, (limit + 1, 0, 0, 0)), (edits, self.items[number], start, end))
-        yield from ((item, start, end, edits) for edits, item, start, end in sorted(found.values(), key=lambda x: x[1:]))
+                hits.append(Hit(end - back[1] if back else end - len(passage), end, low, high, edits))
+        yield from sorted((self.items[number], x.start, x.end, x.edits)
+                          for number, hits in found.items() for x in self._joined(number, codes, sorted(hits)))
+
+    def _joined(self, number: int, codes: np.ndarray, hits: list[Hit]) -> Iterator[Hit]:
+        """One hit for each occurrence of an item, from the hits of its pieces in order."""
+        groups: list[list[Hit]] = []
+        for hit in hits:
+            if groups and max(groups[-1], key=lambda x: x.end).joins(hit):
+                groups[-1].append(hit)
+            else:
+                groups.append([hit])
+        for group in groups:
+            start, end, low, high = (f(x[i] for x in group) for i, f in enumerate((min, max, min, max)))
+            same = [x.edits for x in group if x[:4] == (start, end, low, high)]
+            yield Hit(start, end, low, high, min(same) if same else distance(
+                self.codes[number][low:high], codes[max(start, 0):end], sum(x.edits for x in group)))
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
@@ -189,7 +261,7 @@ def benchmark_passages(text: Column, benchmark: DataFrame) -> Column:
     A passage may differ in 6 % of its characters. `benchmark` needs `item_id, text`; its
     items are compared with every text in blocks, so it may be of any size. Null texts and
     items, empty ones and items shorter than a q-gram match nothing; repeated items count
-    once, and so do repeats of an item within a few hundred characters.
+    once. Every occurrence of an item in a text is listed.
     """
     found = [_find_in(passages, text.cast("string")) for passages in _blocks(benchmark)]
     return F.concat(*found) if found else F.array().cast("array<struct<item_id: long, start: int, end: int, edits: int>>")
