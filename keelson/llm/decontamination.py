@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 #: Length of the q-grams, and edits allowed per character of a passage.
 Q, EDITS = 10, 0.06
-#: Longer items count as overlapping passages of this length, so that a part is found too.
+#: Items count as overlapping passages of at most this length.
 PASSAGE_CHARS = 400
+#: Length of the shorter passages by which parts of items are found, and characters from one to the next.
+PART_CHARS, PART_STEP = 120, 40
 #: Characters between two hits of an item that still count as one occurrence.
 LARGEST_GAP = 40
 #: Diagonals per band, beside the overlap; characters of items, and of texts, looked at together.
@@ -98,7 +100,10 @@ def distance(passage: np.ndarray, text: np.ndarray, guess: int) -> int:
 
 def pieces(size: int) -> list[tuple[int, int]]:
     """Start and end of the passages of an item that are looked for on their own, longer ones first."""
-    return [(start, min(start + PASSAGE_CHARS, size)) for start in range(0, max(size - PASSAGE_CHARS // 2, 1), PASSAGE_CHARS // 2)]
+    long = [(start, min(start + PASSAGE_CHARS, size)) for start in range(0, max(size - PASSAGE_CHARS // 2, 1), PASSAGE_CHARS // 2)]
+    if size <= PART_CHARS:
+        return long
+    return long + [(start, start + PART_CHARS) for start in [*range(0, size - PART_CHARS, PART_STEP), size - PART_CHARS]]
 
 
 class Hit(NamedTuple):
@@ -258,7 +263,9 @@ def benchmark_passages(text: Column, benchmark: DataFrame) -> Column:
     """Passages of benchmark items in each text: an array of `item_id, start, end, edits`.
 
     Case and kinds of white space do not count. Offsets are code points, `end` is exclusive.
-    A passage may differ in 6 % of its characters. `benchmark` needs `item_id, text`; its
+    A passage may differ in 6 % of its characters. Parts of an item count from about 160
+    characters on (any 120 in a row that start at a multiple of 40, or end the item); `edits`
+    then compares the text with that part. `benchmark` needs `item_id, text`; its
     items are compared with every text in blocks, so it may be of any size. Null texts and
     items, empty ones and items shorter than a q-gram match nothing; repeated items count
     once. Every occurrence of an item in a text is listed.
