@@ -18,8 +18,14 @@ ACCESS_KEY, HEX = (re.compile("AKIA[A-Z0-9]+"), 20), (re.compile("[0-9a-f]+"), 2
 LEAST_VALUE = 6
 #: Strings that may hold a random secret, and the length of the window that measures them.
 CANDIDATE, WINDOW = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"), 20
-#: Bits per character from which a window of a character class counts as random.
-LEAST_ENTROPY = {"hex": 3.0, "alphanumeric": 3.8, "base64": 3.9}
+#: Bits per character from which a window counts as random. At most 1 in 200 windows drawn at random from
+#: hexadecimal digits, digits and letters of one case, or digits and letters of both cases has less.
+LEAST_ENTROPY = {"hex": 2.8, "one case": 3.3, "both cases": 3.55}
+#: Random characters change often between digits, small and capital letters: runs that such a window has at least.
+LEAST_RUNS = {"one case": 4, "both cases": 8}
+#: Windows with fewer runs may be words and numbers; they need more bits, and still more in strings with marks.
+WORDS_ENTROPY, MARKED_ENTROPY = 3.8, 3.9
+_RUN, _MARKS, _HEX = re.compile("[a-z]+|[A-Z]+|[0-9]+"), re.compile("[+/_=-]+"), re.compile("[0-9a-f]+|[0-9A-F]+")
 #: Strings that look random but are public: UUIDs, links, checksums with their method, placeholders.
 ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(1|256|384|512)[-_=].*|.*(example|placeholder|x{6}).*|"
                      r"[a-z]+([/_-][a-z]+)+", re.I | re.A)
@@ -27,14 +33,18 @@ KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<kind: string, start: int, end: int, from: int>>"
 
 
-def character_class(string: str) -> str | None:
-    """The narrowest class whose entropy limit applies; None for plain words and numbers."""
-    digits, letters = any(map(str.isdigit, string)), any(map(str.isalpha, string))
-    if not (digits and letters):
-        return None
-    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string):
+def _mixed(string: str) -> bool:
+    """Whether a string has both digits and letters."""
+    return any(map(str.isdigit, string)) and any(map(str.isalpha, string))
+
+
+def character_class(window: str) -> str | None:
+    """The narrowest class that a window may be drawn from at random; None if it may be words and numbers."""
+    if _mixed(window) and _HEX.fullmatch(window):
         return "hex"
-    return "alphanumeric" if string.isalnum() else "base64"
+    bare = _MARKS.sub("", window)
+    kind = "one case" if bare in (bare.lower(), bare.upper()) else "both cases"
+    return kind if len(_RUN.findall(bare)) >= LEAST_RUNS[kind] else None
 
 
 @cache
@@ -65,6 +75,20 @@ def random_spans(string: str, least: float, window: int = WINDOW) -> list[tuple[
     return spans
 
 
+def looks_random(string: str) -> bool:
+    """Whether any window of a string has the entropy of random characters of its class."""
+    words = (WORDS_ENTROPY if string.isalnum() else MARKED_ENTROPY) if _mixed(string) else None
+    if words and random_spans(string, words):
+        return True
+    for start, end in random_spans(string, min(LEAST_ENTROPY.values())):
+        for i in range(start, end - WINDOW + 1):
+            window = string[i : i + WINDOW]
+            kind = character_class(window)
+            if kind and random_spans(window, LEAST_ENTROPY[kind]):
+                return True
+    return False
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and start of the secret value of each finding, in order of start and kind.
 
@@ -77,12 +101,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         found += [(kind, *m.span(), m.start()) for m in pattern.finditer(text) if m.end() - m.start() >= least]
     known = sorted((start, end) for _, start, end, _ in found)
     for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind and not ALLOWED.fullmatch(m[0]):
-            for start, end in random_spans(m[0], LEAST_ENTROPY[kind]):
-                start, end = start + m.start(), end + m.start()
-                if not any(a < end and start < b for a, b in known):
-                    found.append(("entropy", start, end, start))
+        if not any(a < m.end() and m.start() < b for a, b in known) and not ALLOWED.fullmatch(m[0]) and looks_random(m[0]):
+            found.append(("entropy", *m.span(), m.start()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
