@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from math import log2
 
@@ -89,11 +90,25 @@ def looks_random(string: str) -> bool:
     return False
 
 
+def _outside(known: list[tuple[int, int]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """What known spans, in order of their starts, leave of the stretch from `start` to `end`."""
+    for low, high in known:
+        if low >= end:
+            break
+        if high > start:
+            if low > start:
+                yield start, low
+            start = high
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and start of the secret value of each finding, in order of start and kind.
 
-    Offsets count code points; `end` is exclusive. Random strings are only reported where
-    no pattern has found them. A null or empty text has no findings.
+    Offsets count code points; `end` is exclusive. Of a random string, only what the
+    patterns have not found is reported, if it looks random by itself. A null or empty
+    text has no findings.
     """
     text = text or ""
     found = [("assign", *m.span(), m.start(2)) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= LEAST_VALUE]
@@ -101,8 +116,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         found += [(kind, *m.span(), m.start()) for m in pattern.finditer(text) if m.end() - m.start() >= least]
     known = sorted((start, end) for _, start, end, _ in found)
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in known) and not ALLOWED.fullmatch(m[0]) and looks_random(m[0]):
-            found.append(("entropy", *m.span(), m.start()))
+        for start, end in _outside(known, *m.span()):
+            string = text[start:end]
+            if len(string) >= WINDOW and not ALLOWED.fullmatch(string) and looks_random(string):
+                found.append(("entropy", start, end, start))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
