@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import starmap
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,8 +18,6 @@ Turns = list[tuple[str, str]]
 CONTROL = ["<|im_start|>", "<|im_end|>", "<s>", "</s>", "[INST]", "[/INST]"]
 _PLAIN, _ESCAPED = (re.compile("|".join(f"(?<={re.escape(x[0])}){slashes}(?={re.escape(x[1:])})" for x in CONTROL))
                     for slashes in (r"\\*", r"\\+"))
-#: Turns before the current one that are rendered with it.
-CONTEXT_TURNS = 12
 #: Two texts that no conversation holds; outputs for them first differ where a turn's text starts.
 _PROBES = "\ue000", "\ue001"
 
@@ -32,9 +32,15 @@ def unescaped(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[0][1:], text)
 
 
+@lru_cache(1024)
+def _marked(role: str, text: str) -> str:
+    """A turn between marks; kept, as outputs for growing conversations repeat their turns."""
+    return f"<|im_start|>{escaped(role)}\n{escaped(text)}<|im_end|>\n"
+
+
 def chat_markup(turns: Turns) -> str:
     """The default template: each turn between marks, headed by its role."""
-    return "".join(f"<|im_start|>{escaped(role)}\n{escaped(text)}<|im_end|>\n" for role, text in turns)
+    return "".join(starmap(_marked, turns))
 
 
 def read_markup(formatted: str) -> Turns:
@@ -47,18 +53,19 @@ def _first_difference(a: str, b: str) -> int:
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
     return low
 
 
-def turn_span(render: Callable[[Turns], str], before: Turns, turn: tuple[str, str]) -> tuple[str, int, int, bool]:
+def turn_span(render: Callable[[Turns], str], before: Turns, turn: tuple[str, str],
+              shorter: str | None = None) -> tuple[str, int, int, bool]:
     """What a turn adds to the output, where its text starts and ends there, and whether earlier output changed.
 
     The template is a black box: its outputs with and without the turn, and with two other
     texts in its place, tell all of this. A template that rewrites history gives its whole
-    output instead of the addition.
+    output instead of the addition. `shorter` is the output without the turn, if known.
     """
-    shorter, longer = render(before), render([*before, turn])
+    shorter, longer = render(before) if shorter is None else shorter, render([*before, turn])
     probes = [render([*before, (turn[0], x)]) for x in _PROBES]
     start = _first_difference(*probes)
     end = start + len(longer) - len(probes[0]) + 1
@@ -68,16 +75,17 @@ def turn_span(render: Callable[[Turns], str], before: Turns, turn: tuple[str, st
 
 
 def formatted_turns(conversations: DataFrame, render: Callable[[Turns], str] = chat_markup,
-                    context_turns: int = CONTEXT_TURNS) -> DataFrame:
+                    context_turns: int | None = None) -> DataFrame:
     """Each turn of each conversation as a template writes it.
 
     `conversations` needs `conv_id, turn, role, text`. Returns `conv_id, position, role,
     piece, text_start, text_end, rewrites`; the pieces of a conversation in order of
     `position` are its training text, and `piece[text_start:text_end]` is the turn's text
     as written. `rewrites` marks turns at which the template changed what it had written
-    before. Turns are rendered with up to `context_turns` earlier ones, so the cost grows
-    with the length of a conversation, not with its square; conversations stream through a
-    task and are never held whole.
+    before. Every turn is rendered with all earlier ones, as a template may use any of them;
+    so the cost grows with the square of a conversation's length. `context_turns` is for
+    templates whose output for a turn depends on no more than so many turns before it, and
+    never changes: only these are rendered then, and the cost grows with the length.
 
     Null texts and roles count as empty, null turns come first, repeated turns follow each
     other in order of role and text, and rows with null conv_id form one conversation.
@@ -87,15 +95,20 @@ def formatted_turns(conversations: DataFrame, render: Callable[[Turns], str] = c
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, before, position = object(), [], 0
+        current, before, position, done = object(), [], 0, None
         for batch in batches:
             out = []
             for conv_id, role, text in zip(batch["conv_id"].astype("Int64").astype(object), batch["role"], batch["text"]):
                 conv_id = None if conv_id is pd.NA else conv_id
                 if conv_id != current:
-                    current, before, position = conv_id, [], 0
-                out.append((conv_id, position, role, *turn_span(render, before, (role, text))))
-                before, position = [*before, (role, text)][-context_turns:], position + 1
+                    current, before, position, done = conv_id, [], 0, render([])
+                piece, start, end, rewrites = turn_span(render, before, (role, text), done)
+                out.append((conv_id, position, role, piece, start, end, rewrites))
+                before.append((role, text))
+                done, position = piece if rewrites else done + piece, position + 1
+                if context_turns is not None and len(before) > context_turns:
+                    del before[0]
+                    done = render(before)
             yield pd.DataFrame(out, columns=["conv_id", "position", "role", "piece", "text_start", "text_end", "rewrites"]
                                ).astype({"conv_id": "Int64"})
 

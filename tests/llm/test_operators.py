@@ -145,6 +145,25 @@ def test_conversations_come_back_from_their_training_text(spark):
     assert conversation_digests(formatted_turns(turns.limit(0))).count() == 0
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns and template.
+    def summary(turns):
+        """Needs the first turn, and shortens it once there are 20."""
+        if not turns:
+            return ""
+        assert turns[0][0] == "system"
+        return "".join(f"{'...' if i == 0 and len(turns) >= 20 else x};" for i, (_, x) in enumerate(turns))
+
+    rows = [(1, t, "user" if t else "system", f"text {t}") for t in range(25)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = formatted_turns(turns, summary).orderBy("position").collect()
+    assert [x.position for x in found if x.rewrites] == [19]
+    assert found[19].piece == "...;" + "".join(f"text {t};" for t in range(1, 20))
+    assert all(x.piece[x.text_start : x.text_end] == f"text {x.position}" for x in found)
+    local = formatted_turns(turns, lambda turns: "".join(f"{x};" for _, x in turns), context_turns=0).collect()
+    assert sorted(x.piece for x in local) == sorted(f"text {t};" for t in range(25))
+
+
 def test_archives_of_pages(spark):
     pages = spark.createDataFrame([(4, "u", "same"), (2, None, "same"), (3, "u", None), (5, "u", ""), (None, "u", "other")],
                                   "page_id long, url string, html string")
