@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 
 import pandas as pd
@@ -156,7 +157,7 @@ class LicenceFinder:
     def find(self, text: str | None) -> dict:
         """Number of words, phrases by place, notices by span and the largest covered share of a notice."""
         words = licence_words(text)
-        phrases, chains, notices, best = [], {}, [], 0.0
+        phrases, chains, notices, cut, best = [], {}, [], [], 0.0
         for end, length, state in self.matches(words):
             for number in self.automaton.wholes[state]:
                 if number < self.n_phrases and self.sizes[number] <= length:
@@ -167,14 +168,38 @@ class LicenceFinder:
                 if number >= self.n_phrases and length >= min(LEAST_MATCH, size):
                     start, done, covered, first = chains.get(number, (0, 0, 0, 0))
                     if not covered or at <= done or end - start > LARGEST_GAP + at - done:
+                        if done < size and covered >= LEAST_COVERED * size:
+                            cut.append((first, start, number, covered))
                         covered, first, done = 0, end - length, at - length
                     covered += min(length, at - done)
                     chains[number] = end, at, covered, first
                     best = max(best, covered / size)
                     if covered >= LEAST_COVERED * size and at == size:
-                        notices.append((first, end, self.labels[number]))
+                        notices.append((first, end, number, covered))
+        cut += [(first, end, number, covered) for number, (end, at, covered, first) in chains.items()
+                if at < self.sizes[number] and covered >= LEAST_COVERED * self.sizes[number]]
+        if cut:
+            notices = sorted(notices + self._telling(cut, notices), key=lambda x: x[1])
         return {"n_words": len(words), "phrases": [{"word": w, "label": x} for w, x in phrases],
-                "notices": [{"first": a, "last": b - 1, "label": x} for a, b, x in notices], "score": best}
+                "notices": [{"first": a, "last": b - 1, "label": self.labels[x]} for a, b, x, _ in notices],
+                "score": best}
+
+    def _telling(self, cut: list[tuple[int, int, int, int]], whole: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """The notices without their last words that tell the licence.
+
+        Where another licence's wording covers as many of the same words, as with versions
+        of a licence that differ only in the missing words, neither is told.
+        """
+        every = sorted(cut + whole)
+        longest = max(end - first for first, end, _, _ in every)
+
+        def rivals(notice: tuple[int, int, int, int]) -> bool:
+            first, end, number, covered = notice
+            near = every[bisect_left(every, (first - longest,)) : bisect_left(every, (end,))]
+            return any(b > first and (n >= covered if self.labels[x] != self.labels[number] else x == number and (n, -a) > (covered, -first))
+                       for a, b, x, n in near)
+
+        return [x for x in cut if not rivals(x)]
 
 
 def licences(text: Column, phrases: dict[str, str] | None = None, notices: dict[str, list[str]] | None = None) -> Column:
