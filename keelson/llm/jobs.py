@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.decontamination import benchmark_passages
+from keelson.llm.language_model import language_model, text_scores
 from keelson.llm.licences import licences
 from keelson.llm.mixing import mixture
 from keelson.llm.near_duplicates import near_duplicates
 from keelson.llm.quality import quality_model
 from keelson.llm.secret_scan import KINDS, secret_spans
 from keelson.llm.storage import written
+from keelson.llm.token_alignment import aligned_tokens, with_pair_counts
 from keelson.llm.toxicity import toxicity
 from keelson.llm.warc import read_archives, write_archives
 from keelson.sources.tables import work_folder
@@ -97,3 +102,22 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return docs.select("doc_id", *map(count, patterns), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each document under a language model that a seventh of the documents is held out from."""
+    held_out = _held_out(7, 2)
+    docs = _table(spark, tables_dir, "documents")
+    model = language_model(docs.filter(~held_out))
+    return text_scores(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers match in each document; `TOKENIZER_DIR` names their folder by default."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    found = aligned_tokens(_table(spark, tables_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+                           (folder / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = with_pair_counts(written(found.withColumn("groups_sha256", digest).drop("groups")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
