@@ -24,9 +24,11 @@ from keelson.llm.sorted_counts import RUNS, by_size, counted, mapped, merged, nu
 from keelson.sources.tables import work_folder
 
 #: Characters of text, and bytes of pairs, that a task looks at together; bytes of pairs per part of the counts.
-BATCH_CHARS, BATCH_BYTES, PART_BYTES = 1 << 22, 1 << 24, 1 << 28
+BATCH_CHARS, BATCH_BYTES, PART_BYTES = 1 << 20, 1 << 23, 1 << 28
 #: Words that are encoded as one text.
 TOGETHER = 1000
+#: Characters of words whose tokens a task keeps.
+KEPT_CHARS = 1 << 22
 _ID = np.uint64(32)
 _MORE_SPACE = re.compile(r"^ |\s ")
 
@@ -117,30 +119,59 @@ def _by_word(vocabulary: Vocabulary, distinct: list[str]) -> tuple[np.ndarray, n
     return np.concatenate(ids), start, size, same
 
 
+class Words:
+    """The tokens of words on both sides, kept from one batch of texts to the next."""
+
+    def __init__(self, *vocabularies: Vocabulary):
+        self.vocabularies, self.cut = vocabularies, all(x.cut for x in vocabularies)
+        #: Every id with the mark that may follow it: a comma within its side, else a bar after the first side, a semicolon after the second.
+        self.names = np.array([f"{i}{mark}" for side, marks in zip(vocabularies, (",|", ",;")) for mark in marks
+                               for i in range(len(side.tokens))], object)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.characters = 0
+        self.sides = [[np.empty(0, np.int64)] * 3 + [np.empty(0, bool)] for _ in self.vocabularies]
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word; words that are new are encoded first."""
+        new = [x for x in dict.fromkeys(words) if x not in self.number]
+        if self.number and self.characters + sum(map(len, new)) > KEPT_CHARS:
+            self._forget()
+            new = list(dict.fromkeys(words))
+        if new:
+            self.characters += sum(map(len, new))
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            for side, vocabulary in zip(self.sides, self.vocabularies):
+                ids, start, size, same = _by_word(vocabulary, new)
+                side[:] = map(np.concatenate, zip(side, (ids, start + len(side[0]), size, same)))
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+
 class Encoded:
     """Token ids of many texts in one row, with the number of tokens of each text."""
 
-    def __init__(self, vocabulary: Vocabulary, distinct: list[str], word: np.ndarray, words_of_text: np.ndarray):
-        flat, starts, sizes, self.same = _by_word(vocabulary, distinct)
-        self.ids = flat[_slices(starts[word], sizes[word])]
+    def __init__(self, vocabulary: Vocabulary, side: list[np.ndarray], word: np.ndarray, words_of_text: np.ndarray):
+        ids, starts, sizes, _ = side
+        self.ids = ids[_slices(starts[word], sizes[word])]
         self.sizes = np.add.reduceat(sizes[word], np.cumsum(words_of_text) - words_of_text)
-        lengths = vocabulary.lengths
-        self.ends = np.cumsum(lengths[self.ids])
-        self.tokens = pd.DataFrame({"document": np.repeat(np.arange(len(self.sizes)), self.sizes), "start": self.ends - lengths[self.ids],
+        lengths = vocabulary.lengths[self.ids]
+        self.ends = np.cumsum(lengths)
+        self.tokens = pd.DataFrame({"document": np.repeat(np.arange(len(self.sizes)), self.sizes), "start": self.ends - lengths,
                                     "number": np.arange(len(self.ids))})
 
 
-def _encoded(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -> tuple[np.ndarray, list[Encoded]]:
+def _encoded(texts: list[str], words: Words) -> tuple[np.ndarray, list[Encoded]]:
     """Which texts both tokenizers keep byte for byte, and the tokens of these."""
-    cut = all(x.cut for x in vocabularies)
-    found = [spaced_words(x) if cut else [x] for x in texts]
-    word, distinct = pd.factorize(np.fromiter(chain.from_iterable(found), object))
-    words_of_text = np.fromiter(map(len, found), np.int64, len(found))
-    sides = [Encoded(x, list(distinct), word, words_of_text) for x in vocabularies]
-    kept = np.minimum.reduceat((sides[0].same & sides[1].same)[word], np.cumsum(words_of_text) - words_of_text)
-    if kept.all():
-        return kept, sides
-    return kept, _encoded([x for x, good in zip(texts, kept) if good], vocabularies)[1] if kept.any() else []
+    found = [spaced_words(x) if words.cut else [x] for x in texts]
+    number = words.numbers(list(chain.from_iterable(found)))
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    kept = np.minimum.reduceat((words.sides[0][3] & words.sides[1][3])[number], np.cumsum(sizes) - sizes)
+    if not kept.any():
+        return kept, []
+    number, sizes = number[np.repeat(kept, sizes)], sizes[kept]
+    return kept, [Encoded(x, side, number, sizes) for x, side in zip(words.vocabularies, words.sides)]
 
 
 class Aligned(NamedTuple):
@@ -182,9 +213,9 @@ def _pairs(ids: list[np.ndarray], groups: list[np.ndarray]) -> tuple[np.ndarray,
     return group[left], first[left], second[right], n[left] * m[right]
 
 
-def aligned(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary], names: np.ndarray) -> list[Aligned]:
-    """Align the tokens of non-empty texts. `names` are the texts of `token_names`."""
-    kept, sides = _encoded(texts, vocabularies)
+def aligned(texts: list[str], words: Words) -> list[Aligned]:
+    """Align the tokens of non-empty texts."""
+    kept, sides = _encoded(texts, words)
     nothing = Aligned(0, 0, 0, 0, "", b"", b"")
     if not sides:
         return [nothing] * len(texts)
@@ -196,12 +227,11 @@ def aligned(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary], names
     text_of[groups[0]] = a.tokens["document"].to_numpy()
     # the text of all groups: each token with the mark that follows it
     written = np.empty(len(a.ids) + len(b.ids), np.int64)
-    n_a = len(vocabularies[0].tokens)
+    n_a, ids_b = (len(x.tokens) for x in words.vocabularies)
     for ids, group, before, start, size in ((a.ids, groups[0], np.cumsum(in_b) - in_b, 0, n_a),
-                                            (b.ids, groups[1], np.cumsum(in_a), 2 * n_a, len(vocabularies[1].tokens))):
+                                            (b.ids, groups[1], np.cumsum(in_a), 2 * n_a, ids_b)):
         written[np.arange(len(ids)) + before[group]] = start + ids + size * np.append(group[1:] != group[:-1], True)
     group, first, second, n = _pairs([a.ids, b.ids], groups)
-    ids_b = len(vocabularies[1].tokens)
     keys = (text_of[group] * n_a + first) * ids_b + second
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
@@ -211,16 +241,11 @@ def aligned(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary], names
     cuts = np.searchsorted(keys // ids_b // n_a, np.arange(len(a.sizes) + 1))
     ends = np.append(0, np.cumsum(a.sizes + b.sizes))
     links, count = np.bincount(text_of, in_a * in_b, len(a.sizes)).astype(np.int64), np.bincount(text_of, minlength=len(a.sizes))
-    found = (Aligned(int(a.sizes[i]), int(b.sizes[i]), int(count[i]), int(links[i]), "".join(names[written[ends[i] : ends[i + 1]]])[:-1],
+    found = (Aligned(int(a.sizes[i]), int(b.sizes[i]), int(count[i]), int(links[i]), "".join(words.names[written[ends[i] : ends[i + 1]]])[:-1],
                      pairs[cuts[i] : cuts[i + 1]].tobytes(), n[cuts[i] : cuts[i + 1]].astype(np.uint32).tobytes()) for i in range(len(a.sizes)))
     return [next(found) if good else nothing for good in kept]
 
 
-def token_names(vocabularies: tuple[Vocabulary, Vocabulary]) -> np.ndarray:
-    """Every id with the mark that may follow it: a comma within its side, else a bar after the first side, a semicolon after the second."""
-    return np.array([f"{i}{mark}" for side, marks in zip(vocabularies, (",|", ",;")) for mark in marks for i in range(len(side.tokens))], object)
-
-
 def aligned_tokens(docs: DataFrame, byte_level_json: str, sentence_piece_model: bytes) -> DataFrame:
     """Align the tokens of a byte-level BPE tokenizer (A) and a sentence-piece tokenizer (B) in each text.
 
@@ -233,13 +258,12 @@ def aligned_tokens(docs: DataFrame, byte_level_json: str, sentence_piece_model:
     keep byte for byte, have no tokens.
     """
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabularies = byte_level(byte_level_json), sentence_pieces(sentence_piece_model)
-        names = token_names(vocabularies)
+        words = Words(byte_level(byte_level_json), sentence_pieces(sentence_piece_model))
         for batch in by_size(batches, "size", BATCH_CHARS):
             full = batch["text"].fillna("").to_numpy() != ""
             found = pd.DataFrame([Aligned(0, 0, 0, 0, "", b"", b"")] * len(batch), columns=Aligned._fields)
             if full.any():
-                found.loc[full] = pd.DataFrame(aligned(batch["text"][full].tolist(), vocabularies, names), index=np.flatnonzero(full))
+                found.loc[full] = pd.DataFrame(aligned(batch["text"][full].tolist(), words), index=np.flatnonzero(full))
             found.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield found
 
