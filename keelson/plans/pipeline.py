@@ -33,11 +33,13 @@ from keelson.plans.incremental import (
     Batch, EventBuffer, LoadFailed, RunContext, StopRequested, TaskLog, batch_stats,
     pending_map, stats_for,
 )
+from keelson.sources.staging import record_stats
 from keelson.sources.tables import TableStore, cut_lineage, read_table
 
 CONTROL = "etl_control"
 LOG = "etl_execution_log"
 JOB_APP = "job_app"
+EPOCH = dt.date(1970, 1, 1).toordinal()
 STAGING = "job_app_extract"
 QUARANTINE = "job_app_quarantine"
 QUARANTINE_SCHEMA = StructType([*JA.STAGING_SCHEMA.fields, StructField("REASON", StringType())])
@@ -118,10 +120,9 @@ class Warehouse:
         return self.store.read_appended(LOG)
 
     def stats(self) -> DataFrame:
-        """Rows and latest load time per extract date, as ingest recorded them or else from staging."""
-        if self._staging is None and self.store.current_path(f"{STAGING}_stats"):
-            return self.store.read_appends(f"{STAGING}_stats").groupBy("SRC_FILE_DATE").agg(
-                F.sum("SRC_TBL_REC_CNT").alias("SRC_TBL_REC_CNT"), F.max("SRC_TBL_LOAD_DATETM").alias("SRC_TBL_LOAD_DATETM"))
+        """Rows and latest load time per extract date, as recorded for the ingested parts or else from staging."""
+        if self._staging is None and self.store.current_path(STAGING):
+            return record_stats(self.store, STAGING)
         return batch_stats(self.staging(), JA.BATCH_COL, JA.LOADED_COL)
 
 
@@ -405,18 +406,26 @@ def load_batches(wh: Warehouse, run: RunContext, batches: Sequence[Batch], only_
 def merge_into_job_app(wh: Warehouse, run: RunContext, target: DataFrame, typed: DataFrame, dates: Sequence[dt.date],
                        keep_created: bool = False) -> dict[dt.date, LoadResult]:
     """Merge typed rows of all dates into JOB_APP at once; returns what each date inserted and updated."""
-    source = M.replayed(typed, "_key", JA.BATCH_COL, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS)
+    source = cut_lineage(M.replayed(typed, "_key", JA.BATCH_COL, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS))
     differs = M.payload_print(JA.PAYLOAD_SPECS, "t.") != F.col("s._first")
     merged = M.merge_upsert(target, source, JA.KEY_COLUMNS, JA.PAYLOAD_SPECS, run.time_col, run.login_col, keep_created,
                             change=F.col("s._again") | differs, differs=differs, known=F.col("t._tp").isNotNull())
-    first, later = F.col("_batch__first_date"), F.col("_batch__dates")
-    known, changed = F.col("_batch_known"), F.col("_batch_differs")
-    seen = Observation("merge")
-    merged = merged.observe(seen, F.count(F.lit(1)).alias("rows"), *[count for d in dates for count in (
-        F.count_if(~known & (first == d)).alias(f"inserted {d}"),
-        F.count_if((known & changed & (first == d)) | F.array_contains(later, d)).alias(f"updated {d}"))])
+    known, changed, day = F.col("_batch_known"), F.col("_batch_differs"), F.unix_date("_batch__first_date")
+    seen, bins = Observation("merge"), F.lit(2 * len(dates))
+    # a histogram with a bin for each value counts exactly, and its plan is as large for one date as for a thousand
+    merged = merged.observe(seen, F.histogram_numeric(F.when(~known, 2 * day).when(changed, 2 * day + 1).cast("double"), bins).alias("events"))
     wh.store.write(JOB_APP, M.table_rows(merged))
-    return {d: LoadResult(d, int(seen.get[f"inserted {d}"]), int(seen.get[f"updated {d}"])) for d in dates}
+    results = {d: LoadResult(d) for d in dates}
+    for x, n in seen.get["events"] or ():
+        day, updated = divmod(round(x), 2)
+        result = results[dt.date.fromordinal(EPOCH + day)]
+        if updated:
+            result.updated += round(n)
+        else:
+            result.inserted += round(n)
+    for day, n in source.select(F.explode("_dates")).groupBy("col").count().collect():
+        results[day].updated += n
+    return results
 
 
 def set_aside(wh: Warehouse, problems: DataFrame, dates: Sequence[dt.date]) -> None:

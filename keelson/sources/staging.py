@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keelson.plans import job_applications as JA
-from keelson.plans.incremental import batch_stats
+from keelson.plans.incremental import StopRequested, batch_stats
 from keelson.sources.tables import TableStore
 
+STATS = "SRC_FILE_DATE date, SRC_TBL_REC_CNT long, SRC_TBL_LOAD_DATETM timestamp_ntz, PART string"
+
 
 class DeliveryRejected(ValueError):
     """The delivery does not match the declared staging schema."""
@@ -52,19 +54,42 @@ def typed_delivery(delivered: DataFrame) -> DataFrame:
     return delivered.select(*cols, d.alias(JA.BATCH_COL), t.alias(JA.LOADED_COL))
 
 
-def ingest(delivered: DataFrame, store: TableStore, table: str) -> DataFrame:
+def ingest(delivered: DataFrame, store: TableStore, table: str, delivery: str | None = None, stop_at: str | None = None) -> DataFrame:
     """Append a checked delivery to the staging table and return the table as stored.
 
     The column check runs before any write; value checks fail the write job, in
     which case no part is committed.  Each delivery is one committed part,
-    partitioned by extract date; the table is every committed part, so the
-    same delivery ingested twice holds each row twice.  Rows are dealt out by date, large
-    dates over several tasks, so that a delivery has few files.  Row count and latest load
-    time per date are recorded beside the table, so that loads need not scan it for them.
+    partitioned by extract date; the table is every committed part.  A named ``delivery``
+    is taken in once, however often it is sent; without a name, the same delivery
+    ingested twice holds each row twice.  Rows are dealt out by date, large
+    dates over several tasks, so that a delivery has few files.  ``stop_at`` stops as if the
+    process died: when part of the rows are written ('rows'), or all of them ('stats').
     """
     typed = typed_delivery(delivered).hint("rebalance", JA.BATCH_COL)
-    part = store.write(table, typed, partition_by=[JA.BATCH_COL])
-    written = delivered.sparkSession.read.schema(JA.STAGING_SCHEMA).parquet(part)
-    store.append(f"{table}_stats", batch_stats(written, JA.BATCH_COL, JA.LOADED_COL))
-    stored = store.read_appends(table, JA.STAGING_SCHEMA)
-    return stored.select(*JA.STAGING_COLUMNS)
+    if delivery is None or not store.has_part(table, delivery):
+        if stop_at == "rows":
+            half = typed.where(F.pmod(F.hash(JA.RAW_KEY), F.lit(2)) == 0)
+            half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(JA.BATCH_COL).parquet(
+                store.next_path(table, delivery))
+            raise StopRequested(stop_at)
+        store.write(table, typed, partition_by=[JA.BATCH_COL], label=delivery)
+    if stop_at == "stats":
+        raise StopRequested(stop_at)
+    record_stats(store, table)
+    return store.read_appends(table, JA.STAGING_SCHEMA).select(*JA.STAGING_COLUMNS)
+
+
+def record_stats(store: TableStore, table: str) -> DataFrame:
+    """Row count and latest load time per extract date and stored part, so that loads need not scan staging for them.
+
+    Parts that have none yet, such as that of an ingest that was stopped, get theirs now.
+    """
+    paths = {path.rpartition("/")[2]: path for path in store.parts(table)}
+    recorded = store.read_appends(f"{table}_stats", STATS)
+    known = set() if recorded is None else {r[0] for r in recorded.select("PART").distinct().collect()}
+    for part in paths.keys() - known:
+        rows = store.spark.read.schema(JA.STAGING_SCHEMA).parquet(paths[part])
+        store.append(f"{table}_stats", batch_stats(rows, JA.BATCH_COL, JA.LOADED_COL).withColumn("PART", F.lit(part)).coalesce(1))
+    recorded = store.read_appends(f"{table}_stats", STATS)
+    return recorded.where(F.col("PART").isin(*paths)).groupBy("SRC_FILE_DATE").agg(
+        F.sum("SRC_TBL_REC_CNT").alias("SRC_TBL_REC_CNT"), F.max("SRC_TBL_LOAD_DATETM").alias("SRC_TBL_LOAD_DATETM"))

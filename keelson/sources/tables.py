@@ -8,8 +8,10 @@ kept as a sequence of immutable versions under one root folder::
 A version is visible once Spark's job commit has written its ``_SUCCESS``
 marker, so a reader sees either the previous or the new version, never a
 partial one.  A table that has not been written yet is read from its initial
-source (the delivered Parquet file).  Append-only tables (the execution log)
-keep every committed part instead of only the newest.
+source (the delivered Parquet file).  Append-only tables (staging, the execution log)
+keep every committed part instead of only the newest; a part with the label
+``all`` replaces the parts before it.  Labels are part of the folder name, so a part
+and its label appear together.
 
 All file-system access goes through Hadoop's ``FileSystem`` of the session, so
 the same code works on local disks, HDFS and object stores.  The store assumes
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 SUCCESS = "_SUCCESS"
+ALL = "all"
 
 
 class _FS:
@@ -104,29 +107,32 @@ class TableStore:
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
-        out = []
-        for child in self._fs.children(self._dir(name)):
-            if child.startswith(VERSION_PREFIX):
-                try:
-                    out.append(int(child[len(VERSION_PREFIX):]))
-                except ValueError:
-                    continue
-        return sorted(out)
-
-    def _committed(self, name: str) -> list[str]:
-        return [
-            f"{self._dir(name)}/{VERSION_PREFIX}{v:08d}"
-            for v in self._versions(name)
-            if self._fs.exists(f"{self._dir(name)}/{VERSION_PREFIX}{v:08d}/{SUCCESS}")
-        ]
+    def _versions(self, name: str) -> list[tuple[int, str]]:
+        """Number and folder of every version, committed or not."""
+        found = [(child.removeprefix(VERSION_PREFIX).partition("-")[0], child)
+                 for child in self._fs.children(self._dir(name)) if child.startswith(VERSION_PREFIX)]
+        return sorted((int(n), child) for n, child in found if n.isdigit())
+
+    def committed(self, name: str) -> list[str]:
+        """Paths of all committed versions, oldest first."""
+        paths = [f"{self._dir(name)}/{child}" for _, child in self._versions(name)]
+        return [path for path in paths if self._fs.exists(f"{path}/{SUCCESS}")]
+
+    def parts(self, name: str) -> list[str]:
+        """Committed parts of an append-only table that still count."""
+        paths = self.committed(name)
+        return paths[max((i for i, path in enumerate(paths) if path.endswith(f"-{ALL}")), default=0):]
+
+    def has_part(self, name: str, label: str) -> bool:
+        """Whether a part with this label was ever committed."""
+        return any(path.endswith(f"-{label}") for path in self.committed(name))
 
     def current_path(self, name: str) -> str | None:
-        committed = self._committed(name)
+        committed = self.committed(name)
         return committed[-1] if committed else None
 
     def version_count(self, name: str) -> int:
-        return len(self._committed(name))
+        return len(self.committed(name))
 
     # -- reads ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -138,7 +144,7 @@ class TableStore:
 
     def read_appended(self, name: str) -> DataFrame:
         """Initial contents followed by every committed append."""
-        parts = self._committed(name)
+        parts = self.parts(name)
         base = self.initial[name]() if name in self.initial else None
         if not parts:
             return base
@@ -147,7 +153,7 @@ class TableStore:
 
     def read_appends(self, name: str, schema=None) -> DataFrame | None:
         """Only the rows appended through this store, or None."""
-        parts = self._committed(name)
+        parts = self.parts(name)
         if not parts:
             return None
         base = self.initial.get(name)
@@ -162,14 +168,15 @@ class TableStore:
         return df.drop(VERSION_PREFIX[:-1]) if VERSION_PREFIX[:-1] in df.columns else df
 
     # -- writes -----------------------------------------------------------
-    def _next(self, name: str) -> str:
+    def next_path(self, name: str, label: str | None = None) -> str:
+        """Folder of the version that would be written next."""
         versions = self._versions(name)
-        n = (versions[-1] + 1) if versions else 1
-        return f"{self._dir(name)}/{VERSION_PREFIX}{n:08d}"
+        n = (versions[-1][0] + 1) if versions else 1
+        return f"{self._dir(name)}/{VERSION_PREFIX}{n:08d}" + (f"-{label}" if label else "")
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None, label: str | None = None) -> str:
         """Publish ``df`` as the next version of ``name`` and return its path."""
-        path = self._next(name)
+        path = self.next_path(name, label)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -190,17 +197,6 @@ class TableStore:
             self._fs.delete(path)
 
 
-def stage_batch(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` once to ``path`` and return it read back with its row count.
-
-    Every column is computed exactly once, so strict conversions fail here,
-    before anything is published, and later steps read a short lineage.
-    """
-    df.write.parquet(path)
-    staged = df.sparkSession.read.parquet(path)
-    return staged, staged.count()
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A delivered table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
