@@ -25,6 +25,7 @@ from keelson.operators import merge as M
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
 from keelson.plans import reports as R
+from keelson.plans import upkeep as U
 from keelson.plans.incremental import RunContext, batch_stats, pending_map, stats_for
 from keelson.plans.incremental import pending_batch as pending_batch_frame
 from keelson.sources.tables import read_table, work_folder
@@ -33,6 +34,8 @@ RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 LOGIN = "keelson_loader"
 STALE_REFERENCE_DATE = dt.date(2025, 1, 1)
 STALE_DAYS = 90
+WITHDRAWN_DATE = dt.date(2024, 9, 30)
+EXPIRY_DATE = dt.date(2024, 1, 1)
 
 
 def run_context() -> RunContext:
@@ -158,6 +161,10 @@ def batch_to_batch_diff(spark, tables_dir):
     return R.batch_to_batch_diff(_staging(spark, tables_dir))
 
 
+def status_transitions_by_month(spark, tables_dir):
+    return R.status_transitions(_staging(spark, tables_dir))
+
+
 def build_application_history(spark, tables_dir):
     """The history of all applications, written as a table of its own."""
     store = _warehouse(spark, tables_dir).store
@@ -429,6 +436,29 @@ def catch_up_keeping_create_audit(spark, tables_dir):
     return wh.job_app()
 
 
+# ----------------------------------------------------------------- upkeep
+def repair_job_app(spark, tables_dir):
+    """The application table with every application as its newest loaded extract row has it."""
+    return U.repair_job_app(_warehouse(spark, tables_dir), service_run())
+
+
+def withdraw_batch(spark, tables_dir):
+    """The application table without what the extract of 2024-09-30 brought."""
+    return U.withdraw_batch(_warehouse(spark, tables_dir), service_run(), WITHDRAWN_DATE)
+
+
+def erase_expired_candidates(spark, tables_dir):
+    """The application table without candidates whose last activity was before 2024."""
+    return U.erase_expired_candidates(_warehouse(spark, tables_dir), EXPIRY_DATE)
+
+
+def publish_readable_applications(spark, tables_dir):
+    """Publish the application table with names in place of IDs, for analysts."""
+    wh = _warehouse(spark, tables_dir)
+    tables = [_t(spark, tables_dir, n) for n in ("lookup_member", "src_sys", "sub_src_sys", "employee_directory")]
+    return spark.read.parquet(wh.store.write("job_app_readable", R.readable_applications(wh.job_app(), *tables)))
+
+
 # ---------------------------------------------------------------- streams
 def _stream(spark, tables_dir):
     from keelson.streaming.extract_stream import extract_stream

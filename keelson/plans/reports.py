@@ -163,6 +163,32 @@ def application_status_history(staging: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(staging: DataFrame) -> DataFrame:
+    """Per extract date, how many applications moved from which offer status to which, or stayed.
+
+    An application keeps its status until an extract shows another one.  So only its changes
+    are counted; those who stay follow from sums over the dates of all changes before.
+    """
+    status = F.upper(F.nullif(F.btrim("RARSTATUS", F.lit(" \u00a0")), F.lit("")))
+    seen = staging.select(app_key().alias("_key"), JA.BATCH_COL, JA.LOADED_COL, status.alias("_status")).where("_key is not null")
+    # the latest load time wins; a status beats none there, and the first in order beats others
+    latest = seen.groupBy("_key", JA.BATCH_COL, JA.LOADED_COL).agg(F.min("_status").alias("_status")).groupBy("_key", JA.BATCH_COL).agg(
+        F.max_by("_status", JA.LOADED_COL).alias("_status")).where("_status is not null")
+    before = F.lag("_status").over(Window.partitionBy("_key").orderBy(JA.BATCH_COL))
+    moves = (latest.withColumn("_from", before).where(~F.col("_from").eqNullSafe(F.col("_status")))
+             .groupBy(JA.BATCH_COL, "_from", "_status").agg(F.count(F.lit(1)).alias("_n")))
+    changes = moves.select(JA.BATCH_COL, F.inline(F.array(
+        F.struct(F.col("_status").alias("s"), F.col("_n").alias("come"), F.lit(0).cast("long").alias("go")),
+        F.struct(F.col("_from").alias("s"), F.lit(0).cast("long").alias("come"), F.col("_n").alias("go"))))).where("s is not null")
+    dates = staging.select(JA.BATCH_COL).distinct()
+    grid = dates.join(changes.select("s").distinct())  # both are short lists
+    held = grid.join(changes.groupBy(JA.BATCH_COL, "s").agg(F.sum("come").alias("come"), F.sum("go").alias("go")), [JA.BATCH_COL, "s"], "left")
+    earlier = Window.partitionBy("s").orderBy(JA.BATCH_COL).rowsBetween(Window.unboundedPreceding, -1)
+    stayed = F.coalesce(F.sum(F.coalesce("come", F.lit(0)) - F.coalesce("go", F.lit(0))).over(earlier), F.lit(0)) - F.coalesce("go", F.lit(0))
+    stay = held.select(JA.BATCH_COL, F.col("s").alias("FROM_STATUS"), F.col("s").alias("TO_STATUS"), stayed.alias("APPLICATIONS"))
+    return moves.toDF(JA.BATCH_COL, "FROM_STATUS", "TO_STATUS", "APPLICATIONS").unionByName(stay.where("APPLICATIONS > 0"))
+
+
 def approx_distinct_candidates(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct candidates per date."""
     cand = F.upper(clean("CandidateID"))
@@ -246,21 +272,35 @@ def application_history(staging: DataFrame) -> DataFrame:
                          *[F.col(c).alias(named.get(c, c)) for c in JA.PAYLOAD_COLUMNS])
 
 
-def agreement_with_extract(staging: DataFrame, job_app: DataFrame, control: DataFrame, members: DataFrame, ids: tuple) -> DataFrame:
-    """Per payload column: loaded applications found in the application table, and those whose value differs.
-
-    What an application should hold is its latest row among those that were in staging when
-    their date was last loaded.  The row for the key column counts applications that are missing.
-    """
+def loaded_rows(staging: DataFrame, control: DataFrame) -> DataFrame:
+    """Staging rows with a key that were there when their date was last loaded into the application table, with ``_key``."""
     loaded = control.where((fold(F.col("TARGET_TBL_NAME")) == JA.TARGET_TABLE) & (fold(F.col("SRC_TBL_NAME")) == JA.SOURCE_TABLE.upper()))
     loaded = loaded.groupBy(F.col("SRC_FILE_DATE").alias(JA.BATCH_COL)).agg(F.max("SRC_TBL_LOAD_DATETM").alias("_until"))
     rows = staging.join(loaded, JA.BATCH_COL).where(F.col(JA.LOADED_COL) <= F.col("_until")).withColumn("_key", merge_key())
+    return rows.where(F.col("_key").isNotNull())
+
+
+def expected_rows(staging: DataFrame, control: DataFrame) -> DataFrame:
+    """The raw row that each loaded application should show: that of its latest date, there the latest delivered.
+
+    Applications with several different such rows are left out.
+    """
+    rows = loaded_rows(staging, control)
     order = F.struct(JA.BATCH_COL, JA.LOADED_COL)
     print_ = row_fingerprint(JA.STAGING_TEXT_COLUMNS)
-    newest = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+    newest = rows.groupBy("_key").agg(
         F.max(F.struct(order.alias("o"), print_.alias("p"), F.struct(*JA.STAGING_COLUMNS).alias("r"))).alias("_hi"))
     ties = rows.join(newest.select("_key", "_hi.o", "_hi.p"), "_key").where((order == F.col("o")) & (print_ != F.col("p")))
-    expected = newest.join(ties.select("_key"), "_key", "left_anti").select("_key", "_hi.r.*")
+    return newest.join(ties.select("_key"), "_key", "left_anti").select("_key", "_hi.r.*")
+
+
+def agreement_with_extract(staging: DataFrame, job_app: DataFrame, control: DataFrame, members: DataFrame, ids: tuple) -> DataFrame:
+    """Per payload column: loaded applications found in the application table, and those whose value differs.
+
+    What an application should hold is its row of ``expected_rows``.  The row for the key
+    column counts applications that are missing.
+    """
+    expected = expected_rows(staging, control)
     strict = [s for s in JA.PAYLOAD_SPECS if s.strict]
     given = expected.withColumns({f"_g_{s.target}": clean(s.source).isNotNull() for s in strict})
     typed = conform(LK.lookup_enrich(given, JA.LOOKUPS, members), JA.COLUMN_SPECS,
@@ -463,6 +503,29 @@ def offer_status_summary(job_app: DataFrame, members: DataFrame) -> DataFrame:
         "JOB_OFFR_STAT_TYP_ID", "OFFER_STATUS", "APPLICATIONS", "BASE_PAY_TOTAL")
 
 
+def readable_applications(job_app: DataFrame, members: DataFrame, src_sys: DataFrame, sub_src_sys: DataFrame,
+                          employees: DataFrame) -> DataFrame:
+    """The application table with names in place of IDs, and with the names of managers and referrers.
+
+    Every row stays, also without a match.  IDs without a match get no name; employee IDs are compared as numbers.
+    """
+    out = job_app
+    names = {"JOB_APP_SRC_SYS_ID": (src_sys, "SRC_SYS_ID", "SRC_SYS_NAME"), "JOB_APP_SUB_SRC_SYS_ID": (sub_src_sys, "SUB_SRC_SYS_ID", "SUB_SRC_SYS_NAME")}
+    replaced = {c: name for c, (_, _, name) in names.items()}
+    for spec in JA.LOOKUPS:
+        names[spec.id_column] = _keyed_lookup(members, spec.table), LK.TYP_ID, LK.TYP_NAME
+        replaced[spec.id_column] = spec.id_column.removesuffix("_ID") + "_NAME"
+    for column, (table, key, name) in names.items():
+        found = table.groupBy(F.col(key).cast("long").alias("_id")).agg(F.min(name).alias(replaced[column]))
+        out = out.join(found, F.col(column).cast("long") == F.col("_id"), "left").drop("_id")
+    people = employees.select(F.col("EMP_ID").cast("string").alias("_id"), "DISPLAY_NAME")
+    persons = {"MGR_EMP_ID": "MGR_NAME", "REFRL_EMP_ID": "REFRL_NAME"}
+    for column, name in persons.items():
+        digits = F.when(F.col(column).rlike(r"^[0-9]+\z"), F.regexp_replace(column, "^0+(?=[0-9])", ""))
+        out = out.withColumn("_emp", digits).join(people.withColumnRenamed("DISPLAY_NAME", name), F.col("_emp") == F.col("_id"), "left").drop("_id", "_emp")
+    return out.select(*[x for c in JA.TYPED_COLUMNS for x in ([replaced[c]] if c in replaced else [c, persons[c]] if c in persons else [c])])
+
+
 def requisition_funnel(job_app: DataFrame) -> DataFrame:
     """Applications reaching each hiring stage, per requisition.
 

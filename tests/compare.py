@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "job_app_extract", "job_app", "lookup_member", "src_sys", "sub_src_sys", "src_sys_sub_src_sys",
-    "etl_control", "etl_execution_log",
+    "etl_control", "etl_execution_log", "employee_directory",
 ]
 
 
