@@ -30,8 +30,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-copies."""
-    spare = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("spare_id")).distinct()
-    return docs.join(spare, F.col("doc_id") == F.col("spare_id"), "left_anti")
+    spare = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

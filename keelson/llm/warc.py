@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def fits(digest: str | None, data: bytes) -> bool:
+    """Whether data has the digest that a header states, in base32 or hexadecimal; a missing one or an unknown method always fits."""
+    method, _, value = (digest or "").partition(":")
+    if method.lower() not in hashlib.algorithms_guaranteed or method.lower().startswith("shake"):
+        return True
+    found = hashlib.new(method.lower(), data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def warc_record(page_id: int, url: str | None, payload: bytes, first_id: int | None = None) -> bytes:
     """One record as a gzip member of its own: the page, or a reference to the page with the same payload.
 
@@ -91,10 +101,10 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, s
         if content[end:] != b"\r\n\r\n":
             raise WarcError(f"{header.get('warc-record-id')} is not as long as its header says")
         block = content[start:end]
-        if header.get("warc-block-digest", f"sha1:{payload_digest(block)}") != f"sha1:{payload_digest(block)}":
+        if not fits(header.get("warc-block-digest"), block):
             raise WarcError(f"{header.get('warc-record-id')} does not fit its block digest")
         http, _, payload = block.partition(b"\r\n\r\n")
-        if header["warc-type"] == "response" and header.get("warc-payload-digest") != f"sha1:{payload_digest(payload)}":
+        if header["warc-type"] == "response" and not fits(header.get("warc-payload-digest"), payload):
             raise WarcError(f"{header.get('warc-record-id')} does not fit its payload digest")
         yield header, _header(http), payload
 
@@ -140,25 +150,37 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = False) -> DataFrame:
-    """The records of the listed archives below `folder`, each archive read by one task from front to back.
-
-    Returns `page_id, url, payload_bytes, payload_digest, record_type, refers_to` and, on
-    request, `payload`. For a reference, length and digest are those of the full payload.
-    A broken archive raises `WarcError`.
+    """The responses and revisits of the listed archives below `folder`, each archive read by one task from front to back.
+
+    Returns `page_id, url, payload_bytes, payload_digest, record_type, refers_to, record_id` and, on
+    request, `payload`. For a reference, length and digest are those of the full payload, and the
+    length is null if its header lacks it. Archives may come from elsewhere: other kinds of
+    records are checked and left out, records that `write_archives` didn't name have a null `page_id`, and
+    a missing digest, or one by another method than SHA-1, is replaced where the payload is there.
+    A broken archive raises `WarcError`. Archives are dealt out to as many tasks as the session has shuffle partitions.
     """
     def number(uri: str | None) -> int | None:
-        return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+        found = re.fullmatch("<?urn:page:(-?[0-9]+)>?", uri or "")
+        return int(found[1]) if found else None
 
-    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"] + ["payload"] * with_payload
+    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"] + ["payload"] * with_payload
 
     def rows(paths: Iterable[str]) -> Iterator[tuple]:
         system, root = fs.FileSystem.from_uri(folder)
         for path in paths:
             with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
                 for header, http, payload in read_records(stream):
-                    yield (number(header["warc-record-id"]), header["warc-target-uri"], int(http["content-length"]),
-                           header["warc-payload-digest"].partition(":")[2], header["warc-type"],
-                           number(header.get("warc-refers-to")), payload)[: len(columns)]
+                    kind, name = header["warc-type"], header.get("warc-record-id")
+                    if kind not in ("response", "revisit"):
+                        continue
+                    method, _, digest = header.get("warc-payload-digest", "").partition(":")
+                    length = http.get("content-length", "")
+                    if kind == "response":
+                        length, digest = len(payload), digest if method == "sha1" and len(digest) == 32 else payload_digest(payload)
+                    yield (number(name), header.get("warc-target-uri"), int(length) if str(length).isdigit() else None, digest or None, kind,
+                           number(header.get("warc-refers-to")), name, payload)[: len(columns)]
+
+    whole = {"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"}
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch, size = [], 0
@@ -166,10 +188,11 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
             batch.append(row)
             size += 200 + (len(row[-1]) if with_payload else 0)
             if size >= CHUNK:
-                yield pd.DataFrame(batch, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(batch, columns=columns).astype(whole)
                 batch, size = [], 0
-        yield pd.DataFrame(batch, columns=columns).astype({"refers_to": "Int64"})
+        yield pd.DataFrame(batch, columns=columns).astype(whole)
 
-    schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, record_id string"
               + ", payload binary" * with_payload)
-    return archives.repartition("archive").mapInPandas(read, schema)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(tasks, "archive").mapInPandas(read, schema)
