@@ -49,6 +49,14 @@ def plain(text: str) -> np.ndarray:
     return _plain_characters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
 
+def squeezed(codes: np.ndarray) -> np.ndarray:
+    """Places of the characters that remain when each stretch of spaces counts as one.
+
+    Without this, every indented line of a text would match every indented line of every item.
+    """
+    return np.flatnonzero((codes != 32) | np.append(True, codes[:-1] != 32)[: len(codes)])
+
+
 def grams(codes: np.ndarray) -> np.ndarray:
     """Hashes of all q-grams, by place."""
     n = max(len(codes) - Q + 1, 0)
@@ -133,7 +141,8 @@ class Passages:
         self.items, self.codes = [], []
         for item_id, text in items:
             self.items.append(item_id)
-            self.codes.append(plain(text))
+            codes = plain(text)
+            self.codes.append(codes[squeezed(codes)])
         sizes = [max(len(x) - Q + 1, 0) for x in self.codes]
         hashes = np.concatenate([np.empty(0, np.uint64), *map(grams, self.codes)])
         order = np.argsort(hashes, kind="stable")
@@ -241,14 +250,17 @@ def _find_in(passages: Passages, text: Column) -> Column:
             starts = np.cumsum([0, *(len(x) for x in batch)])[::2]
             for item, start, end, edits in passages.find(np.concatenate(batch)) if batch else ():
                 number = int(np.searchsorted(starts, max(start, 0), "right")) - 1
-                found[places[number]].append({"item_id": item, "start": int(start - starts[number]),
-                                              "end": int(end - starts[number]), "edits": edits})
+                row, kept = places[number]
+                first, last = max(start - starts[number], 0), min(end - starts[number], len(kept)) - 1
+                found[row].append({"item_id": item, "start": int(kept[first]), "end": int(kept[last]) + 1, "edits": edits})
 
         gap = np.full(PASSAGE_CHARS, 0x110001, np.uint32)
         for i, x in enumerate(texts):
             if x:
-                batch += [plain(x), gap]
-                places.append(i)
+                codes = plain(x)
+                kept = squeezed(codes)
+                batch += [codes[kept], gap]
+                places.append((i, kept))
                 size += len(x)
             if size >= TEXT_CHARS:
                 look()
@@ -262,7 +274,7 @@ def _find_in(passages: Passages, text: Column) -> Column:
 def benchmark_passages(text: Column, benchmark: DataFrame) -> Column:
     """Passages of benchmark items in each text: an array of `item_id, start, end, edits`.
 
-    Case and kinds of white space do not count. Offsets are code points, `end` is exclusive.
+    Case, and the kind and amount of white space between words, do not count. Offsets are code points, `end` is exclusive.
     A passage may differ in 6 % of its characters. Parts of an item count from about 160
     characters on (any 120 in a row that start at a multiple of 40, or end the item); `edits`
     then compares the text with that part. `benchmark` needs `item_id, text`; its
