@@ -489,12 +489,11 @@ def stream_lookup_members(spark, tables_dir):
 
 
 def stream_extract_to_job_app(spark, tables_dir):
-    """JOB_APP kept current from the extract read as a stream, date by date."""
-    from keelson.streaming.extract_stream import job_app_stream, streamed_staging
+    """JOB_APP kept current from the extract read as a stream."""
+    from keelson.streaming.extract_stream import job_app_stream
 
-    root = work_folder(spark)
-    wh = P.Warehouse(spark, tables_dir, root, staging=streamed_staging(spark, root))
-    job_app_stream(_stream(spark, tables_dir), wh, run_context(), root)
+    wh = _warehouse(spark, tables_dir)
+    job_app_stream(_stream(spark, tables_dir), wh, service_run())
     return wh.job_app()
 
 
@@ -526,3 +525,14 @@ def ingest_and_load_delivery(spark, tables_dir):
         F.col("SRC_FILE_DATE").alias(JA.BATCH_COL), F.col("SRC_TBL_REC_CNT").alias("STAGED_ROWS"),
         F.col("SRC_TBL_LOAD_DATETM").alias("LATEST_LOADED_AT"), F.coalesce("OUTCOME", F.lit("not pending")).alias("OUTCOME"),
         "RecordsInserted", "RecordsUpdated")
+
+
+def replay_monthly_deliveries(spark, tables_dir):
+    """Replay the extract month by month into an empty warehouse; each month's first ingest is stopped half-way."""
+    from keelson.plans.replay import replay_deliveries
+
+    def empty(name):
+        return lambda: _t(spark, tables_dir, name).limit(0)
+
+    wh = P.Warehouse(spark, tables_dir, work_folder(spark), job_app=empty(P.JOB_APP), control=empty(P.CONTROL))
+    return replay_deliveries(wh, service_run(), _staging(spark, tables_dir), stop_at="rows")

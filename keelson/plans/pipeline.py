@@ -53,11 +53,10 @@ class Warehouse:
     """The load's tables: delivered inputs plus versions written by loads."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str,
-                 staging: Callable[[], DataFrame] | None = None,
-                 job_app: Callable[[], DataFrame] | None = None):
+                 job_app: Callable[[], DataFrame] | None = None,
+                 control: Callable[[], DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self._staging = staging
 
         def delivered(name: str) -> Callable[[], DataFrame]:
             return lambda: read_table(spark, tables_dir, name)
@@ -71,7 +70,7 @@ class Warehouse:
 
         initial = {
             JOB_APP: job_app or delivered(JOB_APP),
-            CONTROL: delivered(CONTROL),
+            CONTROL: control or delivered(CONTROL),
             LOG: delivered(LOG),
         }
         for spec in JA.LOOKUPS:
@@ -82,8 +81,6 @@ class Warehouse:
 
     def staging(self) -> DataFrame:
         """The ingested staging table if there is one, else the extract as delivered."""
-        if self._staging is not None:
-            return self._staging()
         if self.store.current_path(STAGING):
             return self.store.read_appends(STAGING, JA.STAGING_SCHEMA)
         return read_table(self.spark, self.tables_dir, STAGING)
@@ -121,7 +118,7 @@ class Warehouse:
 
     def stats(self) -> DataFrame:
         """Rows and latest load time per extract date, as recorded for the ingested parts or else from staging."""
-        if self._staging is None and self.store.current_path(STAGING):
+        if self.store.current_path(STAGING):
             return record_stats(self.store, STAGING)
         return batch_stats(self.staging(), JA.BATCH_COL, JA.LOADED_COL)
 
@@ -332,15 +329,15 @@ class LoadResult:
 
 
 def load_batches(wh: Warehouse, run: RunContext, batches: Sequence[Batch], only_pending: bool = True,
-                 keep_created: bool = False, quarantine: bool = False, from_empty: bool = False,
+                 keep_created: bool = False, quarantine: bool = False, onto: DataFrame | None = None,
                  stop_at: str | None = None) -> list[LoadResult]:
     """Apply extract dates to JOB_APP in the given order, up to the first that fails.
 
     ``only_pending``: lookups take only the dates pending for them.  ``keep_created``:
     updates leave the create time and login.  ``quarantine``: keys with a problem go to a
-    table of their own instead of failing their date.  ``from_empty``: JOB_APP starts
-    without rows.  ``stop_at`` names a point at which
-    to stop as if the process died ('lookups', 'merge', 'control').
+    table of their own instead of failing their date.  ``onto``: the rows to merge into,
+    by default those of JOB_APP.  ``stop_at`` names a point at which to stop as if the
+    process died ('lookups', 'merge', 'control').
     """
     if not batches:
         return []
@@ -380,7 +377,7 @@ def load_batches(wh: Warehouse, run: RunContext, batches: Sequence[Batch], only_
                     counts.update({r[0]: (r[1],) for r in typed.groupBy(JA.BATCH_COL).count().collect()})
                 maybe_stop("merge")
                 with log.step("MERGE", "Merge", good_dates) as counts:
-                    target = wh.job_app().limit(0) if from_empty else wh.job_app()
+                    target = wh.job_app() if onto is None else onto
                     results.update(merge_into_job_app(wh, run, target, typed, good_dates, keep_created))
                     counts.update({d: (r.inserted + r.updated, r.inserted, r.updated) for d, r in results.items()})
                 maybe_stop("control")
@@ -459,15 +456,13 @@ def load_job_applications(wh: Warehouse, run: RunContext, batch_date: dt.date |
     return result
 
 
-def catch_up(wh: Warehouse, run: RunContext, before: dt.datetime | None = None, **options) -> list[LoadResult]:
+def catch_up(wh: Warehouse, run: RunContext, **options) -> list[LoadResult]:
     """Load every pending JOB_APP batch, oldest first, until none is left or one fails.
 
-    With ``before``, dates that hold rows loaded then or later wait.  ``options`` are
-    those of ``load_batches``.  The last result carries the error of a failure, which is
-    in the log too; all that was published before it stays.
+    ``options`` are those of ``load_batches``.  The last result carries the error of a
+    failure, which is in the log too; all that was published before it stays.
     """
-    pending = pending_map(wh.stats(), wh.control(), [JA.TARGET_TABLE], run.source_table)[JA.TARGET_TABLE]
-    batches = [b for b in pending if before is None or b.loaded_at < before]
+    batches = pending_map(wh.stats(), wh.control(), [JA.TARGET_TABLE], run.source_table)[JA.TARGET_TABLE]
     try:
         return load_batches(wh, run, batches, **options)
     except LoadFailed as error:
@@ -487,4 +482,4 @@ def rebuild_job_app(wh: Warehouse, run: RunContext) -> list[LoadResult]:
     """Publish JOB_APP, and its lookups, as replaying every batch from an empty table leaves them."""
     rows = wh.stats().orderBy("SRC_FILE_DATE").collect()
     batches = [Batch(r["SRC_FILE_DATE"], int(r["SRC_TBL_REC_CNT"]), r["SRC_TBL_LOAD_DATETM"]) for r in rows]
-    return load_batches(wh, run, batches, only_pending=False, from_empty=True)
+    return load_batches(wh, run, batches, only_pending=False, onto=wh.job_app().limit(0))

@@ -359,14 +359,14 @@ def control_vs_staging(control: DataFrame, staging: DataFrame) -> DataFrame:
     """Recorded rows per loaded date against the rows staging holds now.
 
     Staging is reduced to per-date counts and per-(date, recorded time) late
-    counts with the small control table broadcast; the join back is NULL-safe
+    counts with the control table; the join back is NULL-safe
     so a control row without a recorded time still gets its staged count.
     """
     c = _main_control(control).select("SRC_FILE_DATE", "SRC_TBL_REC_CNT", "SRC_TBL_LOAD_DATETM")
     times = c.select("SRC_FILE_DATE", "SRC_TBL_LOAD_DATETM").distinct()
     rows = staging.select(F.col(JA.BATCH_COL).alias("SRC_FILE_DATE"), JA.LOADED_COL)
     per = (
-        rows.join(F.broadcast(times), "SRC_FILE_DATE")
+        rows.join(times, "SRC_FILE_DATE")
         .groupBy("SRC_FILE_DATE", "SRC_TBL_LOAD_DATETM")
         .agg(F.count(F.lit(1)).alias("STAGED"),
              F.count_if(F.col(JA.LOADED_COL) > F.col("SRC_TBL_LOAD_DATETM")).alias("STAGED_AFTER_LOAD"))
@@ -387,7 +387,7 @@ def late_redeliveries(staging: DataFrame, control: DataFrame) -> DataFrame:
     """Per loaded date, the staging rows delivered after it was loaded."""
     c = _main_control(control, source=True).where(F.col("SRC_TBL_LOAD_DATETM").isNotNull()) \
         .select(F.col("SRC_FILE_DATE").alias(JA.BATCH_COL), F.col("SRC_TBL_LOAD_DATETM").alias("RECORDED_LOAD"))
-    return late_rows_summary(staging.join(F.broadcast(c), JA.BATCH_COL))
+    return late_rows_summary(staging.join(c, JA.BATCH_COL))
 
 
 def late_rows_summary(joined: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ so a restarted stream resumes where it stopped and never counts a row twice.
   profile is an aggregation over everything stored.
 * ``late_rows_stream`` stores rows that arrive after their date was loaded.
 * ``lookup_stream`` adds each micro-batch's new names to the lookups.
-* ``job_app_stream`` appends each micro-batch to the warehouse's staging
-  table and then loads every date that became pending, oldest first.
+* ``job_app_stream`` takes each micro-batch into the warehouse's staging table and
+  keeps JOB_APP as loading all rows read so far would leave it.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from keelson.functions.cleanse import clean, row_fingerprint
 from keelson.operators import lookups as LK
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
-from keelson.plans.incremental import RunContext
+from keelson.plans.incremental import Batch, RunContext, pending_map
 from keelson.plans.pipeline import app_key
+from keelson.sources.staging import ingest
 from keelson.sources.tables import cut_lineage
 
 
@@ -93,8 +94,7 @@ def profile_stream(stream: DataFrame, root: str) -> DataFrame:
 def late_rows_stream(stream: DataFrame, control: DataFrame, root: str) -> DataFrame:
     """Run the stream to the end and return late rows per loaded date.
 
-    The control rows of JOB_APP are a small static table joined by broadcast
-    to every micro-batch; only late rows are stored.
+    The control rows of JOB_APP are joined to every micro-batch; only late rows are stored.
     """
     recorded = (
         control.where((F.col("TARGET_TBL_NAME") == JA.TARGET_TABLE) & (F.col("SRC_TBL_NAME") == JA.SOURCE_TABLE)
@@ -103,7 +103,7 @@ def late_rows_stream(stream: DataFrame, control: DataFrame, root: str) -> DataFr
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.join(F.broadcast(recorded), JA.BATCH_COL)
+        (batch.join(recorded, JA.BATCH_COL)
          .where(F.col(JA.LOADED_COL) > F.col("RECORDED_LOAD"))
          .select(JA.BATCH_COL, JA.LOADED_COL, F.upper(clean(JA.RAW_KEY)).alias("_key"), "RECORDED_LOAD")
          .write.mode("overwrite").parquet(_part(root, "late", batch_id)))
@@ -148,34 +148,46 @@ def lookup_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext, root: str
 
 
 # ---------------------------------------------------------------- job_app
-def job_app_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext, root: str, ended: bool = True) -> list[P.LoadResult]:
-    """Run everything available through the stream, loading each date once its rows are complete.
-
-    Each micro-batch is first stored as part of the warehouse's staging table
-    (keyed by micro-batch ID).  Rows arrive in order of load time, so a date may
-    still grow while it holds the newest load time seen; it waits until a later one
-    arrives or, with ``ended``, nothing more will come.  A date that fails its load stops all later ones; its
-    result carries the error.  Returns what was done per date.
+def job_app_stream(stream: DataFrame, wh: P.Warehouse, run: RunContext) -> list[P.LoadResult]:
+    """Run everything available through the stream, keeping JOB_APP current with all rows read so far.
+
+    After each micro-batch JOB_APP is what one catch-up from the tables that ``wh`` was opened
+    on makes of these rows, however they are grouped.  Dates that come after all applied
+    ones are merged on top.  More rows for an applied or older date make the stream start
+    over from those tables, so that newer dates still win and control counts no date
+    twice; so does a restart.  A failing date is left out with all later ones and
+    logged, and reading goes on.  Returns the state of each date that was tried.
     """
-    done: list[P.LoadResult] = []
-
-    def load(before: dt.datetime | None = None) -> None:
-        if not any(r.error for r in done):
-            done.extend(P.catch_up(wh, run, before))
+    state: dict[dt.date, P.LoadResult] | None = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_part(root, "staging", batch_id))
-        newest = wh.staging().agg(F.max(JA.LOADED_COL)).first()[0]
-        if newest is not None:
-            load(newest)
-
-    _run(stream, f"{root}/_checkpoints/job_app", handle)
-    if ended:
-        load()
+        nonlocal state
+        ingest(batch, wh.store, P.STAGING, delivery=f"batch{batch_id}")
+        touched = {r[0] for r in batch.select(JA.BATCH_COL).distinct().collect()}
+        if state:
+            last = max(state)
+            if min(touched, default=last) > last:
+                if not state[last].error:
+                    todo = [b for b in _pending(wh, wh.control(), run) if b.file_date in touched]
+                    state |= {r.file_date: r for r in P.load_batches(wh, run, todo)}
+                return
+        state = {r.file_date: r for r in _start_over(wh, run)}
+
+    _run(stream, f"{wh.store.root}/_checkpoints/job_app", handle)
+    return [] if state is None else [state[d] for d in sorted(state)]
+
+
+def _pending(wh: P.Warehouse, control: DataFrame, run: RunContext) -> list[Batch]:
+    return pending_map(wh.stats(), control, [JA.TARGET_TABLE], run.source_table)[JA.TARGET_TABLE]
+
+
+def _start_over(wh: P.Warehouse, run: RunContext) -> list[P.LoadResult]:
+    """Load all pending staging rows into the tables that the warehouse was opened on."""
+    given = wh.store.initial
+    for name in (P.CONTROL, *[P.lookup_table_name(s.table) for s in JA.LOOKUPS]):
+        if wh.store.current_path(name):
+            wh.store.write(name, given[name]())
+    done = P.load_batches(wh, run, _pending(wh, given[P.CONTROL](), run), onto=given[P.JOB_APP]())
+    if all(r.error for r in done) and wh.store.current_path(P.JOB_APP):
+        wh.store.write(P.JOB_APP, given[P.JOB_APP]())
     return done
-
-
-def streamed_staging(spark: SparkSession, root: str) -> Callable[[], DataFrame]:
-    """Reader of the staging rows a ``job_app_stream`` has stored so far."""
-
-    return lambda: spark.read.schema(JA.STAGING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/staging")

@@ -13,8 +13,9 @@ from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
 from keelson.plans import reports as R
 from keelson.plans.incremental import LoadFailed, RunContext
+from keelson.plans.replay import replay_deliveries
 from keelson.sources.tables import work_folder
-from keelson.streaming.extract_stream import extract_stream, job_app_stream, streamed_staging
+from keelson.streaming.extract_stream import extract_stream, job_app_stream
 
 from .made_up import DAYS, made_up_tables
 
@@ -154,20 +155,60 @@ def test_all_steps_are_logged(spark, sf0001):
     assert Counter(events(wh)) == {"START": 12, "END": 12}  # check, 7 lookups, preparation, merge, control, whole load
 
 
-def test_stream_keeps_rows_of_a_date_that_comes_in_parts(spark, sf0001):
+def streamed(spark, folder, groups, restarts):
+    """The warehouse after the rows of each group of load days came as one file, and what the stream reported last."""
+    delivered, files = spark.read.parquet(f"{folder}/job_app_extract.parquet"), work_folder(spark, "files")
+    wh = warehouse(spark, folder)
+    for i, group in enumerate(groups):
+        delivered.where(group).coalesce(1).write.mode("append").parquet(files)
+        if restarts or i == len(groups) - 1:
+            done = job_app_stream(extract_stream(spark, files), wh, RUN)
+    return wh, done
+
+
+@pytest.mark.parametrize("restarts", [True, False])
+def test_stream_ends_like_one_catch_up_whatever_the_order(spark, sf0001, restarts):
+    def rows(row):
+        return [row("A", DAYS[0], OfferBase="1"), row("B", DAYS[0]), row("A", DAYS[1], OfferBase="2", RARSTATUS="Brand New"),
+                row("D", DAYS[1]), row("A", DAYS[2], OfferBase="3"), row("E", DAYS[2], RARSTATUS="Brand New")]
+
+    folder = folder_with(spark, sf0001, rows)
+    groups = ["ApplicationID = 'B'", "ApplicationID IN ('D', 'E')", "ApplicationID = 'A'"]
+    wh, done = streamed(spark, folder, groups, restarts)
+    at_once = warehouse(spark, folder)
+    P.catch_up(at_once, RUN)
+    assert content(wh.job_app()) == content(at_once.job_app()) and wh.job_app().count() == 4
+    assert content(wh.control()) == content(at_once.control())
+    assert [(r.file_date, r.error) for r in done] == [(d, None) for d in DAYS]
+
+
+def test_stream_takes_a_date_back_when_later_rows_make_it_fail(spark, sf0001):
+    def rows(row):
+        return [row("A", DAYS[0]), row("B", DAYS[1]), row("C", DAYS[2]), row("D", DAYS[1], OfferBase="bad")]
+
+    folder = folder_with(spark, sf0001, rows)
+    wh, done = streamed(spark, folder, [f"ApplicationID = '{k}'" for k in "ABCD"], restarts=True)
+    assert {r.JOB_APP_ID for r in wh.job_app().collect()} == {"A"}
+    assert [r.file_date for r in done] == DAYS[:2] and "strict rule" in done[-1].error
+    assert events(wh)[-2:] == ["ERROR", "FAILED"]
+
+
+def test_stopped_deliveries_replay_like_whole_ones(spark, sf0001):
     def rows(row):
-        return [row("A", DAYS[0]), row("B", DAYS[0]), row("C", DAYS[1]), row("D", DAYS[1]), row("E", DAYS[2])]
+        late = list(row("A", DAYS[0], OfferBase="9"))
+        late[JA.STAGING_COLUMNS.index(JA.LOADED_COL)] = dt.datetime.combine(DAYS[1], dt.time(9))
+        return [row("A", DAYS[0], OfferBase="1"), row("B", DAYS[0]), row("B", DAYS[0]), row("A", DAYS[1], OfferBase="2"),
+                tuple(late), row("C", DAYS[2], OfferBase="bad")]
 
     folder = folder_with(spark, sf0001, rows)
-    delivered, files, root = spark.read.parquet(f"{folder}/job_app_extract.parquet"), work_folder(spark, "files"), work_folder(spark)
-    wh = P.Warehouse(spark, folder, root, staging=streamed_staging(spark, root))
-    for keys in (["A"], ["B", "C"], ["D", "E"]):  # the stream stops after each file and goes on with the next
-        delivered.where(F.col("ApplicationID").isin(keys)).coalesce(1).write.mode("append").parquet(files)
-        last = keys == ["D", "E"]
-        job_app_stream(extract_stream(spark, files), wh, RUN, root, ended=last)
-    assert {r.JOB_APP_ID for r in wh.job_app().collect()} == set("ABCDE")
-    counted = wh.control().where(F.col("TARGET_TBL_NAME") == "JOB_APP").collect()
-    assert {r.SRC_FILE_DATE: r.SRC_TBL_REC_CNT for r in counted} == {DAYS[0]: 2, DAYS[1]: 2, DAYS[2]: 1}
+    extract = spark.read.parquet(f"{folder}/job_app_extract.parquet")
+    month = [d.replace(day=1) for d in DAYS]
+    for stop in ("rows", None):
+        wh = warehouse(spark, folder)
+        found = sorted(tuple(r) for r in replay_deliveries(wh, RUN, extract, stop).collect())
+        assert found == [(month[0], DAYS[0], 3, "loaded", 2, 0), (month[1], DAYS[0], 4, "loaded", 0, 1),
+                         (month[1], DAYS[1], 1, "loaded", 0, 1), (month[2], DAYS[2], 1, "failed", None, None)]
+        assert content(wh.staging().select(extract.columns)) == content(extract)
 
 
 def test_history_has_one_row_per_version(spark, sf0001):
