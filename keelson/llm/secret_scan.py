@@ -27,9 +27,22 @@ LEAST_RUNS = {"one case": 4, "both cases": 8}
 #: Windows with fewer runs may be words and numbers; they need more bits, and still more in strings with marks.
 WORDS_ENTROPY, MARKED_ENTROPY = 3.8, 3.9
 _RUN, _MARKS, _HEX = re.compile("[a-z]+|[A-Z]+|[0-9]+"), re.compile("[+/_=-]+"), re.compile("[0-9a-f]+|[0-9A-F]+")
-#: Strings that look random but are public: UUIDs, links, checksums with their method, placeholders.
-ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(1|256|384|512)[-_=].*|.*(example|placeholder|x{6}).*|"
-                     r"[a-z]+([/_-][a-z]+)+", re.I | re.A)
+#: Letter pairs that make up nine tenths of English words and program names, but a quarter of random letters.
+WORD_PAIRS = frozenset("""
+ab ac ad ag ai al am an ap ar as at au ay ba be bi bl bo bu ca ce ch ck cl co cr ct da dd de di do ds du ea ec ed ee ef el em en
+ep er es et ev ex ey fa ff fi fl fo fr fu ge gh gi gr gs gu ha he hi ho ht ia ic id ie if ig il im in io ip ir is it iv je ke la
+ld le lf li ll lo ls lt lu ly ma mb me mi mm mo mp na nc nd ne ng ni no ns nt nu ob oc od ol om on oo op or os ot ou ov ow pa pe
+pl po pp pr pt qu ra rd re rg ri rm rn ro rr rs rt ru ry sa se sh si so sp ss st su ta te th ti to tr ts tt tu ty ue ul um un up
+ur us ut va ve wa we wh wi wo xt
+""".split())
+#: What a common pair, any other pair, two digits in a row, a mark between words or numbers, and a change between them
+#: without a mark say for words: about the logarithm of how much more often words have it than random characters.
+COMMON_PAIR, OTHER_PAIR, DIGITS, MARK, CHANGE = 1.2, -2.0, 0.7, 0.7, -0.9
+_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Strings that look random but are public: UUIDs, names of words only, checksums with their method.
+ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(1|256|384|512)[-_=].*|[a-z]+([/_-][a-z]+)+", re.I | re.A)
+#: Placeholders, and names of platforms in builds; what stands beside them in a string is judged by itself.
+PUBLIC = re.compile(r"[/_=+-]*(?:example|placeholder|x{6,}|(?<![a-z])(?:x86_64|x86|x64|[cp]p3[0-9]{1,2}|manylinux[0-9_]*)(?![a-z0-9]))[/_=+-]*", re.I)
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<kind: string, start: int, end: int, from: int>>"
 
@@ -48,6 +61,20 @@ def character_class(window: str) -> str | None:
     return kind if len(_RUN.findall(bare)) >= LEAST_RUNS[kind] else None
 
 
+def wordlike(string: str) -> bool:
+    """Whether letters follow each other as in words, with few changes between words and numbers."""
+    score, end = 0.0, -1
+    for part in _PART.finditer(string):
+        if end >= 0:
+            score += CHANGE if part.start() == end else MARK
+        end, letters = part.end(), part.group().lower()
+        if letters.isdigit():
+            score += DIGITS * (len(letters) - 1)
+        else:
+            score += sum(COMMON_PAIR if letters[i : i + 2] in WORD_PAIRS else OTHER_PAIR for i in range(len(letters) - 1))
+    return score > 0
+
+
 @cache
 def _weight(count: int) -> float:
     return count * log2(count) if count else 0.0
@@ -77,15 +104,14 @@ def random_spans(string: str, least: float, window: int = WINDOW) -> list[tuple[
 
 
 def looks_random(string: str) -> bool:
-    """Whether any window of a string has the entropy of random characters of its class."""
+    """Whether any window of a string has the entropy of random characters of its class, and isn't made of words."""
     words = (WORDS_ENTROPY if string.isalnum() else MARKED_ENTROPY) if _mixed(string) else None
-    if words and random_spans(string, words):
-        return True
     for start, end in random_spans(string, min(LEAST_ENTROPY.values())):
         for i in range(start, end - WINDOW + 1):
             window = string[i : i + WINDOW]
             kind = character_class(window)
-            if kind and random_spans(window, LEAST_ENTROPY[kind]):
+            least = LEAST_ENTROPY[kind] if kind else words
+            if least and random_spans(window, least) and (kind == "hex" or not wordlike(window)):
                 return True
     return False
 
@@ -116,7 +142,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         found += [(kind, *m.span(), m.start()) for m in pattern.finditer(text) if m.end() - m.start() >= least]
     known = sorted((start, end) for _, start, end, _ in found)
     for m in CANDIDATE.finditer(text):
-        for start, end in _outside(known, *m.span()):
+        public = [x.span() for x in PUBLIC.finditer(text, *m.span())]
+        for start, end in _outside(sorted(known + public) if public else known, *m.span()):
             string = text[start:end]
             if len(string) >= WINDOW and not ALLOWED.fullmatch(string) and looks_random(string):
                 found.append(("entropy", start, end, start))
