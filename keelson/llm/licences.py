@@ -17,6 +17,24 @@ PHRASES = {
     "mit license": "mit",
 }
 
+#: The general public licences by label: name, version, and what their notice calls the work.
+GNU = {
+    "gpl-2.0": ("gnu general public license", "2", "program"),
+    "gpl-3.0": ("gnu general public license", "3", "program"),
+    "lgpl-2.1": ("gnu lesser general public license", "2 1", "library"),
+    "lgpl-3.0": ("gnu lesser general public license", "3", "program"),
+    "agpl-3.0": ("gnu affero general public license", "3", "program"),
+}
+#: The terms of Creative Commons licences, by their code.
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by-sa": "attribution sharealike",
+    "by-nd": "attribution noderivatives",
+    "by-nc": "attribution noncommercial",
+    "by-nc-sa": "attribution noncommercial sharealike",
+    "by-nc-nd": "attribution noncommercial noderivatives",
+}
+
 #: Usual wordings of licence notices, by the label of the exact licence.
 NOTICES = {
     "apache-2.0": [
@@ -24,16 +42,6 @@ NOTICES = {
         "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
         "with the license you may obtain a copy of the license at",
     ],
-    "gpl-2.0": [
-        "licensed under the gnu general public license version 2",
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 2 of the license",
-    ],
-    "gpl-3.0": [
-        "licensed under the gnu general public license version 3",
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 3 of the license",
-    ],
     "mit-notice": [
         "released under the mit license",
         "licensed under the mit license",
@@ -48,12 +56,26 @@ NOTICES = {
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
         "granted provided that the above copyright notice and this permission notice appear in all copies",
     ],
-    "cc-by-4.0": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license"],
-    "cc-by-sa-4.0": ["licensed under cc by sa 4 0",
-                     "licensed under a creative commons attribution sharealike 4 0 international license"],
-    "cc-by-nc-4.0": ["licensed under cc by nc 4 0",
-                     "licensed under a creative commons attribution noncommercial 4 0 international license"],
+    "mpl-2.0": [
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+        "distributed with this file you can obtain one at",
+    ],
+} | {
+    label: [
+        f"licensed under the {name} version {version}",
+        f"this {work} is free software you can redistribute it and or modify it under the terms of the {name} as published "
+        f"by the free software foundation either version {version} of the license",
+    ]
+    for label, (name, version, work) in GNU.items()
+} | {
+    f"cc-{code}-{version}": [
+        f"licensed under cc {code} {version}",
+        f"licensed under a creative commons {terms} {version} {scope} license",
+    ]
+    for code, terms in CREATIVE_COMMONS.items() for version, scope in (("3.0", "unported"), ("4.0", "international"))
 }
+#: Words that tell a licence from its relatives, as version numbers do. A notice has exactly those of its wording.
+TELLING = frozenset(b"lesser affero sa nd nc sharealike noderivatives noncommercial".split())
 #: Words of a wording that must be matched, the shortest match that counts, and the words that may lie between matches.
 LEAST_COVERED, LEAST_MATCH, LARGEST_GAP = 0.85, 3, 12
 
@@ -66,6 +88,11 @@ def licence_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+def telling_words(words: Iterable[bytes]) -> list[bytes]:
+    """The words that tell a licence and its version from others."""
+    return [word for word in words if word in TELLING or word.isdigit()]
+
+
 class SuffixAutomaton:
     """All runs of consecutive words that occur in any of the given wordings.
 
@@ -135,6 +162,7 @@ class LicenceFinder:
         wordings += [(licence_words(x), label) for label, texts in notices.items() for x in texts]
         self.labels = [label for _, label in wordings]
         self.sizes = [len(words) for words, _ in wordings]
+        self.telling = [telling_words(words) for words, _ in wordings]
         self.automaton = SuffixAutomaton(words for words, _ in wordings)
 
     def matches(self, words: list[bytes]) -> Iterable[tuple[int, int, int]]:
@@ -178,12 +206,18 @@ class LicenceFinder:
                         notices.append((first, end, number, covered))
         cut += [(first, end, number, covered) for number, (end, at, covered, first) in chains.items()
                 if at < self.sizes[number] and covered >= LEAST_COVERED * self.sizes[number]]
+        cut, notices = ([x for x in found if self._told(words, x)] for found in (cut, notices))
         if cut:
             notices = sorted(notices + self._telling(cut, notices), key=lambda x: x[1])
         return {"n_words": len(words), "phrases": [{"word": w, "label": x} for w, x in phrases],
                 "notices": [{"first": a, "last": b - 1, "label": self.labels[x]} for a, b, x, _ in notices],
                 "score": best}
 
+    def _told(self, words: list[bytes], notice: tuple[int, int, int, int]) -> bool:
+        """Whether a notice has the licence and version of its wording; wordings without such words always match."""
+        first, end, number, _ = notice
+        return not self.telling[number] or telling_words(words[first:end]) == self.telling[number]
+
     def _telling(self, cut: list[tuple[int, int, int, int]], whole: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
         """The notices without their last words that tell the licence.
 
