@@ -29,19 +29,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies."""
-    spare = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-copies.
+
+    Rows are told apart by numbers of their own: of repeated rows, and of copies without a
+    doc_id, one stays. Documents without words have no copies and stay.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")))
+    spare = near_duplicates(rows.select("doc_id", "row.text")).filter("not kept").select("doc_id")
+    return rows.join(spare, "doc_id", "left_anti").select("row.*")
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; null and empty texts hold none, repeated rows fare alike."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return docs.filter(F.size(benchmark_passages(F.col("text"), benchmark)) == 0)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in texts by a mark, and count their characters anew."""
+    """Replace secrets in texts by a mark, and count their characters anew; null and empty texts stay as they are."""
     docs = docs.withColumn("text", without_secrets(F.col("text")))
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
