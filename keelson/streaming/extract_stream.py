@@ -32,14 +32,15 @@ from keelson.sources.staging import ingest
 from keelson.sources.tables import cut_lineage
 
 
-def extract_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_trigger: int = 1) -> DataFrame:
-    """Delivered extract files in ``folder`` (matching ``file_glob``) read as a stream."""
-    return (
-        spark.readStream.schema(JA.STAGING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+def extract_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_trigger: int | None = 1) -> DataFrame:
+    """Delivered extract files in ``folder`` (matching ``file_glob``) read as a stream.
+
+    ``files_per_trigger=None`` takes all files that are there as one micro-batch.
+    """
+    reader = spark.readStream.schema(JA.STAGING_SCHEMA).option("pathGlobFilter", file_glob)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
