@@ -37,3 +37,12 @@ def rows(frame) -> Counter:
 def test_streamed_profile_equals_the_profile_of_the_table(spark, delivered):
     found = rows(jobs.stream_batch_profile(spark, delivered))
     assert found and found == rows(jobs.batch_profile(spark, delivered))
+
+
+def test_streamed_late_rows_equal_those_of_the_table(spark, delivered):
+    found = rows(jobs.stream_late_redelivery_alerts(spark, delivered))
+    assert found and found == rows(jobs.late_redeliveries(spark, delivered))
+
+
+def test_streamed_lookups_gain_members(spark, delivered):
+    assert jobs.stream_lookup_members(spark, delivered).count() > jobs._members(spark, delivered).count()
