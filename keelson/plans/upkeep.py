@@ -114,7 +114,8 @@ def erase_expired_candidates(wh: Warehouse, before: dt.date, stop_at: str | None
 
     Activity is the latest extract date of a candidate's staging rows or the latest update of
     an application, of any source system. A candidate without any date stays, and so do rows
-    without a candidate. The log holds counts only. ``stop_at='job_app'`` stops half-way as if the process died.
+    without a candidate. Rows that are recent themselves stay without a look at the list of expired
+    candidates, so that only older ones are shuffled. The log holds counts only. ``stop_at='job_app'`` stops half-way as if the process died.
     """
     def erase(counts: dict) -> None:
         given = F.nullif(fold(bounded("CandidateID", JA.ID_LENGTHS["CAND_ID"])), F.lit(""))
@@ -126,8 +127,13 @@ def erase_expired_candidates(wh: Warehouse, before: dt.date, stop_at: str | None
         wh.store.write(JOB_APP, applications.join(expired, "_cand", "left_anti").drop("_cand"))
         if stop_at == "job_app":
             raise StopRequested(stop_at)
-        wh.store.write(STAGING, staged.join(expired, "_cand", "left_anti").select(*JA.STAGING_COLUMNS), [JA.BATCH_COL], label="all")
+        wh.store.write(STAGING, left(staged, JA.BATCH_COL).select(*JA.STAGING_COLUMNS), [JA.BATCH_COL], label="all")
         counts[None] = had - wh.job_app().count(), 0, 0
 
     _run(wh, "ERASE_EXPIRED_CANDIDATES", None, erase)
     return wh.job_app()
+
+        def left(rows: DataFrame, date: str) -> DataFrame:
+            stays = F.col("_cand").isNull() | F.coalesce(F.col(date) >= before, F.lit(False))
+            return rows.where(stays).unionByName(rows.where(~stays).join(expired, "_cand", "left_anti")).drop("_cand")
+
