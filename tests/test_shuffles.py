@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from keelson import jobs
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
 from keelson.plans.incremental import RunContext
@@ -16,3 +17,11 @@ def test_members_are_planned_with_their_measured_size(spark, sf0001):
     assert wh.known_from is not None
     size = int(wh.dated_lookups()._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     assert size < 2**20
+
+
+def scans(frame) -> int:
+    return frame._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet")
+
+
+def test_difference_of_batches_reads_staging_once(spark, sf0001):
+    assert scans(jobs.batch_to_batch_diff(spark, sf0001)) == 1
