@@ -7,6 +7,7 @@ import datetime as dt
 from keelson import jobs
 from keelson.plans import job_applications as JA
 from keelson.plans import pipeline as P
+from keelson.plans import reports as R
 from keelson.plans.incremental import RunContext
 from keelson.sources.tables import work_folder
 
@@ -25,3 +26,8 @@ def scans(frame) -> int:
 
 def test_difference_of_batches_reads_staging_once(spark, sf0001):
     assert scans(jobs.batch_to_batch_diff(spark, sf0001)) == 1
+
+
+def test_expected_rows_read_staging_once(spark, sf0001):
+    staging, control = jobs._staging(spark, sf0001), jobs._t(spark, sf0001, "etl_control")
+    assert scans(R.expected_rows(staging, control)) == 2  # one of each table
