@@ -67,11 +67,13 @@ def repair_job_app(wh: Warehouse, run: RunContext) -> DataFrame:
 
 def _replacements(wh: Warehouse, date: dt.date) -> DataFrame:
     """Typed rows to go back to, for applications whose latest loaded date is ``date``; ``_gone`` where there is none."""
-    per_date = M.latest_per_key(loaded_rows(wh.staging(), wh.control()), F.col("_key"), JA.LOADED_COL, JA.STAGING_COLUMNS, by=[JA.BATCH_COL])
+    rows = loaded_rows(wh.staging(), wh.control())
+    concerned = rows.groupBy("_key").agg(F.max(JA.BATCH_COL).alias("_last")).where(F.col("_last") == date).select("_key")
+    per_date = M.latest_per_key(rows.join(concerned, "_key", "left_semi"), F.col("_key"), JA.LOADED_COL, JA.STAGING_COLUMNS, by=[JA.BATCH_COL])
     usable = F.col("_bad").isNull() & ~F.col("_conflict") & (F.col(JA.BATCH_COL) < date)
     row = F.struct(*[F.col(c) for c in [JA.BATCH_COL, *[c for c in JA.STAGING_COLUMNS if c != JA.BATCH_COL]]])
     chosen = (with_violation(per_date, JA.STRICT_SPECS).groupBy("_key")
-              .agg(F.max(JA.BATCH_COL).alias("_last"), F.max(F.when(usable, row)).alias("_row")).where(F.col("_last") == date))
+              .agg(F.max(F.when(usable, row)).alias("_row")))
     typed = _typed(wh, chosen.select("_key", F.col("_row").isNull().alias("_gone"), "_row.*"), ["_key", "_gone"])
     src, sub = system_ids(wh)
     return typed.withColumns({"JOB_APP_ID": F.col("_key"), JA.KEY_COLUMNS[1]: F.lit(src), JA.KEY_COLUMNS[2]: F.lit(sub)}).drop("_key")
@@ -86,12 +88,19 @@ def withdraw_batch(wh: Warehouse, run: RunContext, date: dt.date, stop_at: str |
     """
     def withdraw(counts: dict) -> None:
         source = cut_lineage(_replacements(wh, date))
-        pairs = M.match_on_key(wh.job_app(), source, JA.KEY_COLUMNS, "left")
-        known, gone = F.col("s._sp").isNotNull(), F.coalesce("s._gone", F.lit(False))
-        action = F.when(gone, "DELETE").when(known & M.changed(JA.PAYLOAD_SPECS), M.UPDATE)
-        marked = pairs.withColumn("_act", action)
-        n = {r[0]: r[1] for r in marked.groupBy("_act").count().collect()}
+        source = source.withColumn("_print", M.payload_print(JA.PAYLOAD_SPECS))
+        table = wh.job_app().withColumn("_print", M.payload_print(JA.PAYLOAD_SPECS))
+        narrow = [*JA.KEY_COLUMNS, "_print"]
+
+        def mark(rows: DataFrame, replacements: DataFrame) -> DataFrame:
+            differs = F.col("s._sp").isNotNull() & (F.col("t._print") != F.col("s._print"))
+            action = F.when(F.coalesce("s._gone", F.lit(False)), "DELETE").when(differs, M.UPDATE)
+            return M.match_on_key(rows, replacements, JA.KEY_COLUMNS, "left").withColumn("_act", action)
+
+        found = mark(table.select(*narrow), source.select(*narrow, "_gone"))
+        n = {r[0]: r[1] for r in found.groupBy("_act").count().collect()}
         if n.get("DELETE") or n.get(M.UPDATE):
+            marked = mark(table, source)
             update, audit = F.col("_act") == M.UPDATE, M.audit_values(run.time_col, run.login_col)
             new = {c: F.col(f"s.{c}") for c in JA.PAYLOAD_COLUMNS} | audit
             wh.store.write(JOB_APP, marked.where(F.col("_act").isNull() | update).select(*[
@@ -123,8 +132,13 @@ def erase_expired_candidates(wh: Warehouse, before: dt.date, stop_at: str | None
         staged, applications = wh.staging().withColumn("_cand", given), wh.job_app().withColumn("_cand", stored)
         active = staged.select("_cand", F.col(JA.BATCH_COL).alias("_d")).union(applications.select("_cand", "JOB_APP_UPDATE_DATE"))
         expired = cut_lineage(active.where("_cand is not null").groupBy("_cand").agg(F.max("_d").alias("_d")).where(F.col("_d") < before).select("_cand"))
+
+        def left(rows: DataFrame, date: str) -> DataFrame:
+            stays = F.col("_cand").isNull() | F.coalesce(F.col(date) >= before, F.lit(False))
+            return rows.where(stays).unionByName(rows.where(~stays).join(expired, "_cand", "left_anti")).drop("_cand")
+
         had = wh.job_app().count()
-        wh.store.write(JOB_APP, applications.join(expired, "_cand", "left_anti").drop("_cand"))
+        wh.store.write(JOB_APP, left(applications, "JOB_APP_UPDATE_DATE"))
         if stop_at == "job_app":
             raise StopRequested(stop_at)
         wh.store.write(STAGING, left(staged, JA.BATCH_COL).select(*JA.STAGING_COLUMNS), [JA.BATCH_COL], label="all")
@@ -132,8 +146,3 @@ def erase_expired_candidates(wh: Warehouse, before: dt.date, stop_at: str | None
 
     _run(wh, "ERASE_EXPIRED_CANDIDATES", None, erase)
     return wh.job_app()
-
-        def left(rows: DataFrame, date: str) -> DataFrame:
-            stays = F.col("_cand").isNull() | F.coalesce(F.col(date) >= before, F.lit(False))
-            return rows.where(stays).unionByName(rows.where(~stays).join(expired, "_cand", "left_anti")).drop("_cand")
-
