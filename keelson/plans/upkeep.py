@@ -118,6 +118,12 @@ def withdraw_batch(wh: Warehouse, run: RunContext, date: dt.date, stop_at: str |
     return wh.job_app()
 
 
+def without_expired(rows: DataFrame, date: str, before: dt.date, expired: DataFrame) -> DataFrame:
+    """Rows whose candidate ``_cand`` is not in ``expired``, where rows dated ``before`` or later need no look at it."""
+    stays = F.col("_cand").isNull() | F.coalesce(F.col(date) >= before, F.lit(False))
+    return rows.where(stays).unionByName(rows.where(~stays).join(expired, "_cand", "left_anti")).drop("_cand")
+
+
 def erase_expired_candidates(wh: Warehouse, before: dt.date, stop_at: str | None = None) -> DataFrame:
     """Delete candidates without activity since ``before`` from the application table and from staging.
 
@@ -132,16 +138,11 @@ def erase_expired_candidates(wh: Warehouse, before: dt.date, stop_at: str | None
         staged, applications = wh.staging().withColumn("_cand", given), wh.job_app().withColumn("_cand", stored)
         active = staged.select("_cand", F.col(JA.BATCH_COL).alias("_d")).union(applications.select("_cand", "JOB_APP_UPDATE_DATE"))
         expired = cut_lineage(active.where("_cand is not null").groupBy("_cand").agg(F.max("_d").alias("_d")).where(F.col("_d") < before).select("_cand"))
-
-        def left(rows: DataFrame, date: str) -> DataFrame:
-            stays = F.col("_cand").isNull() | F.coalesce(F.col(date) >= before, F.lit(False))
-            return rows.where(stays).unionByName(rows.where(~stays).join(expired, "_cand", "left_anti")).drop("_cand")
-
         had = wh.job_app().count()
-        wh.store.write(JOB_APP, left(applications, "JOB_APP_UPDATE_DATE"))
+        wh.store.write(JOB_APP, without_expired(applications, "JOB_APP_UPDATE_DATE", before, expired))
         if stop_at == "job_app":
             raise StopRequested(stop_at)
-        wh.store.write(STAGING, left(staged, JA.BATCH_COL).select(*JA.STAGING_COLUMNS), [JA.BATCH_COL], label="all")
+        wh.store.write(STAGING, without_expired(staged, JA.BATCH_COL, before, expired).select(*JA.STAGING_COLUMNS), [JA.BATCH_COL], label="all")
         counts[None] = had - wh.job_app().count(), 0, 0
 
     _run(wh, "ERASE_EXPIRED_CANDIDATES", None, erase)

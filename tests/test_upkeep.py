@@ -84,3 +84,9 @@ def test_a_stopped_ingest_loses_and_doubles_nothing(spark, tables):
     counts = {r[0]: r[1] for r in wh.stats().select("SRC_FILE_DATE", "SRC_TBL_REC_CNT").collect()}
     assert counts == {DAYS[0]: 3, DAYS[1]: 3}  # seen by loads although the ingest never ended
     assert ingest(delivered, wh.store, P.STAGING, "2024-02").count() == 6
+
+
+def test_only_old_rows_are_compared_with_expired_candidates(spark):
+    rows = spark.createDataFrame([(1, "A", DAYS[0]), (2, "A", DAYS[1]), (3, "B", DAYS[0]), (4, None, DAYS[0]), (5, "A", None)], "n int, _cand string, d date")
+    left = U.without_expired(rows, "d", DAYS[1], spark.createDataFrame([("A",)], "_cand string"))
+    assert {r.n for r in left.collect()} == {2, 3, 4}
