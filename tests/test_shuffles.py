@@ -31,3 +31,8 @@ def test_difference_of_batches_reads_staging_once(spark, sf0001):
 def test_expected_rows_read_staging_once(spark, sf0001):
     staging, control = jobs._staging(spark, sf0001), jobs._t(spark, sf0001, "etl_control")
     assert scans(R.expected_rows(staging, control)) == 2  # one of each table
+
+
+def test_allowances_are_cleaned_once_per_value(spark, sf0001):
+    plan = jobs.lenient_allowances(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 3  # one for each of the three columns
